@@ -244,3 +244,154 @@ def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payment_distribution(summary(spark, tables_dir))
+
+
+# --- anomaly detection -----------------------------------------------------
+
+def _fitted(spark: SparkSession, tables_dir: str, label: str):
+    from cabmetrics.plans import detect
+
+    work = new_run_dir(spark, label)
+    return work, detect.fit(spark, anomaly_features(spark, tables_dir), work)
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    return detect.feature_matrix(anomaly_features(spark, tables_dir))
+
+
+def iforest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fitted(spark, tables_dir, "forest")[1].nodes
+
+
+def iforest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    work, model = _fitted(spark, tables_dir, "score")
+    return detect.score(model, work)
+
+
+def contamination_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    work, model = _fitted(spark, tables_dir, "offset")
+    n, offset, below = detect.contamination_offset(detect.score(model, work))
+    return spark.createDataFrame([(n, offset, below)], "n_rows bigint, offset double, n_below bigint")
+
+
+def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    work, model = _fitted(spark, tables_dir, "flag")
+    scores = detect.score(model, work)
+    _, offset, _ = detect.contamination_offset(scores)
+    return detect.flag(scores, offset)
+
+
+def anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    rate = detect.anomaly_rate(flag_anomalies(spark, tables_dir))
+    r = rate.first()
+    detect.log.info("anomalies detected: %d of %d (%s%%)", r["flagged"], r["total"], r["pct"])
+    return rate
+
+
+def sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.operators.sampling import sample_exact as _sample
+
+    return _sample(feature_matrix(spark, tables_dir), 10_000, 42)
+
+
+def shap_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.operators import treeshap
+    from cabmetrics.schema import MODEL_FEATURES
+
+    _, model = _fitted(spark, tables_dir, "shap")
+    wide = treeshap.shap_wide(model.inputs, model.nodes_local, MODEL_FEATURES, keep=["unique_key"])
+    return treeshap.shap_long(wide, MODEL_FEATURES, ["unique_key"])
+
+
+def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    _, model = _fitted(spark, tables_dir, "importance")
+    imp = detect.shap_importance(model, sample=10_000, seed=42)
+    for r in imp.orderBy("rank").collect():
+        detect.log.info("feature importance (SHAP) %d %s: %.4f", r["rank"], r["feature"],
+                        r["importance"])
+    return imp
+
+
+def shap_importance_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    _, model = _fitted(spark, tables_dir, "importance-full")
+    return detect.shap_importance(model, sample=None)
+
+
+def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans import detect
+
+    work = new_run_dir(spark, "detect")
+    return detect.detect_anomalies(spark, anomaly_features(spark, tables_dir), work).results
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the six 2023 windows, rebuild both marts, detect anomalies."""
+    from cabmetrics.plans import detect
+    from cabmetrics.plans.build import build_marts as _build
+
+    work, target = fresh_raw_table(spark, tables_dir, "refresh-all")
+    ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/backfill")
+    built = _build(spark, read_day_partitioned(spark, target), f"{work}/marts")
+    return detect.detect_anomalies(spark, built.features, f"{work}/detect").results
+
+
+def anomaly_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results table of the detection, without the importance log."""
+    from cabmetrics.plans import detect
+
+    work = new_run_dir(spark, "results")
+    return detect.detect_anomalies(spark, anomaly_features(spark, tables_dir), work,
+                                   explain=False).results
+
+
+def anomalies_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.anomalies_per_day(anomaly_results(spark, tables_dir))
+
+
+def top_anomaly_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_anomaly_companies(anomaly_results(spark, tables_dir))
+
+
+def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.score_distribution(anomaly_results(spark, tables_dir))
+
+
+# --- extract files ---------------------------------------------------------
+
+def parse_extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.sources.extracts import parse_extract_records as _parse
+
+    return _parse(extract_records(spark, tables_dir)).rows
+
+
+def extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.sources.extracts import parse_extract_records as _parse
+
+    return _parse(extract_records(spark, tables_dir)).quarantine
+
+
+def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans.extract_load import validate_extract_files as _validate
+
+    return _validate(extract_records(spark, tables_dir))
+
+
+def load_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cabmetrics.plans.extract_load import load_extract_files as _load
+
+    work, target = fresh_raw_table(spark, tables_dir, "extracts")
+    return _load(spark, extract_records(spark, tables_dir), target, work)

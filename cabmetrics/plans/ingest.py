@@ -60,17 +60,27 @@ def tagged_batches(source: DataFrame, starts: Sequence[dt.date], days: int = WIN
     return tag_windows(positive_filter(source.select(*TRIP_COLUMNS)), starts, days)
 
 
-def per_window_dedup(tagged: DataFrame) -> DataFrame:
-    """One row per (key, window), NULL key counting as one key."""
-    return dedup_by_key(tagged, KEY, row_order(TRIP_COLUMNS), also_by=["window_start"])
+def per_window_dedup(tagged: DataFrame, group_col: str = "window_start") -> DataFrame:
+    """One row per (key, group), NULL key counting as one key."""
+    return dedup_by_key(tagged, KEY, row_order(TRIP_COLUMNS), also_by=[group_col])
 
 
-def earliest_window_rows(per_window: DataFrame) -> DataFrame:
-    """Per key, the row of its earliest window; NULL-key rows stay one per
-    window."""
-    order = [F.col("window_start").asc()] + row_order(TRIP_COLUMNS)
-    return dedup_by_key(per_window, KEY, order,
-                        also_by=[null_key_group(KEY, "window_start")])
+def earliest_window_rows(per_group: DataFrame, group_col: str = "window_start") -> DataFrame:
+    """Per key, the row of its earliest group; NULL-key rows stay one per
+    group."""
+    order = [F.col(group_col).asc()] + row_order(TRIP_COLUMNS)
+    return dedup_by_key(per_group, KEY, order, also_by=[null_key_group(KEY, group_col)])
+
+
+def merge_in_order(spark: SparkSession, per_group: DataFrame, target_path: str,
+                   work_dir: str, group_col: str = "window_start") -> DataFrame:
+    """Insert-only merge of batches taken in ``group_col`` order, as one job.
+
+    ``per_group`` holds one row per (key, group).  Returns the inserted rows
+    with their group.
+    """
+    return merge_insert_only(spark, target_path, earliest_window_rows(per_group, group_col),
+                             f"{work_dir}/inserted", extra=(group_col,))
 
 
 def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
@@ -107,8 +117,7 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
         log.info("window %s: %s has %d NULL of %d rows", r["window_start"], r["column_name"],
                  r["nulls"], r["rows"])
 
-    inserted = merge_insert_only(spark, target_path, earliest_window_rows(per_window),
-                                 f"{work_dir}/inserted", extra=("window_start",))
+    inserted = merge_in_order(spark, per_window, target_path, work_dir)
     ins = inserted.groupBy("window_start").agg(F.count(F.lit(1)).alias("inserted"))
     counts = groups.where(F.col("window_start").isin(loadable)) \
         .join(extracted, "window_start", "left").join(kept, "window_start", "left") \
