@@ -395,3 +395,28 @@ def load_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work, target = fresh_raw_table(spark, tables_dir, "extracts")
     return _load(spark, extract_records(spark, tables_dir), target, work)
+
+
+# --- streaming -------------------------------------------------------------
+
+def stream_ingest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table after the trip source, read as a stream, is loaded."""
+    from cabmetrics.streaming.ingest import read_stream, start_stream_ingest
+
+    work, target = fresh_raw_table(spark, tables_dir, "stream-ingest")
+    query = start_stream_ingest(spark, read_stream(spark, f"{tables_dir}/taxi_trips.parquet"),
+                                target, f"{work}/checkpoint")
+    query.awaitTermination()
+    return read_day_partitioned(spark, target)
+
+
+def stream_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary maintained by streaming the raw table."""
+    from cabmetrics.streaming.ingest import read_stream
+    from cabmetrics.streaming.summary import current_summary, start_stream_summary
+
+    work = new_run_dir(spark, "stream-summary")
+    query = start_stream_summary(spark, read_stream(spark, f"{tables_dir}/loaded_trips.parquet"),
+                                 f"{work}/changelog", f"{work}/checkpoint")
+    query.awaitTermination()
+    return current_summary(spark, f"{work}/changelog")

@@ -87,27 +87,36 @@ SUMMARY_MEASURES = ["total_trips", "unique_taxis", "total_fare", "avg_fare", "to
                     "min_miles", "max_miles"]
 
 
-def trips_summary(staged: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
-    """The hourly summary: one row per date, hour, weekday, month, payment
-    type and company.  NULL payment type or company is its own group."""
-    graded = {"fare": "fare", "tips": "tips", "tip_pct": "tip_percentage",
-              "total": "trip_total", "miles": "trip_miles", "speed": "avg_speed_mph",
-              "fpm": "fare_per_mile"}
-    parts = [p for name, c in graded.items() for p in grid_parts(name, F.col(c))]
-    agg = staged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.count_distinct("taxi_id").alias("unique_taxis"),
-        *parts,
+GRADED = {"fare": "fare", "tips": "tips", "tip_pct": "tip_percentage", "total": "trip_total",
+          "miles": "trip_miles", "speed": "avg_speed_mph", "fpm": "fare_per_mile"}
+
+
+def summary_partials(staged: DataFrame, keys=SUMMARY_KEYS, taxi_set: bool = False) -> DataFrame:
+    """The summary's mergeable aggregates per group.
+
+    ``taxi_set`` keeps the set of taxis instead of their distinct count, for
+    the streaming summary, whose state must be merged batch by batch.
+    """
+    taxis = F.collect_set("taxi_id").alias("_taxi_set") if taxi_set else \
+        F.count_distinct("taxi_id").alias("unique_taxis")
+    parts = [p for name, c in GRADED.items() for p in grid_parts(name, F.col(c))]
+    return staged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_trips"), taxis, *parts,
         F.sum("trip_seconds").alias("_secs"), F.count("trip_seconds").alias("_secs_n"),
         F.min("fare").alias("_min_fare"), F.max("fare").alias("_max_fare"),
         F.min("trip_miles").alias("_min_miles"), F.max("trip_miles").alias("_max_miles"))
+
+
+def finish_summary(partials: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
+    """Round the partial aggregates into the 15 summary measures."""
+    taxis = F.col("unique_taxis") if "unique_taxis" in partials.columns else F.size("_taxi_set")
     # Mean minutes in hundredths: 100 * secs / (60 * n) = 5 * secs / (3 * n).
     duration = F.when(F.col("_secs_n") > 0,
                       round_ratio(F.col("_secs") * 5, F.col("_secs_n") * 3) / F.lit(100.0))
-    return agg.select(
+    return partials.select(
         *keys,
         F.col("total_trips").cast("long").alias("total_trips"),
-        F.col("unique_taxis").cast("long").alias("unique_taxis"),
+        taxis.cast("long").alias("unique_taxis"),
         grid_sum("fare").alias("total_fare"), grid_mean("fare").alias("avg_fare"),
         grid_sum("tips").alias("total_tips"), grid_mean("tip_pct").alias("avg_tip_pct"),
         grid_sum("total").alias("total_revenue"), grid_mean("miles").alias("avg_miles"),
@@ -119,6 +128,12 @@ def trips_summary(staged: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
         round_to(F.col("_max_miles"), 2).alias("max_miles"))
 
 
+def trips_summary(staged: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
+    """The hourly summary: one row per date, hour, weekday, month, payment
+    type and company.  NULL payment type or company is its own group."""
+    return finish_summary(summary_partials(staged, keys), keys)
+
+
 # --- anomaly features ------------------------------------------------------
 
 def feature_base(staged: DataFrame) -> DataFrame:
