@@ -20,12 +20,18 @@ def col(c: str | Column) -> Column:
 
 
 def above_zero(c: str | Column, is_double: bool = True) -> Column:
-    """``c > 0``, false for NULL and, for doubles, for NaN."""
+    """``c > 0`` and, for doubles, not NaN.  NULL input gives NULL, which a
+    filter drops; written as plain comparisons so it reaches the scan."""
     c = col(c)
     cond = c > 0
     if is_double:
         cond = cond & ~F.isnan(c)
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def not_above_zero(c: str | Column, is_double: bool = True) -> Column:
+    """True when ``c`` is NULL, NaN or not above 0 (a failed check)."""
+    return ~F.coalesce(above_zero(c, is_double), F.lit(False))
 
 
 def is_finite(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmetrics.functions import above_zero
+from cabmetrics.functions import not_above_zero
 from cabmetrics.schema import KEY, START, TRIP_COLUMNS, ZSCORE_COLUMNS
 
 log = logging.getLogger("cabmetrics.quality")
@@ -27,8 +27,8 @@ class ValidationError(RuntimeError):
 def _check_counts(by: Sequence[str]) -> list:
     return [
         F.count(F.lit(1)).alias("_rows"),
-        F.count_if(~above_zero("fare")).alias("fare_positive"),
-        F.count_if(~above_zero("trip_miles")).alias("miles_positive"),
+        F.count_if(not_above_zero("fare")).alias("fare_positive"),
+        F.count_if(not_above_zero("trip_miles")).alias("miles_positive"),
         F.count_if(F.col(START).isNull()).alias("start_not_null"),
     ]
 
