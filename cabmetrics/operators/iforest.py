@@ -2,9 +2,10 @@
 
 Fit: the trees need ``psi = min(max_samples, n)`` rows each.  One pass over
 the input keeps the ``n_trees * psi`` rows with the smallest seeded row
-hash (a uniform sample, see ``take_smallest``); each tree then takes the
-``psi`` pool rows with the smallest tree-seeded hash, so every tree's sample
-is uniform over the whole input and independent of partitioning.  Trees grow
+hash (a uniform sample, see ``take_smallest``), checkpointed; each tree then
+takes the ``psi`` pool rows with the smallest tree-seeded hash, so every
+tree's sample is uniform over the whole input and independent of
+partitioning.  Trees grow
 in parallel with ``groupBy("tree_id").applyInPandas``, 256 rows per group.
 A node splits on a feature drawn at random among those not constant in the
 node, at a threshold drawn uniformly between the feature's minimum and
@@ -37,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmetrics.operators.sampling import row_hash, take_smallest
+from cabmetrics.operators.sampling import HASH_MIN, HASH_SPAN, row_hash, take_smallest
 
 EULER_GAMMA = 0.5772156649
 
@@ -103,14 +104,9 @@ def fit_forest(features: DataFrame, feature_cols: Sequence[str], n_trees: int =
     depth_limit = max_depth_for(psi)
     x = features.select(*[F.col(c).cast("double").alias(c) for c in feature_cols])
     hashed = x.withColumn("_h", row_hash(feature_cols, seed))
-    pool = take_smallest(hashed, "_h", n_trees * psi, n, tie_break=feature_cols)
-    per_tree = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))) \
-        .withColumn("tree_id", F.col("tree_id").cast("long")) \
-        .withColumn("_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")))
-    from pyspark.sql import Window
-    w = Window.partitionBy("tree_id").orderBy("_th", *feature_cols, "_h")
-    samples = per_tree.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= psi) \
-        .select("tree_id", *feature_cols)
+    pool_size = min(n, n_trees * psi)
+    pool = take_smallest(hashed, "_h", pool_size, n, tie_break=feature_cols).checkpoint(eager=True)
+    samples = _tree_samples(pool, feature_cols, n_trees, psi, pool_size, seed)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree_id"].iloc[0])
@@ -128,6 +124,35 @@ def fit_forest(features: DataFrame, feature_cols: Sequence[str], n_trees: int =
     return samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
 
 
+def _tree_samples(pool: DataFrame, feature_cols: list, n_trees: int, psi: int, pool_size: int,
+                  seed: int) -> DataFrame:
+    """Each tree's ``psi`` pool rows with the smallest tree-seeded hash.
+
+    A pool row lists the trees whose hash of it falls below a bound that
+    admits about ``psi + 6 sqrt(psi)`` rows per tree, so only those pairs are
+    materialised; a tree left short doubles the bound and the step repeats.
+    """
+    from pyspark.sql import Window
+
+    q = min(1.0, (psi + 6.0 * math.sqrt(psi) + 10.0) / pool_size)
+    trees = F.sequence(F.lit(0).cast("long"), F.lit(n_trees - 1).cast("long"))
+    while True:
+        bound = min(HASH_MIN + int(q * HASH_SPAN), 2 ** 63 - 1)
+        picked = F.filter(trees, lambda t: F.xxhash64(F.lit(seed), t, F.col("_h")) <= F.lit(bound)) \
+            if q < 1.0 else trees
+        cand = pool.select(*feature_cols, "_h", F.explode(picked).alias("tree_id")) \
+            .withColumn("_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")))
+        if q >= 1.0:
+            break
+        short = cand.groupBy("tree_id").count().where(F.col("count") >= psi).count()
+        if short == n_trees:
+            break
+        q = min(1.0, q * 2.0)
+    w = Window.partitionBy("tree_id").orderBy("_th", *feature_cols, "_h")
+    return cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= psi) \
+        .select("tree_id", *feature_cols)
+
+
 @dataclass
 class CompiledForest:
     """Node arrays of all trees, concatenated; children index these arrays."""

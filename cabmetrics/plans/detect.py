@@ -101,7 +101,10 @@ def shap_importance(model: Model, rows: DataFrame | None = None, sample: int | N
     when ``sample`` is None)."""
     rows = model.inputs.select(KEY, *MODEL_FEATURES) if rows is None else rows
     if sample is not None:
-        rows = sample_exact(rows, sample, seed, rows=model.rows)
+        # The sample leaves its top-k step as one partition; spread it again
+        # so the attributions run on every core.
+        spread = rows.sparkSession.sparkContext.defaultParallelism
+        rows = sample_exact(rows, sample, seed, rows=model.rows).repartition(spread, KEY)
     wide = treeshap.shap_wide(rows, model.nodes_local, MODEL_FEATURES)
     return treeshap.importance(wide, MODEL_FEATURES)
 

@@ -19,8 +19,10 @@ from cabmetrics.session import path_exists
 
 RAW_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.DateType(), True)])
 
-# Rows per output file of a partitioned write; sets the range-partition count.
+# Rows per output file of a partitioned write, and the fewest rows worth a
+# write task of their own; together they set the range-partition count.
 ROWS_PER_FILE = 1_000_000
+MIN_ROWS_PER_TASK = 1_000
 
 
 def with_trip_date(df: DataFrame, ts_col: str = START) -> DataFrame:
@@ -40,11 +42,13 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str = "append",
 
     Rows are range-partitioned on (day, key) first: each task then holds one
     or a few neighbouring days, so files per day stay few, and a day that
-    holds a third of the rows is still split across tasks.  ``rows`` is the
-    row count when the caller already knows it.
+    holds a third of the rows is still split across tasks.  There are enough
+    tasks to keep files near ``rows_per_file`` rows and, for small writes, to
+    use every core.  ``rows`` is the row count when the caller knows it.
     """
     n = df.count() if rows is None else rows
-    parts = max(1, math.ceil(n / rows_per_file))
+    spread = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / MIN_ROWS_PER_TASK))
+    parts = max(1, math.ceil(n / rows_per_file), spread)
     out = with_trip_date(df.select(*TRIP_COLUMNS))
     out.repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col(KEY)) \
         .write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
