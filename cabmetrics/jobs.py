@@ -19,7 +19,7 @@ from cabmetrics.operators.dedup import dedup_by_key, duplicate_count as _duplica
 from cabmetrics.operators.filters import extract_window as _extract_window
 from cabmetrics.operators.quality import (check_not_null, check_unique, null_profile as _null_profile,
                                           source_freshness as _source_freshness,
-                                          validate_batch as _validate_batch,
+                                          validate_batch as _validate_batch, warn_duplicates,
                                           zscore_outliers as _zscore_outliers)
 from cabmetrics.operators.filters import clean_trips as _clean_trips
 from cabmetrics.plans import ingest, marts, reports
@@ -90,13 +90,29 @@ def validate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus rows of repeated keys per window; warns, never fails."""
     tagged = ingest.tagged_batches(source_table(spark, tables_dir), ingest.WINDOWS_2023)
-    return _duplicate_count(tagged, by=["window_start"])
+    groups = ingest.windows_frame(spark, ingest.WINDOWS_2023)
+    counts = groups.join(_duplicate_count(tagged, by=["window_start"]), "window_start", "left") \
+        .fillna(0, ["batch_rows", "distinct_keys", "duplicates"])
+    warn_duplicates([r.asDict() for r in counts.collect()], "window")
+    return counts
 
 
 def null_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts per column of each deduplicated window batch; logged.
+
+    Every window and column appears, an empty window with zero counts.
+    """
     tagged = ingest.tagged_batches(source_table(spark, tables_dir), ingest.WINDOWS_2023)
-    return _null_profile(ingest.per_window_dedup(tagged), ["window_start"])
+    found = _null_profile(ingest.per_window_dedup(tagged), ["window_start"])
+    grid = spark.createDataFrame([(w, c) for w in ingest.WINDOWS_2023 for c in TRIP_COLUMNS],
+                                 "window_start date, column_name string")
+    profile = grid.join(found, ["window_start", "column_name"], "left").fillna(0, ["rows", "nulls"])
+    for r in profile.where(F.col("nulls") > 0).orderBy("window_start", "column_name").collect():
+        ingest.log.info("window %s: %s has %d NULL of %d rows", r["window_start"], r["column_name"],
+                        r["nulls"], r["rows"])
+    return profile
 
 
 def merge_february(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,9 +389,17 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- extract files ---------------------------------------------------------
 
 def parse_extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the extract files; unreadable records are written to a
+    quarantine table with file, line and reason."""
     from cabmetrics.sources.extracts import parse_extract_records as _parse
 
-    return _parse(extract_records(spark, tables_dir)).rows
+    parsed = _parse(extract_records(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'quarantine')}/extract_quarantine"
+    parsed.quarantine.write.mode("overwrite").parquet(path)
+    n = spark.read.parquet(path).count()
+    if n:
+        ingest.log.warning("%d extract records quarantined in %s", n, path)
+    return parsed.rows
 
 
 def extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,9 +409,13 @@ def extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file checks; failing files are reported with their counts."""
+    from cabmetrics.plans.extract_load import report_failing_files
     from cabmetrics.plans.extract_load import validate_extract_files as _validate
 
-    return _validate(extract_records(spark, tables_dir))
+    report = _validate(extract_records(spark, tables_dir))
+    report_failing_files(report)
+    return report
 
 
 def load_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmetrics.operators.sampling import HASH_MIN, HASH_SPAN, row_hash, take_smallest
+from cabmetrics.session import shared_dir
 
 EULER_GAMMA = 0.5772156649
 
@@ -105,6 +106,7 @@ def fit_forest(features: DataFrame, feature_cols: Sequence[str], n_trees: int =
     x = features.select(*[F.col(c).cast("double").alias(c) for c in feature_cols])
     hashed = x.withColumn("_h", row_hash(feature_cols, seed))
     pool_size = min(n, n_trees * psi)
+    shared_dir(features.sparkSession)  # checkpoints go to the shared folder
     pool = take_smallest(hashed, "_h", pool_size, n, tie_break=feature_cols).checkpoint(eager=True)
     samples = _tree_samples(pool, feature_cols, n_trees, psi, pool_size, seed)
 
