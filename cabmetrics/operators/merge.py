@@ -15,19 +15,32 @@ caller can count or return.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabmetrics.schema import KEY, TRIP_COLUMNS
 from cabmetrics.sources.tables import (ensure_day_partitioned, read_day_partitioned,
                                        write_day_partitioned)
 
 
-def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
+# Batches with at most this many keys probe the target through a broadcast.
+BROADCAST_KEYS = 5_000_000
+
+
+def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY,
+             broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Batch rows whose key is NULL or absent from the target.
 
-    Only the target's key column is read.  The batch must already hold one
-    row per key (see ``dedup_by_key``); the merge does not deduplicate.
+    Only the target's key column is read.  When the batch holds at most
+    ``broadcast_keys`` keys (counted first), they are broadcast and the
+    target's keys are semi-joined against them where they are scanned: the
+    target is never shuffled, and only the keys it shares with the batch
+    reach the final anti-join.  Larger batches use a shuffled anti-join.
+    The batch must already hold one row per key (see ``dedup_by_key``).
     """
-    keys = target.select(key).where(target[key].isNotNull())
+    keys = target.select(key).where(F.col(key).isNotNull())
+    batch_keys = batch.select(key).where(F.col(key).isNotNull())
+    if batch_keys.count() <= broadcast_keys:
+        keys = keys.join(F.broadcast(batch_keys), on=key, how="left_semi")
     return batch.join(keys, on=key, how="left_anti")
 
 
