@@ -18,7 +18,8 @@ here).  For player ``i``::
 with ``a_j = o_j``, ``b_j = z_j`` and ``e_s`` the coefficient of ``t^s`` in
 ``prod_{j != i} (b_j + a_j t)``.  We tabulate ``phi`` for every bit pattern of
 every leaf once per worker, then explain a batch of rows by computing each
-row's pattern per leaf (interval tests) and summing table entries.  Summing
+row's pattern per leaf (a walk down all trees at once) and summing table
+entries.  Summing
 over trees and dividing by their number gives the forest's attributions;
 the base value is the expected ``h`` with no feature known, and base plus
 attributions equals the row's mean path length.
@@ -41,11 +42,11 @@ from cabmetrics.operators.iforest import average_path
 
 @dataclass
 class LeafTables:
-    lo: np.ndarray        # [L, F] lower bound (exclusive) of each leaf's interval
-    hi: np.ndarray        # [L, F] upper bound (inclusive)
-    bits: np.ndarray      # [L, F] 2**position of path features, else 0
-    offset: np.ndarray    # [L] start of each leaf's block in ``table``
-    table: np.ndarray     # [sum 2**d, F] attributions per bit pattern
+    """Everything a worker needs to explain rows with one forest."""
+    levels: list          # per depth: (node index, parent index, parent feature, threshold, is left)
+    n_nodes: int
+    leaf_index: np.ndarray  # [L] node index of each leaf
+    table: np.ndarray     # [L * 2**F, F]: row ``leaf * 2**F + mask`` holds the attributions
     base_value: float
     n_trees: int
 
@@ -57,29 +58,21 @@ def _leaves(nodes: pd.DataFrame, n_features: int, feature_cols: list) -> list[di
     for tree_id, tree in nodes.groupby("tree_id"):
         by_id = {int(r.node_id): r for r in tree.itertuples(index=False)}
         root_n = float(by_id[1].n_samples)
-        stack = [(1, np.full(n_features, -np.inf), np.full(n_features, np.inf),
-                  np.ones(n_features))]
+        stack = [(1, np.zeros(n_features, dtype=bool), np.ones(n_features))]
         while stack:
-            nid, lo, hi, z = stack.pop()
+            nid, on_path, z = stack.pop()
             node = by_id[nid]
             if not isinstance(node.feature, str):
                 h = float(node.depth) + float(average_path([node.n_samples])[0])
-                on_path = np.isfinite(lo) | np.isfinite(hi) | (z != 1.0)
-                out.append({"tree": tree_id, "lo": lo, "hi": hi, "z": z, "h": h,
+                out.append({"tree": int(tree_id), "node": nid, "z": z, "h": h,
                             "weight": float(node.n_samples) / root_n, "on_path": on_path})
                 continue
             f = fidx[node.feature]
-            thr = float(node.threshold)
-            n = float(node.n_samples)
-            for child, is_left in ((2 * nid, True), (2 * nid + 1, False)):
-                c = by_id[child]
-                clo, chi, cz = lo.copy(), hi.copy(), z.copy()
-                if is_left:
-                    chi[f] = min(chi[f], thr)
-                else:
-                    clo[f] = max(clo[f], thr)
-                cz[f] *= float(c.n_samples) / n
-                stack.append((child, clo, chi, cz))
+            for child in (2 * nid, 2 * nid + 1):
+                cz, cp = z.copy(), on_path.copy()
+                cz[f] *= float(by_id[child].n_samples) / float(node.n_samples)
+                cp[f] = True
+                stack.append((child, cp, cz))
     return out
 
 
@@ -112,51 +105,69 @@ def _pattern_table(d: int, z: np.ndarray, h: np.ndarray) -> np.ndarray:
 
 
 def build_tables(nodes: pd.DataFrame, feature_cols: Sequence[str]) -> LeafTables:
-    """Tabulate every leaf of a node table."""
+    """Tabulate every leaf of a node table, indexed by the mask of features
+    whose conditions on the leaf's path the row meets (bit ``f`` for
+    feature ``f``; features off the path always count as met)."""
     feature_cols = list(feature_cols)
     nf = len(feature_cols)
+    fidx = {c: i for i, c in enumerate(feature_cols)}
+    nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
+    pos = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(nodes["tree_id"], nodes["node_id"]))}
+    depth = nodes["depth"].to_numpy()
+    levels = []
+    for d in range(1, int(depth.max()) + 1):
+        idx = np.flatnonzero(depth == d)
+        parent = np.array([pos[(int(nodes.at[i, "tree_id"]), int(nodes.at[i, "node_id"]) // 2)]
+                           for i in idx], dtype=np.int64)
+        feat = np.array([fidx[nodes.at[p, "feature"]] for p in parent], dtype=np.int64)
+        thr = nodes["threshold"].to_numpy(dtype=float)[parent]
+        left = (nodes["node_id"].to_numpy()[idx] % 2) == 0
+        levels.append((idx, parent, feat, thr, left))
+
     leaves = _leaves(nodes, nf, feature_cols)
     n_trees = int(nodes["tree_id"].nunique())
-    L = len(leaves)
-    lo = np.stack([lf["lo"] for lf in leaves])
-    hi = np.stack([lf["hi"] for lf in leaves])
-    bits = np.zeros((L, nf), dtype=np.int64)
-    dims = np.zeros(L, dtype=np.int64)
-    for k, lf in enumerate(leaves):
-        feats = np.flatnonzero(lf["on_path"])
-        dims[k] = len(feats)
-        bits[k, feats] = 2 ** np.arange(len(feats))
-    offset = np.concatenate([[0], np.cumsum(2 ** dims)[:-1]]).astype(np.int64)
-    table = np.zeros((int((2 ** dims).sum()), nf))
+    L, G = len(leaves), 2 ** nf
+    leaf_index = np.array([pos[(lf["tree"], lf["node"])] for lf in leaves], dtype=np.int64)
+    table = np.zeros((L, G, nf))
+    dims = np.array([int(lf["on_path"].sum()) for lf in leaves])
+    g = np.arange(G)
     for d in np.unique(dims):
-        members = np.flatnonzero(dims == d)
         if d == 0:
             continue
+        members = np.flatnonzero(dims == d)
         feats = [np.flatnonzero(leaves[k]["on_path"]) for k in members]
         z = np.stack([leaves[k]["z"][f] for k, f in zip(members, feats)])
         h = np.array([leaves[k]["h"] for k in members])
-        phi = _pattern_table(int(d), z, h)
+        phi = _pattern_table(int(d), z, h)                    # [m, 2**d, d]
         for row, (k, f) in enumerate(zip(members, feats)):
-            table[offset[k]:offset[k] + 2 ** d][:, f] = phi[row]
+            local = sum(((g >> int(fk)) & 1) << j for j, fk in enumerate(f))   # [G]
+            table[k][:, f] = phi[row][local]
     base = sum(lf["h"] * lf["weight"] for lf in leaves) / n_trees
-    return LeafTables(lo, hi, bits, offset, table, base, n_trees)
+    return LeafTables(levels, len(nodes), leaf_index, table.reshape(L * G, nf), base, n_trees)
+
 
+def explain(tables: LeafTables, X: np.ndarray, chunk: int = 256) -> np.ndarray:
+    """Attributions ``[n, F]`` of the rows of ``X``.
 
-def explain(tables: LeafTables, X: np.ndarray, chunk_cells: int = 2_000_000) -> np.ndarray:
-    """Attributions ``[n, F]`` of the rows of ``X``."""
+    All trees are walked together, one depth at a time: a node's mask marks
+    the features whose conditions on the path to it the row breaks.  Each
+    leaf then contributes the table row for the complementary mask.
+    """
     n, nf = X.shape
-    L = len(tables.offset)
+    full = (1 << nf) - 1
+    patterns = 1 << nf
+    base_rows = (np.arange(len(tables.leaf_index), dtype=np.int64) * patterns)[:, None]
+    shifts = [(feat.astype(np.uint8))[:, None] for _, _, feat, _, _ in tables.levels]
     out = np.zeros((n, nf))
-    step = max(1, chunk_cells // max(L, 1))
-    for s in range(0, n, step):
-        x = X[s:s + step]
-        idx = np.broadcast_to(tables.offset, (len(x), L)).copy()
-        for f in range(nf):
-            xf = x[:, f][:, None]
-            inside = (xf > tables.lo[:, f][None, :]) & (xf <= tables.hi[:, f][None, :])
-            idx += inside * tables.bits[:, f][None, :]
-        for f in range(nf):
-            out[s:s + step, f] = tables.table[:, f][idx].sum(axis=1)
+    for s in range(0, n, chunk):
+        x = X[s:s + chunk]
+        mask = np.zeros((tables.n_nodes, len(x)), dtype=np.uint8)
+        for (idx, parent, feat, thr, left), shift in zip(tables.levels, shifts):
+            xv = x[:, feat].T                                  # [nodes, rows]
+            broken = np.where(left[:, None], xv > thr[:, None], xv <= thr[:, None])
+            mask[idx] = mask[parent] | (broken.astype(np.uint8) << shift)
+        met = full ^ mask[tables.leaf_index]                   # [L, rows]
+        out[s:s + chunk] = tables.table[base_rows + met].sum(axis=0)
     return out / tables.n_trees
 
 
