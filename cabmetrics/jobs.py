@@ -22,6 +22,7 @@ from cabmetrics.operators.quality import (check_not_null, check_unique, null_pro
                                           validate_batch as _validate_batch, warn_duplicates,
                                           zscore_outliers as _zscore_outliers)
 from cabmetrics.operators.filters import clean_trips as _clean_trips
+from cabmetrics.operators.setops import union_all
 from cabmetrics.plans import ingest, marts, reports
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmetrics.session import new_run_dir, prepare
@@ -185,14 +186,14 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                        "unique_key",
                                                        F.col("occurrences").cast("long"))
              for name, t in (("taxi_trips", source_table), ("loaded_trips", loaded_table))]
-    return parts[0].unionByName(parts[1])
+    return union_all(*parts)
 
 
 def check_not_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [check_not_null(t(spark, tables_dir)).select(F.lit(name).alias("table_name"),
                                                          *TRIP_COLUMNS)
              for name, t in (("taxi_trips", source_table), ("loaded_trips", loaded_table))]
-    return parts[0].unionByName(parts[1])
+    return union_all(*parts)
 
 
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ never inferred.  An unreadable value fails the read (``FAILFAST``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -38,3 +39,32 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Read a hand-off written by ``write_csv`` with the declared schema."""
     return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(path)
+
+
+def conform_schema(df: DataFrame, schema: T.StructType = TRIP_SCHEMA,
+                   timestamp_format: str | None = None) -> DataFrame:
+    """Coerce loosely typed columns (text, or doubles read from a CSV) to
+    ``schema``; a value that does not convert fails the query.
+
+    Timestamps are parsed (``timestamp_format`` or Spark's default forms);
+    a whole-number column rejects a fractional value instead of truncating
+    it, since ``CAST(60.5 AS BIGINT)`` would silently give 60.
+    """
+    out = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            text = c.cast("string")
+            parsed = F.to_timestamp(text, timestamp_format) if timestamp_format else F.to_timestamp(text)
+            value = F.when(text.isNull() | (text == ""), None).otherwise(
+                F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"bad timestamp in {field.name}: "), text))))
+        elif isinstance(field.dataType, T.LongType):
+            as_double = c.cast("double")
+            value = F.when(c.isNull(), None).when(
+                as_double != F.floor(as_double),
+                F.raise_error(F.concat(F.lit(f"fractional value in {field.name}: "), c.cast("string")))
+            ).otherwise(as_double.cast("long"))
+        else:
+            value = c.cast(field.dataType)
+        out.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*out)
