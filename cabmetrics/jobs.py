@@ -414,7 +414,9 @@ def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cabmetrics.plans.extract_load import report_failing_files
     from cabmetrics.plans.extract_load import validate_extract_files as _validate
 
-    report = _validate(extract_records(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'file-checks')}/extract_file_checks"
+    _validate(extract_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    report = spark.read.parquet(path)
     report_failing_files(report)
     return report
 

@@ -188,6 +188,20 @@ def compile_forest(nodes: pd.DataFrame, feature_cols: Sequence[str]) -> Compiled
                           int(nodes["depth"].max()), psi, feature_cols)
 
 
+_COMPILED: dict = {}
+
+
+def compiled_cached(nodes: pd.DataFrame, feature_cols: Sequence[str]) -> CompiledForest:
+    """``compile_forest``, kept per Python worker so that the tasks a reused
+    worker runs compile each forest once."""
+    key = (int(pd.util.hash_pandas_object(nodes, index=False).sum()), tuple(feature_cols))
+    if key not in _COMPILED:
+        if len(_COMPILED) >= 4:
+            _COMPILED.clear()
+        _COMPILED[key] = compile_forest(nodes, feature_cols)
+    return _COMPILED[key]
+
+
 def path_lengths(forest: CompiledForest, X: np.ndarray) -> np.ndarray:
     """Mean path length of each row of ``X`` over the trees."""
     n = len(X)
@@ -228,7 +242,7 @@ def score(df: DataFrame, nodes: pd.DataFrame, feature_cols: Sequence[str],
         T.StructField("path_length", T.DoubleType()), T.StructField("raw_score", T.DoubleType())])
 
     def run(batches):
-        forest = compile_forest(bc.value, feature_cols)
+        forest = compiled_cached(bc.value, feature_cols)
         for batch in batches:
             X = np.column_stack([
                 batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in feature_cols

@@ -146,6 +146,20 @@ def build_tables(nodes: pd.DataFrame, feature_cols: Sequence[str]) -> LeafTables
     return LeafTables(levels, len(nodes), leaf_index, table.reshape(L * G, nf), base, n_trees)
 
 
+_TABLES: dict = {}
+
+
+def tables_cached(nodes: pd.DataFrame, feature_cols: Sequence[str]) -> LeafTables:
+    """``build_tables``, kept per Python worker so that each forest is
+    tabulated once per worker rather than once per task."""
+    key = (int(pd.util.hash_pandas_object(nodes, index=False).sum()), tuple(feature_cols))
+    if key not in _TABLES:
+        if len(_TABLES) >= 2:
+            _TABLES.clear()
+        _TABLES[key] = build_tables(nodes, feature_cols)
+    return _TABLES[key]
+
+
 def explain(tables: LeafTables, X: np.ndarray, chunk: int = 256) -> np.ndarray:
     """Attributions ``[n, F]`` of the rows of ``X``.
 
@@ -184,7 +198,7 @@ def shap_wide(df: DataFrame, nodes: pd.DataFrame, feature_cols: Sequence[str],
                               + [T.StructField("base_value", T.DoubleType())])
 
     def run(batches):
-        tables = build_tables(bc.value, feature_cols)
+        tables = tables_cached(bc.value, feature_cols)
         for batch in batches:
             X = np.column_stack([
                 batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in feature_cols
