@@ -7,10 +7,12 @@ small candidate set is sorted.  The rare shortfall doubles the threshold and
 retries, so the result is always exact.  A plain ``orderBy().limit(k)``
 would ship ``k`` rows from every task into one.
 
-``exact_percentile`` finds order statistics without collecting the column:
-each pass groups the remaining value range into 4096 buckets (count, min and
-max per bucket), keeps the bucket that holds the wanted rank, and stops when
-the bucket is a single value or small enough to sort.  Every pass is one
+``exact_percentile`` finds order statistics without collecting the column.
+When the wanted rank is within ``max_sort`` of the bottom, one bounded top-k
+step finds it.  Otherwise each pass groups the remaining value range into
+4096 buckets (count, min and max per bucket), keeps the bucket that holds
+the wanted rank, and stops when the bucket is a single value or small
+enough to sort.  Every pass is one
 aggregate; the driver only ever sees bucket summaries and at most
 ``max_sort`` values.
 """
@@ -101,8 +103,16 @@ def exact_percentile(df: DataFrame, column: str, q: float, buckets: int = 4096,
         return 0, None
     r = q * (n - 1)
     k = int(math.floor(r))
-    sk = _rank_value(clean, x, k, stats["lo"], stats["hi"], 0, buckets, max_sort)
     frac = r - k
+    if k + 2 <= max_sort:
+        # The two order statistics lie among the k + 2 smallest values: one
+        # bounded top-k step finds them.
+        low = [row["v"] for row in clean.select(x.alias("v")).orderBy("v").limit(k + 2).collect()]
+        sk = low[k]
+        if frac == 0.0 or k + 1 >= n:
+            return n, sk
+        return n, sk + frac * (low[k + 1] - sk)
+    sk = _rank_value(clean, x, k, stats["lo"], stats["hi"], 0, buckets, max_sort)
     if frac == 0.0 or k + 1 >= n:
         return n, sk
     nxt = clean.agg(F.count_if(x <= F.lit(sk)).alias("le"),

@@ -32,8 +32,10 @@ def test_take_smallest_retries_until_exact(spark):
 ])
 def test_exact_percentile_matches_numpy(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    n, p = exact_percentile(df, "v", 0.05, buckets=16, max_sort=50)
-    assert n == len(values) and p == pytest.approx(float(np.percentile(values, 5)), abs=1e-12)
+    want = float(np.percentile(values, 5))
+    for max_sort in (50, 100_000):  # bucket refinement, then the direct top-k step
+        n, p = exact_percentile(df, "v", 0.05, buckets=16, max_sort=max_sort)
+        assert n == len(values) and p == pytest.approx(want, abs=1e-12)
 
 
 def test_offset_flags_five_percent(spark):
