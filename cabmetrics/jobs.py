@@ -451,3 +451,21 @@ def stream_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  f"{work}/changelog", f"{work}/checkpoint")
     query.awaitTermination()
     return current_summary(spark, f"{work}/changelog")
+
+
+# --- further dashboard and monitoring jobs ---------------------------------
+
+def anomaly_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flagged trip and feature: SHAP value, base value and anomaly score."""
+    from cabmetrics.plans import detect
+
+    work, model = _fitted(spark, tables_dir, "explain-flagged")
+    return detect.explain_flagged(model, work)
+
+
+def company_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.company_freshness(source_table(spark, tables_dir), FRESHNESS_AS_OF)
+
+
+def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_summary(staged(spark, tables_dir))

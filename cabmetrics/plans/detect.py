@@ -154,3 +154,19 @@ def detect_anomalies(spark: SparkSession, features_mart: DataFrame, work_dir: st
             log.info("feature importance (SHAP) %d %s: %.4f", row["rank"], row["feature"],
                      row["importance"])
     return Detection(model, offset, below, results, rate, imp)
+
+
+def explain_flagged(model: Model, work_dir: str, contamination: float = 0.05) -> DataFrame:
+    """SHAP attributions of the flagged trips only: one row per flagged
+    trip and feature, with its anomaly score.  Scoring keeps the features,
+    so only the flagged 5% reach the (costlier) explanation step."""
+    keep = (KEY, *MODEL_FEATURES)
+    path = f"{work_dir}/scores_with_features"
+    iforest.score(model.inputs, model.nodes_local, MODEL_FEATURES, keep) \
+        .write.mode("overwrite").parquet(path)
+    scores = model.inputs.sparkSession.read.parquet(path)
+    _, offset, _ = contamination_offset(scores, contamination)
+    flagged = flag(scores, offset, keep=keep).where(F.col("is_anomaly") == 1)
+    wide = treeshap.shap_wide(flagged, model.nodes_local, MODEL_FEATURES,
+                              keep=[KEY, "anomaly_score"])
+    return treeshap.shap_long(wide, MODEL_FEATURES, [KEY, "anomaly_score"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.functions import round_ratio
-from cabmetrics.plans.marts import grid_parts, grid_sum
+from cabmetrics.plans.marts import grid_mean, grid_parts, grid_sum
 
 
 def trips_by_weekday(summary: DataFrame) -> DataFrame:
@@ -68,3 +68,30 @@ def score_distribution(results: DataFrame, width: float = 0.01) -> DataFrame:
     b = F.floor(F.col("anomaly_score") / F.lit(width))
     return results.groupBy(b.alias("_bin")).agg(F.count(F.lit(1)).cast("long").alias("trips")) \
         .select((F.col("_bin") * F.lit(width)).alias("bin_start"), "trips")
+
+
+def daily_summary(staged: DataFrame) -> DataFrame:
+    """Per UTC day: trips, exact distinct taxis, revenue and mean fare (two
+    places, from the exact values).  Distinct taxis cannot be summed from
+    the hourly mart, so this reads the staged trips."""
+    return staged.groupBy("trip_date").agg(
+        F.count(F.lit(1)).cast("long").alias("trips"),
+        F.count_distinct("taxi_id").cast("long").alias("unique_taxis"),
+        *grid_parts("rev", F.col("trip_total")), *grid_parts("fare", F.col("fare"))) \
+        .select("trip_date", "trips", "unique_taxis", grid_sum("rev").alias("revenue"),
+                grid_mean("fare").alias("avg_fare"))
+
+
+def company_freshness(source: DataFrame, as_of: str, warn_after_hours: float = 24.0,
+                      error_after_hours: float = 72.0) -> DataFrame:
+    """Age of each company's newest trip start at ``as_of``: a company whose
+    feed stalls shows up before the whole source does.  NULL company is one
+    company; names compare exactly."""
+    as_of_col = F.to_timestamp(F.lit(as_of))
+    newest = source.where(F.col("trip_start_timestamp").isNotNull()).groupBy("company") \
+        .agg(F.max("trip_start_timestamp").alias("newest_start"),
+             F.count(F.lit(1)).cast("long").alias("trips"))
+    age = (F.unix_micros(as_of_col) - F.unix_micros(F.col("newest_start"))).cast("double") / F.lit(3.6e9)
+    return newest.select("company", "trips", "newest_start", age.alias("age_hours")) \
+        .withColumn("status", F.when(F.col("age_hours") <= warn_after_hours, "pass")
+                    .when(F.col("age_hours") <= error_after_hours, "warn").otherwise("error"))

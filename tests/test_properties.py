@@ -56,3 +56,15 @@ def test_end_to_end_scores_every_model_row_of_the_backfilled_table(spark, data_d
     assert results.where("is_anomaly NOT IN (0, 1)").count() == 0
     s = jobs.score_distribution(spark, tables)
     assert s.agg(F.sum("trips")).first()[0] == jobs.detect_anomalies(spark, tables).count()
+
+
+def test_flagged_trips_are_explained_additively(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    got = jobs.anomaly_explanations(spark, tables)
+    per_trip = got.groupBy("unique_key", "anomaly_score", "base_value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("shap_value").alias("total")).collect()
+    flagged = jobs.anomaly_rate(spark, tables).first()["flagged"]
+    assert len(per_trip) == flagged and all(r["n"] == 7 and r["anomaly_score"] < 0 for r in per_trip)
+    # Base plus attributions is the mean path length, which orders like the score.
+    lengths = sorted((r["total"] + r["base_value"], r["anomaly_score"]) for r in per_trip)
+    assert [s for _, s in lengths] == sorted(s for _, s in lengths)
