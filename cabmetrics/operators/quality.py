@@ -24,6 +24,22 @@ class ValidationError(RuntimeError):
     """A batch failed a fatal check; nothing may be written for it."""
 
 
+def check_rows(counts: dict, by_value=None, by_name: str = "window_start") -> list[dict]:
+    """The four check rows of one batch from its ``check_aggregates`` row
+    (``None`` for an empty batch)."""
+    counts = counts or {}
+    rows = counts.get("_rows", 0) or 0
+    failures = [1 if rows == 0 else 0] + [int(counts.get(c, 0) or 0) for c in CHECKS[1:]]
+    return [{by_name: by_value, "check_name": name, "check_order": i + 1, "failures": f,
+             "passed": f == 0} for i, (name, f) in enumerate(zip(CHECKS, failures))]
+
+
+def check_aggregates(batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows and the three failure counts per group, in one aggregate."""
+    by = list(by)
+    return batch.groupBy(*by).agg(*_check_counts(by)) if by else batch.agg(*_check_counts(by))
+
+
 def _check_counts(by: Sequence[str]) -> list:
     return [
         F.count(F.lit(1)).alias("_rows"),

@@ -30,8 +30,8 @@ from cabmetrics.operators.dedup import dedup_by_key, null_key_group, row_order
 from cabmetrics.operators.filters import (WINDOW_DAYS, as_date, extract_window, monthly_starts,
                                           positive_filter, tag_windows)
 from cabmetrics.operators.merge import merge_insert_only
-from cabmetrics.operators.quality import (ValidationError, null_profile, raise_on_failure,
-                                          validate_batch, warn_duplicates)
+from cabmetrics.operators.quality import (ValidationError, check_aggregates, check_rows, null_profile,
+                                          raise_on_failure, validate_batch, warn_duplicates)
 from cabmetrics.schema import KEY, TRIP_COLUMNS
 from cabmetrics.sources.csv import read_csv, write_csv
 from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned
@@ -96,8 +96,9 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
     tagged = tagged_batches(source, starts, days)
     groups = windows_frame(spark, starts)
 
-    checks = validate_batch(tagged, ["window_start"], groups) \
-        .orderBy("window_start", "check_order").collect()
+    # One aggregate gives every window's checks and its extracted row count.
+    found = {r["window_start"]: r.asDict() for r in check_aggregates(tagged, ["window_start"]).collect()}
+    checks = [row for s in starts for row in check_rows(found.get(s), s)]
     failed = next((r["window_start"] for r in checks if not r["passed"]), None)
     loadable = [s for s in starts if failed is None or s < failed]
 
@@ -107,7 +108,9 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
     per_window.write.mode("overwrite").parquet(staged_path)
     per_window = spark.read.parquet(staged_path)
 
-    extracted = tagged_ok.groupBy("window_start").agg(F.count(F.lit(1)).alias("extracted"))
+    extracted = spark.createDataFrame(
+        [(s, int((found.get(s) or {}).get("_rows", 0))) for s in loadable],
+        "window_start date, extracted bigint")
     kept = per_window.groupBy("window_start").agg(F.count(F.lit(1)).alias("deduplicated"))
     dups = [{"window_start": r["window_start"], "duplicates": r["extracted"] - r["deduplicated"]}
             for r in extracted.join(kept, "window_start", "left").fillna(0).collect()]
