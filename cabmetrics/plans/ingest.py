@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.operators.dedup import dedup_by_key, null_key_group, row_order
+from cabmetrics.operators.dedup import dedup_by_key, duplicate_count, null_key_group, row_order
 from cabmetrics.operators.filters import (WINDOW_DAYS, as_date, extract_window, monthly_starts,
                                           positive_filter, tag_windows)
 from cabmetrics.operators.merge import merge_insert_only
@@ -194,7 +194,6 @@ def ingest_window_via_csv(spark: SparkSession, source: DataFrame, target_path: s
     write_csv(extract_window(source, start, days), handoff)
     batch = read_csv(spark, handoff)
     raise_on_failure(validate_batch(batch).collect(), f"window {start}")
-    from cabmetrics.operators.dedup import duplicate_count
     warn_duplicates([r.asDict() for r in duplicate_count(batch).collect()], "window")
     deduped = dedup_by_key(batch)
     for r in null_profile(deduped).where(F.col("nulls") > 0).collect():
