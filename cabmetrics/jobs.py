@@ -469,3 +469,11 @@ def company_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_summary(staged(spark, tables_dir))
+
+
+def hourly_anomaly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged share of trips per hour of day and day of week."""
+    from cabmetrics.plans import detect
+
+    work, model = _fitted(spark, tables_dir, "profile")
+    return detect.anomaly_profile(model, work)

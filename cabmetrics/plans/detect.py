@@ -170,3 +170,21 @@ def explain_flagged(model: Model, work_dir: str, contamination: float = 0.05) ->
     wide = treeshap.shap_wide(flagged, model.nodes_local, MODEL_FEATURES,
                               keep=[KEY, "anomaly_score"])
     return treeshap.shap_long(wide, MODEL_FEATURES, [KEY, "anomaly_score"])
+
+
+def anomaly_profile(model: Model, work_dir: str, contamination: float = 0.05) -> DataFrame:
+    """Scored and flagged trips, and the flagged percent, per UTC hour of day
+    and day of week: when unusual trips cluster."""
+    keep = (KEY, "trip_hour", "day_of_week")
+    path = f"{work_dir}/scores_by_time"
+    iforest.score(model.inputs, model.nodes_local, MODEL_FEATURES, keep) \
+        .write.mode("overwrite").parquet(path)
+    scores = model.inputs.sparkSession.read.parquet(path)
+    _, offset, _ = contamination_offset(scores, contamination)
+    flags = flag(scores, offset, keep=keep)
+    per = flags.groupBy(F.col("trip_hour").cast("long").alias("trip_hour"),
+                        F.col("day_of_week").cast("long").alias("day_of_week")) \
+        .agg(F.count(F.lit(1)).cast("long").alias("trips"),
+             F.sum("is_anomaly").cast("long").alias("anomalies"))
+    return per.withColumn("anomaly_pct",
+                          round_ratio(F.col("anomalies") * 10000, F.col("trips")) / F.lit(100.0))

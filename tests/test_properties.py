@@ -68,3 +68,12 @@ def test_flagged_trips_are_explained_additively(spark, data_dir):
     # Base plus attributions is the mean path length, which orders like the score.
     lengths = sorted((r["total"] + r["base_value"], r["anomaly_score"]) for r in per_trip)
     assert [s for _, s in lengths] == sorted(s for _, s in lengths)
+
+
+def test_hourly_profile_adds_up_to_the_flag_count(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    rows = jobs.hourly_anomaly_profile(spark, tables).collect()
+    rate = jobs.anomaly_rate(spark, tables).first()
+    assert sum(r["trips"] for r in rows) == rate["total"]
+    assert sum(r["anomalies"] for r in rows) == rate["flagged"]
+    assert all(0 <= r["trip_hour"] <= 23 and 1 <= r["day_of_week"] <= 7 for r in rows)
