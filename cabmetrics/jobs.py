@@ -66,6 +66,14 @@ def fresh_raw_table(spark: SparkSession, tables_dir: str, label: str) -> tuple[s
     return work, target
 
 
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh folder and read back, for results that
+    are both logged and returned."""
+    path = f"{new_run_dir(spark, label)}/{label}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.stage_trips(loaded_table(spark, tables_dir))
 
@@ -94,8 +102,8 @@ def duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surplus rows of repeated keys per window; warns, never fails."""
     tagged = ingest.tagged_batches(source_table(spark, tables_dir), ingest.WINDOWS_2023)
     groups = ingest.windows_frame(spark, ingest.WINDOWS_2023)
-    counts = groups.join(_duplicate_count(tagged, by=["window_start"]), "window_start", "left") \
-        .fillna(0, ["batch_rows", "distinct_keys", "duplicates"])
+    counts = written(spark, groups.join(_duplicate_count(tagged, by=["window_start"]), "window_start", "left")
+                     .fillna(0, ["batch_rows", "distinct_keys", "duplicates"]), "duplicate_counts")
     warn_duplicates([r.asDict() for r in counts.collect()], "window")
     return counts
 
@@ -109,7 +117,8 @@ def null_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = _null_profile(ingest.per_window_dedup(tagged), ["window_start"])
     grid = spark.createDataFrame([(w, c) for w in ingest.WINDOWS_2023 for c in TRIP_COLUMNS],
                                  "window_start date, column_name string")
-    profile = grid.join(found, ["window_start", "column_name"], "left").fillna(0, ["rows", "nulls"])
+    profile = written(spark, grid.join(found, ["window_start", "column_name"], "left")
+                      .fillna(0, ["rows", "nulls"]), "null_profile")
     for r in profile.where(F.col("nulls") > 0).orderBy("window_start", "column_name").collect():
         ingest.log.info("window %s: %s has %d NULL of %d rows", r["window_start"], r["column_name"],
                         r["nulls"], r["rows"])
@@ -414,9 +423,7 @@ def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cabmetrics.plans.extract_load import report_failing_files
     from cabmetrics.plans.extract_load import validate_extract_files as _validate
 
-    path = f"{new_run_dir(spark, 'file-checks')}/extract_file_checks"
-    _validate(extract_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    report = spark.read.parquet(path)
+    report = written(spark, _validate(extract_records(spark, tables_dir)), "extract_file_checks")
     report_failing_files(report)
     return report
 
