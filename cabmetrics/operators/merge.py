@@ -44,6 +44,24 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY,
     return batch.join(keys, on=key, how="left_anti")
 
 
+def stage_new_rows(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str,
+                   key: str = KEY, extra: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """Write the batch rows the merge would insert to ``staging_path``;
+    returns them (read back) and their number."""
+    ensure_day_partitioned(spark, target_path)
+    target = read_day_partitioned(spark, target_path)
+    staged_cols = TRIP_COLUMNS + [c for c in extra if c not in TRIP_COLUMNS]
+    new_rows(batch.select(*staged_cols), target, key).write.mode("overwrite").parquet(staging_path)
+    inserted = spark.read.parquet(staging_path)
+    return inserted, inserted.count()
+
+
+def append_rows(rows: DataFrame, target_path: str, n: int) -> None:
+    """Append staged rows to the day-partitioned target."""
+    if n:
+        write_day_partitioned(rows.select(*TRIP_COLUMNS), target_path, mode="append", rows=n)
+
+
 def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame,
                       staging_path: str, key: str = KEY,
                       extra: tuple[str, ...] = ()) -> DataFrame:
@@ -52,12 +70,6 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame,
     ``extra`` columns of the batch (for example a window start) are kept in
     the staged rows but not written to the target.  Returns the staged rows.
     """
-    ensure_day_partitioned(spark, target_path)
-    target = read_day_partitioned(spark, target_path)
-    staged_cols = TRIP_COLUMNS + [c for c in extra if c not in TRIP_COLUMNS]
-    new_rows(batch.select(*staged_cols), target, key).write.mode("overwrite").parquet(staging_path)
-    inserted = spark.read.parquet(staging_path)
-    n = inserted.count()
-    if n:
-        write_day_partitioned(inserted.select(*TRIP_COLUMNS), target_path, mode="append", rows=n)
+    inserted, n = stage_new_rows(spark, target_path, batch, staging_path, key, extra)
+    append_rows(inserted, target_path, n)
     return inserted

@@ -2,12 +2,15 @@
 
 Each micro-batch is filtered to the load windows, deduplicated by key and
 merged insert-only into the day-partitioned table, the same steps as a
-batch load.  Progress is checkpointed by Structured Streaming; in addition,
-every committed micro-batch leaves a marker, so a batch that is replayed
-after a failure between the append and the stream's own commit is skipped.
-Keyed rows can never be stored twice anyway, since the merge is an
-anti-join on the key.  Late rows are merged like any other: the job has no
-watermark, because lateness never drops a trip.
+batch load.  Progress is checkpointed by Structured Streaming, and each
+micro-batch is applied exactly once even when it is replayed after a
+failure: its rows to insert are staged, the files of the day folders it will
+touch are recorded, then it is appended and marked committed.  A replayed
+batch that finds a commit mark is skipped; one that finds a record but no
+mark checks the recorded folders for new files (the append commits as a
+whole) and either only marks itself or appends its staged rows.  This
+assumes one writer per target.  Late rows are merged like any other: the
+job has no watermark, because lateness never drops a trip.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from cabmetrics.operators.dedup import dedup_by_key
 from cabmetrics.operators.filters import as_date, positive_filter, start_range
-from cabmetrics.operators.merge import merge_insert_only
+from cabmetrics.operators.merge import append_rows, stage_new_rows
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from cabmetrics.schema import PARTITION_COLUMN, START
 from cabmetrics.session import path_exists
 from cabmetrics.sources.tables import ensure_day_partitioned
 
@@ -46,6 +51,43 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def _files_under(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isFile())
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_path: str,
+                state_dir: str, lo: dt.date, hi: dt.date) -> None:
+    """Merge one micro-batch into the target exactly once (see the module
+    notes)."""
+    done = f"{state_dir}/committed/batch={batch_id}"
+    record = f"{state_dir}/before_append/batch={batch_id}"
+    staged_path = f"{state_dir}/inserted/batch={batch_id}"
+    if path_exists(spark, done):
+        return
+    if path_exists(spark, record):
+        before = {}
+        for r in spark.read.parquet(record).collect():
+            before.setdefault(r["folder"], set()).add(r["file"])
+        appended = any(set(_files_under(spark, folder)) - files for folder, files in before.items())
+        if not appended:
+            staged = spark.read.parquet(staged_path)
+            append_rows(staged, target_path, staged.count())
+    else:
+        kept = dedup_by_key(positive_filter(start_range(batch.select(*TRIP_COLUMNS), lo, hi)))
+        staged, n = stage_new_rows(spark, target_path, kept, staged_path)
+        days = [r[0] for r in staged.select(F.to_date(START)).distinct().collect()]
+        folders = [f"{target_path}/{PARTITION_COLUMN}={d.isoformat()}" for d in days]
+        listing = [(f, name) for f in folders for name in _files_under(spark, f) + [""]]
+        spark.createDataFrame(listing, "folder string, file string").write.mode("overwrite").parquet(record)
+        append_rows(staged, target_path, n)
+    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(done)
+
+
 def start_stream_ingest(spark: SparkSession, source: DataFrame, target_path: str,
                         checkpoint_dir: str, first: str | dt.date = "2023-01-01",
                         last_day: str | dt.date = "2023-07-01",
@@ -54,15 +96,9 @@ def start_stream_ingest(spark: SparkSession, source: DataFrame, target_path: str
     ``[first, last_day]`` and fare, miles and seconds are above 0."""
     lo, hi = as_date(first), as_date(last_day) + dt.timedelta(days=1)
     ensure_day_partitioned(spark, target_path)
-    markers = f"{checkpoint_dir}/committed"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{markers}/batch={batch_id}"
-        if path_exists(spark, marker):
-            return
-        kept = dedup_by_key(positive_filter(start_range(batch.select(*TRIP_COLUMNS), lo, hi)))
-        merge_insert_only(spark, target_path, kept, f"{checkpoint_dir}/inserted/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(marker)
+        apply_batch(spark, batch, batch_id, target_path, f"{checkpoint_dir}/batches", lo, hi)
 
     writer = source.writeStream.foreachBatch(load_batch) \
         .option("checkpointLocation", f"{checkpoint_dir}/stream")

@@ -48,3 +48,40 @@ def test_streamed_load_inserts_each_new_key_once_and_restarts(spark, data_dir, w
     added = got.exceptAll(loaded.select(*TRIP_COLUMNS))
     assert got.count() == loaded.count() + added.count()
     assert added.where("unique_key IS NOT NULL").join(loaded, "unique_key", "left_semi").count() == 0
+
+
+def test_replayed_micro_batch_is_applied_once(spark, work, monkeypatch):
+    import datetime as dt
+    import shutil
+
+    from cabmetrics.streaming import ingest as stream_ingest
+    from helpers import trip, trips_df
+
+    target, state = f"{work}/raw", f"{work}/state"
+    batch = trips_df(spark, [trip("a", "2023-02-02 10:00"), trip(None, "2023-02-03 10:00"),
+                             trip(None, "2023-02-04 10:00")])
+    lo, hi = dt.date(2023, 1, 1), dt.date(2023, 7, 2)
+    copy_to_day_partitioned(trips_df(spark, [trip("old", "2023-02-02 09:00")]), target)
+
+    # A failure inside the append: the replay appends the staged rows once.
+    real_append = stream_ingest.append_rows
+
+    def lost_executor(*args):
+        raise RuntimeError("append lost")
+
+    monkeypatch.setattr(stream_ingest, "append_rows", lost_executor)
+    try:
+        stream_ingest.apply_batch(spark, batch, 0, target, state, lo, hi)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(stream_ingest, "append_rows", real_append)
+    stream_ingest.apply_batch(spark, batch, 0, target, state, lo, hi)
+    assert read_day_partitioned(spark, target).count() == 3
+
+    # A crash after the append but before the commit mark: the replay only marks.
+    stream_ingest.apply_batch(spark, batch, 1, target, state, lo, hi)
+    n = read_day_partitioned(spark, target).count()
+    shutil.rmtree(f"{state}/committed/batch=1")
+    stream_ingest.apply_batch(spark, batch, 1, target, state, lo, hi)
+    assert read_day_partitioned(spark, target).count() == n == 4
+    # The second batch could only add its one NULL-key row; key "a" was stored by the first.
