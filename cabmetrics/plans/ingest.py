@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,7 +34,7 @@ from cabmetrics.operators.quality import (ValidationError, check_aggregates, che
 from cabmetrics.schema import KEY, TRIP_COLUMNS
 from cabmetrics.sources.csv import read_csv, write_csv
 from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned
-from cabmetrics.session import delete_own_path
+from cabmetrics.session import delete_own_path, exclusive
 
 log = logging.getLogger("cabmetrics.ingest")
 
@@ -157,12 +156,11 @@ def parallel_backfill(spark: SparkSession, source: DataFrame, target_path: str,
 
     Extraction, checks and deduplication run in parallel Spark jobs, each
     staged in its own folder.  The merge step (anti-join against the target,
-    then append) holds a lock, so each commit sees every earlier commit and
-    no key is stored twice.  Which window stores a key is the one that
-    commits first.  The lock isolates writers within this application; a
-    deployment with several applications needs one committer per target.
+    then append) holds the target's commit lock, so each commit sees every
+    earlier commit and no key is stored twice, whichever application the
+    other writers run in.  Which window stores a key is the one that
+    commits first.
     """
-    lock = threading.Lock()
     ensure_day_partitioned(spark, target_path)
 
     def run(start: dt.date) -> None:
@@ -171,7 +169,7 @@ def parallel_backfill(spark: SparkSession, source: DataFrame, target_path: str,
         raise_on_failure(checks, f"window {start}")
         staged = f"{work_dir}/window-{start.isoformat()}"
         dedup_by_key(batch).write.mode("overwrite").parquet(staged)
-        with lock:
+        with exclusive(spark, target_path):
             merge_insert_only(spark, target_path, spark.read.parquet(staged),
                               f"{staged}-inserted")
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import threading
+import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +97,48 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+@contextmanager
+def exclusive(spark: SparkSession, folder: str, poll_seconds: float = 0.2,
+              timeout_seconds: float = 3600.0):
+    """Let one writer at a time commit to ``folder``.
+
+    Threads of this application take a lock per folder.  Across
+    applications, the holder also creates ``folder/_commit.lock`` without
+    overwrite, which HDFS does atomically (the local file system does not,
+    hence the thread lock).  Spark's readers skip files starting with ``_``.
+    A lock file left by a crashed writer makes others wait until
+    ``timeout_seconds``; remove it by hand then.
+    """
+    with _LOCKS_GUARD:
+        local = _LOCKS.setdefault(folder, threading.Lock())
+    with local, _lock_file(spark, folder, poll_seconds, timeout_seconds):
+        yield
+
+
+@contextmanager
+def _lock_file(spark: SparkSession, folder: str, poll_seconds: float, timeout_seconds: float):
+    fs, hpath = _fs(spark, f"{folder}/_commit.lock")
+    started = time.monotonic()
+    while True:
+        try:
+            fs.create(hpath, False).close()
+            break
+        except Exception as err:  # the JVM raises FileAlreadyExistsException
+            if "AlreadyExists" not in str(err) and not fs.exists(hpath):
+                raise
+            if time.monotonic() - started > timeout_seconds:
+                raise TimeoutError(f"{folder} is locked by another writer") from err
+            time.sleep(poll_seconds)
+    try:
+        yield
+    finally:
+        fs.delete(hpath, False)
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after counting it below ``max_rows``.
 
