@@ -77,3 +77,15 @@ def test_hourly_profile_adds_up_to_the_flag_count(spark, data_dir):
     assert sum(r["trips"] for r in rows) == rate["total"]
     assert sum(r["anomalies"] for r in rows) == rate["flagged"]
     assert all(0 <= r["trip_hour"] <= 23 and 1 <= r["day_of_week"] <= 7 for r in rows)
+
+
+def test_extreme_fares_score_lower(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    scores = jobs.iforest_score(spark, tables)
+    fares = jobs.feature_matrix(spark, tables).select("unique_key").join(
+        jobs.anomaly_features(spark, tables).select("unique_key", "fare"), "unique_key").distinct()
+    joined = scores.join(fares, "unique_key")
+    means = {r["extreme"]: r["m"] for r in joined.groupBy((F.col("fare") >= 900).alias("extreme"))
+             .agg(F.avg("raw_score").alias("m")).collect()}
+    assert True in means and means[True] < means[False]
+    assert joined.where("raw_score >= 0 OR raw_score < -1").count() == 0
