@@ -23,7 +23,12 @@ def test_streamed_summary_equals_batch_summary(spark, data_dir, work):
     batches = spark.read.parquet(f"{work}/changelog").select("batch_id").distinct().count()
     assert batches >= 2
     got = current_summary(spark, f"{work}/changelog")
-    assert spark_rows(got, 9) == spark_rows(trips_summary(stage_trips(raw)), 9)
+    want = spark_rows(trips_summary(stage_trips(raw)), 9)
+    assert spark_rows(got, 9) == want
+    # A restart from the checkpoint finds nothing new and keeps the same result.
+    stream = read_stream(spark, f"{work}/raw_files", TRIP_SCHEMA, max_files_per_trigger=1)
+    start_stream_summary(spark, stream, f"{work}/changelog", f"{work}/ck").awaitTermination()
+    assert spark_rows(current_summary(spark, f"{work}/changelog"), 9) == want
 
 
 def test_streamed_load_inserts_each_new_key_once_and_restarts(spark, data_dir, work):
