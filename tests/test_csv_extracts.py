@@ -42,6 +42,7 @@ def extracts(spark, files):
     return spark.createDataFrame(rows, "extract_file string, line_no bigint, record string")
 
 
+# Records made up for the test; CUT, IMPOSSIBLE and FRACTION are deliberately corrupted.
 GOOD = "k1,t1,2023-01-05 10:15:00+00:00,2023-01-05 10:28:00+00:00,780.0,2.5,8.0,,12.25,2.0,0.0,0.0,14.25,Cash,Acme Cab"
 QUOTED = 'k2,t2,2023-01-05 11:00:00+00:00,2023-01-05 11:10:00+00:00,600,1.5,8.0,32.0,9.0,0.0,0.0,0.0,9.0,Cash,"Harbor ""Blue"" Cab,\nInc"'
 CUT = "k3,t3,2023-01-05 12:00:00+00:00,2023-01-05"

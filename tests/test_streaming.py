@@ -72,6 +72,7 @@ def test_replayed_micro_batch_is_applied_once(spark, work, monkeypatch):
     real_append = stream_ingest.append_rows
 
     def lost_executor(*args):
+        # A failure made up for the test: the append dies before it commits.
         raise RuntimeError("append lost")
 
     monkeypatch.setattr(stream_ingest, "append_rows", lost_executor)
