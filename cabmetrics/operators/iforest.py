@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmetrics.operators.sampling import HASH_MIN, HASH_SPAN, row_hash, take_smallest
-from cabmetrics.session import shared_dir
+from cabmetrics.session import ship_package, shared_dir
 
 EULER_GAMMA = 0.5772156649
 
@@ -107,6 +107,7 @@ def fit_forest(features: DataFrame, feature_cols: Sequence[str], n_trees: int =
     hashed = x.withColumn("_h", row_hash(feature_cols, seed))
     pool_size = min(n, n_trees * psi)
     shared_dir(features.sparkSession)  # checkpoints go to the shared folder
+    ship_package(features.sparkSession)
     pool = take_smallest(hashed, "_h", pool_size, n, tie_break=feature_cols).checkpoint(eager=True)
     samples = _tree_samples(pool, feature_cols, n_trees, psi, pool_size, seed)
 
@@ -236,6 +237,7 @@ def score(df: DataFrame, nodes: pd.DataFrame, feature_cols: Sequence[str],
 
     feature_cols, keep = list(feature_cols), list(keep)
     spark = df.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(nodes)
     in_cols = keep + [c for c in feature_cols if c not in keep]
     out_schema = T.StructType([df.schema[c] for c in keep] + [

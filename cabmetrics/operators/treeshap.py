@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmetrics.operators.iforest import average_path
+from cabmetrics.session import ship_package
 
 
 @dataclass
@@ -192,6 +193,7 @@ def shap_wide(df: DataFrame, nodes: pd.DataFrame, feature_cols: Sequence[str],
     import pyarrow as pa
 
     feature_cols, keep = list(feature_cols), list(keep)
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(nodes)
     out_schema = T.StructType([df.schema[c] for c in keep]
                               + [T.StructField(c, T.DoubleType()) for c in feature_cols]
