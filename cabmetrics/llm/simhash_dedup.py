@@ -66,12 +66,12 @@ def shingle_hashes(data: np.ndarray, starts: np.ndarray, words: int) -> tuple[np
 def simhash(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A bit is 1 if it is set in over half of a text's hashes; without hashes, all are 0."""
     ones = sums_between(unpacked(hashes), at)
-    return np.packbits(2 * ones > np.diff(at)[:, None], axis=1, bitorder="little").view(np.int64).ravel()
+    return np.packbits((2 * ones > np.diff(at)[:, None]).ravel(), bitorder="little").view(np.int64)
 
 
 def unpacked(values: np.ndarray) -> np.ndarray:
     """One row of 64 zeros and ones per value, the lowest bit first."""
-    return np.unpackbits(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    return np.unpackbits(np.ascontiguousarray(values).view(np.uint8), bitorder="little").reshape(-1, BITS)
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:

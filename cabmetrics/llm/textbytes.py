@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def byte_slices(texts: pa.Array, most: int = 1 << 18) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def byte_slices(texts: pa.Array, most: int = 1 << 16) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Yield ``(rows, data, starts)`` for runs of whole texts of about ``most`` bytes.
 
     ``data`` holds the UTF-8 bytes of the run and ``starts`` where each text
