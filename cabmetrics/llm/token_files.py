@@ -18,6 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.tables import stored
 from cabmetrics.llm.word_bpe import ship_tokenizer
 from cabmetrics.session import ship_package
 
@@ -75,7 +76,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     the ids as little-endian unsigned 32-bit integers.
     """
     ship_package(spark)
-    stored = spark.read.orc(path).select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
+    files = spark.read.orc(path).select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,11 +88,12 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
                 [batch.column("file"), batch.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(sums, pa.int64())],
                 ["file", "doc_id", "n_tokens", "ids_crc32"])
 
-    rows = stored.mapInArrow(measure, f"file string, doc_id {dict(stored.dtypes)['doc_id']}, n_tokens long, ids_crc32 long")
+    rows = stored(spark, files.mapInArrow(
+        measure, f"file string, doc_id {dict(files.dtypes)['doc_id']}, n_tokens long, ids_crc32 long"), "token-index")
     before = lambda window: F.coalesce(F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # one row per file is few enough for one task
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")).select(
+    ahead = rows.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")).select(
         "file", before(Window.orderBy("file")).alias("before"))
     return (rows.withColumn("within", before(Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32")))
-            .join(files, "file")
+            .join(ahead, "file")
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))

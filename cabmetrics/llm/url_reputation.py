@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.tables import stored
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -105,9 +107,11 @@ def host_reputation(hosts: DataFrame, settings: Reputation = Reputation()) -> Da
     suffixes = domains.groupBy("suffix").agg(*sums)
     overall = suffixes.agg(((F.coalesce(F.sum("blocked"), F.lit(0)) + 1)
                             / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2)).alias("overall"))
-    fit = settings.strengths
-    suffixes = _shrunk(suffixes.withColumn("parent_share", overall.scalar()), fit)
-    domains = _shrunk(domains.join(suffixes.select("suffix", F.col("share").alias("parent_share")), "suffix"), fit)
+    fit, spark = settings.strengths, hosts.sparkSession
+    # each level is read several times, so its small table is stored
+    suffixes = stored(spark, _shrunk(suffixes.withColumn("parent_share", overall.scalar()), fit), "suffixes")
+    domains = stored(spark, _shrunk(
+        domains.join(suffixes.select("suffix", F.col("share").alias("parent_share")), "suffix"), fit), "domains")
     hosts = _shrunk(named.join(domains.select("domain", F.col("share").alias("parent_share")), "domain"), fit)
     share, weight = F.col("share"), F.col("labelled") + F.col("strength")
     return hosts.select(
@@ -128,9 +132,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], settings: Reputation
         "page_id", "host", "path",
         _first_fit(rules, lambda r: r.site).cast("string").alias("rule"),
         _first_fit(rules, lambda r: r.allow).cast("boolean").alias("allowed"))
-    hosts = judged.groupBy("host").agg(
+    hosts = stored(pages.sparkSession, judged.groupBy("host").agg(
         F.count("*").alias("pages"), F.count("allowed").alias("labelled"),
-        F.count_if(~F.col("allowed")).alias("blocked"))
+        F.count_if(~F.col("allowed")).alias("blocked")), "hosts")
     known = host_reputation(hosts, settings).select("host", "share", "bound")
     allowed = F.coalesce("allowed", F.col("bound") <= settings.limit)
     return judged.join(known, "host", "left").select(
