@@ -2,10 +2,12 @@
 
 Lines are parsed by a tree of fixed depth, as logs are: first by their number of
 tokens, then by their leading tokens, where tokens with digits count as
-variable.  In a leaf, a token is constant where at least two documents share it
-and variable elsewhere.  Lines with the same constants, if these make up most of the line, share a
-template.  The first document with a template keeps its lines; the others lose
-theirs.  All steps are DataFrame operations.
+variable.  In a leaf, the rest of a line is compared in up to eight parts (of one token
+in short lines).  A part is constant where at least two documents share it and
+variable elsewhere.  Lines with the same constants, if these make up most of
+the line, share a template.  The first document with a template keeps its lines; the others lose
+theirs.  All steps are DataFrame operations, and only hashes of lines are
+shuffled to find the templates.
 """
 
 from __future__ import annotations
@@ -13,20 +15,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.tables import stored
+
 VARIABLE = "<*>"
+PARTS = 8
 
 
 def _parsed_lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``doc_id, pos, leaf, form, form_id`` of each line with enough tokens."""
-    line = F.regexp_replace("line", r"^\s+|\s+$", "")
-    form = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"\S*[0-9]\S*", VARIABLE)).otherwise(F.col("line"))
-    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    """``doc_id, pos, leaf, form_id, parts`` of each line with enough tokens; all but the first two are hashes."""
+    line = F.btrim("line", F.lit(" \t\r"))
+    form = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", VARIABLE)).otherwise(line)
+    rest = F.size("tokens") - depth
+    step = F.ceil(rest / PARTS).cast("int")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .withColumn("line", line)
-            .withColumn("tokens", tokens).where(F.col("tokens") >= least_tokens)
-            .withColumn("form", form)
-            .select("doc_id", "pos", "form", F.xxhash64("form").alias("form_id"),
-                    F.xxhash64("tokens", F.substring_index("form", " ", depth)).alias("leaf")))
+            .select("doc_id", "pos", F.split(form, " ").alias("tokens"))
+            .where(F.size("tokens") >= max(least_tokens, depth + 1))
+            .select("doc_id", "pos", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
+                    F.transform(F.sequence(F.lit(0), F.ceil(rest / step).cast("int") - 1),
+                                lambda i: F.xxhash64(i, F.slice("tokens", i * step + depth + 1, step))).alias("parts"))
+            .withColumn("form_id", F.xxhash64("leaf", "parts")))
 
 
 def _across() -> tuple[Column, Column]:
@@ -42,16 +49,15 @@ def recurring_forms(lines: DataFrame, constant: float) -> DataFrame:
     # leaves that several documents reach with different lines may hold wider templates
     open_leaves = (forms.groupBy("leaf").agg(*_across(), F.count_if(F.col("first") == F.col("last")).alias("single"))
                    .where("first < last AND single > 0").select("leaf"))
-    single = lines.join(open_leaves, "leaf", "left_semi").groupBy("leaf", "form").agg(*own)
-    tokens = single.select("leaf", "first", "last", F.xxhash64("form").alias("form_id"),
-                           F.posexplode(F.split("form", " ")).alias("pos", "token")).withColumn(
-        "token", F.xxhash64("pos", "token"))
-    shared = tokens.groupBy("leaf", "token").agg(*_across()).where("first < last").select(
-        "leaf", "token", F.lit(1).alias("fixed"))
-    templates = (tokens.join(shared, ["leaf", "token"], "left").groupBy("leaf", "form_id")
+    parts = (lines.join(open_leaves, "leaf", "left_semi").groupBy("leaf", "form_id")
+             .agg(*own, F.any_value("parts").alias("parts"))
+             .select("leaf", "form_id", "first", "last", F.explode("parts").alias("part")))
+    shared = parts.groupBy("leaf", "part").agg(*_across()).where("first < last").select(
+        "leaf", "part", F.lit(1).alias("fixed"))
+    templates = (parts.join(shared, ["leaf", "part"], "left").groupBy("leaf", "form_id")
                  .agg(F.min("first").alias("first"), F.max("last").alias("last"),
                       F.avg(F.coalesce("fixed", F.lit(0))).alias("share"),
-                      F.bit_xor(F.when(F.col("fixed") == 1, F.col("token"))).alias("template"))
+                      F.bit_xor(F.when(F.col("fixed") == 1, F.col("part"))).alias("template"))
                  .where(F.col("share") >= constant))
     wide = templates.groupBy("leaf", "template").agg(*_across()).where("first < last").drop("last")
     general = templates.select("leaf", "template", "form_id").join(wide, ["leaf", "template"]).select("form_id", "first")
@@ -64,10 +70,10 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5,
     ``docs`` has ``doc_id`` and ``text``; "earlier" means a smaller ``doc_id``.
     One row per input row, other columns unchanged.  Lines of fewer than
     ``least_tokens`` tokens carry no template and stay, as do repeats within
-    one document.  ``constant`` is the least share of tokens that must agree.
+    one document.  ``constant`` is the least share of parts that must agree.
     NULL stays NULL; a text whose lines are all dropped becomes empty.
     """
-    lines = _parsed_lines(docs, depth, least_tokens)
+    lines = stored(docs.sparkSession, _parsed_lines(docs, depth, least_tokens), "lines")
     gone = (lines.select("doc_id", "pos", "form_id").join(recurring_forms(lines, constant), "form_id")
             .where("doc_id > first").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("pos")).alias("_gone")))
