@@ -23,9 +23,9 @@ from cabmetrics.operators.quality import (check_not_null, check_unique, null_pro
                                           zscore_outliers as _zscore_outliers)
 from cabmetrics.operators.filters import clean_trips as _clean_trips
 from cabmetrics.operators.setops import union_all
-from cabmetrics.plans import ingest, marts, reports
+from cabmetrics.plans import audits, ingest, marts, reports
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from cabmetrics.session import new_run_dir, prepare
+from cabmetrics.session import new_run_dir, prepare, ship_package
 from cabmetrics.sources.csv import read_csv, write_csv
 from cabmetrics.sources.tables import (copy_to_day_partitioned, read_day_partitioned,
                                        write_day_partitioned as _write_day_partitioned)
@@ -119,7 +119,7 @@ def null_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "window_start date, column_name string")
     profile = written(spark, grid.join(found, ["window_start", "column_name"], "left")
                       .fillna(0, ["rows", "nulls"]), "null_profile")
-    for r in profile.where(F.col("nulls") > 0).orderBy("window_start", "column_name").collect():
+    for r in profile.orderBy("window_start", "column_name").collect():
         ingest.log.info("window %s: %s has %d NULL of %d rows", r["window_start"], r["column_name"],
                         r["nulls"], r["rows"])
     return profile
@@ -396,6 +396,25 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_distribution(anomaly_results(spark, tables_dir))
 
 
+def company_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.company_anomaly_rate(anomaly_results(spark, tables_dir))
+
+
+# --- audits of the stored trips ---------------------------------------------
+
+def stale_stored_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.stale_stored_trips(loaded_table(spark, tables_dir), source_table(spark, tables_dir))
+
+
+def fare_versus_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.fare_versus_route(staged(spark, tables_dir))
+
+
+def company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
+    return audits.company_names(staged(spark, tables_dir))
+
+
 # --- extract files ---------------------------------------------------------
 
 def parse_extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:

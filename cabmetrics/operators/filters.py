@@ -93,8 +93,3 @@ def require_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return df.where(cond)
-
-
-def equality_filter(df: DataFrame, column: str, value) -> DataFrame:
-    """Keep rows equal to ``value``; NULL never matches."""
-    return df.where(F.col(column) == F.lit(value))

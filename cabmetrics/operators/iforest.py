@@ -103,8 +103,12 @@ def fit_forest(features: DataFrame, feature_cols: Sequence[str], n_trees: int =
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(max_samples, n)
     depth_limit = max_depth_for(psi)
-    x = features.select(*[F.col(c).cast("double").alias(c) for c in feature_cols])
-    hashed = x.withColumn("_h", row_hash(feature_cols, seed))
+    # Every row is drawn on its own: equal rows are numbered, and the hash
+    # covers the number and all columns, so copies are drawn independently.
+    copies = features.groupBy(*features.columns).agg(F.count(F.lit(1)).alias("_n"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+    hashed = each.select(*[F.col(c).cast("double").alias(c) for c in feature_cols],
+                         row_hash([*features.columns, "_copy"], seed).alias("_h"))
     pool_size = min(n, n_trees * psi)
     shared_dir(features.sparkSession)  # checkpoints go to the shared folder
     ship_package(features.sparkSession)

@@ -18,40 +18,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.schema import KEY, TRIP_COLUMNS
+from cabmetrics.session import delete_own_path, exclusive
 from cabmetrics.sources.tables import (ensure_day_partitioned, read_day_partitioned,
                                        write_day_partitioned)
 
 
-# Batches with at most this many keys probe the target through a broadcast.
-BROADCAST_KEYS = 5_000_000
-
-
-def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY,
-             broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """Batch rows whose key is NULL or absent from the target.
 
-    Only the target's key column is read.  When the batch holds at most
-    ``broadcast_keys`` keys (counted first), they are broadcast and the
-    target's keys are semi-joined against them where they are scanned: the
-    target is never shuffled, and only the keys it shares with the batch
-    reach the final anti-join.  Larger batches use a shuffled anti-join.
-    The batch must already hold one row per key (see ``dedup_by_key``).
+    Only the target's key column is read, and only the keys it shares with the
+    batch reach the final anti-join.  Whether the batch's keys are broadcast
+    to the target's scan or both are shuffled is up to Spark, by their real
+    size.  The batch must be a stored table with one row per key.
     """
     keys = target.select(key).where(F.col(key).isNotNull())
     batch_keys = batch.select(key).where(F.col(key).isNotNull())
-    if batch_keys.count() <= broadcast_keys:
-        keys = keys.join(F.broadcast(batch_keys), on=key, how="left_semi")
-    return batch.join(keys, on=key, how="left_anti")
+    return batch.join(keys.join(batch_keys, on=key, how="left_semi"), on=key, how="left_anti")
 
 
 def stage_new_rows(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str,
                    key: str = KEY, extra: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
     """Write the batch rows the merge would insert to ``staging_path``;
-    returns them (read back) and their number."""
+    returns them (read back) and their number.
+
+    The batch itself is written first, beside ``staging_path``, so that its
+    deduplication runs once and its size is known to the join.
+    """
     ensure_day_partitioned(spark, target_path)
     target = read_day_partitioned(spark, target_path)
     staged_cols = TRIP_COLUMNS + [c for c in extra if c not in TRIP_COLUMNS]
-    new_rows(batch.select(*staged_cols), target, key).write.mode("overwrite").parquet(staging_path)
+    batch_path = f"{staging_path}-batch"
+    batch.select(*staged_cols).write.mode("overwrite").parquet(batch_path)
+    new_rows(spark.read.parquet(batch_path), target, key).write.mode("overwrite").parquet(staging_path)
+    delete_own_path(spark, batch_path)
     inserted = spark.read.parquet(staging_path)
     return inserted, inserted.count()
 
@@ -69,7 +68,11 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame,
 
     ``extra`` columns of the batch (for example a window start) are kept in
     the staged rows but not written to the target.  Returns the staged rows.
+    The target's commit lock is held from reading its keys to the append, so
+    no key is stored twice, however many loads run at once.
     """
-    inserted, n = stage_new_rows(spark, target_path, batch, staging_path, key, extra)
-    append_rows(inserted, target_path, n)
+    ensure_day_partitioned(spark, target_path)
+    with exclusive(spark, target_path):
+        inserted, n = stage_new_rows(spark, target_path, batch, staging_path, key, extra)
+        append_rows(inserted, target_path, n)
     return inserted

@@ -33,13 +33,3 @@ def global_stats(df: DataFrame, specs=STAT_SPECS) -> DataFrame:
 def scalar_columns(stats: DataFrame) -> dict[str, Column]:
     """Each column of a one-row DataFrame as a scalar-subquery Column."""
     return {c: stats.select(c).scalar() for c in stats.columns}
-
-
-def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Every row of ``df`` with the columns of the one-row ``stats``.
-
-    The values arrive as scalar subqueries, so this is not a join: the rows
-    are not shuffled and the statistics are computed once.
-    """
-    cols = scalar_columns(stats)
-    return df.select(*df.columns, *[v.alias(k) for k, v in cols.items()])

@@ -34,17 +34,6 @@ def model_rows(features_mart: DataFrame) -> DataFrame:
 
 # The model input: the feature mart without taxi_id and tips, z-scores first
 # among the measures.
-MODEL_INPUT_COLUMNS = [
-    "unique_key", "trip_date", "trip_hour", "day_of_week", "trip_month", "fare", "trip_miles",
-    "trip_seconds", "tip_percentage", "avg_speed_mph", "fare_per_mile", "fare_zscore",
-    "miles_zscore", "seconds_zscore", "speed_zscore", "fare_per_mile_zscore", "payment_type",
-    "company", "pickup_community_area", "dropoff_community_area",
-]
-
-
-def load_features(features_mart: DataFrame) -> DataFrame:
-    """The 20 model-input columns of the mart rows the model uses."""
-    return model_rows(features_mart).select(*MODEL_INPUT_COLUMNS)
 
 
 def feature_matrix(features_mart: DataFrame, carry: tuple[str, ...] = (KEY,)) -> DataFrame:

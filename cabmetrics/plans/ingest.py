@@ -34,7 +34,7 @@ from cabmetrics.operators.quality import (ValidationError, check_aggregates, che
 from cabmetrics.schema import KEY, TRIP_COLUMNS
 from cabmetrics.sources.csv import read_csv, write_csv
 from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned
-from cabmetrics.session import delete_own_path, exclusive
+from cabmetrics.session import delete_own_path
 
 log = logging.getLogger("cabmetrics.ingest")
 
@@ -87,9 +87,9 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
                  days: int = WINDOW_DAYS, raise_errors: bool = True) -> LoadResult:
     """Load windows in order into the day-partitioned table at ``target_path``.
 
-    Checks run for every window before anything is written.  When a window
-    fails, the windows before it are loaded (as a sequence of monthly loads
-    would have done) and a ``ValidationError`` is raised.
+    Checks run for every window before anything is written; when one fails, a
+    ``ValidationError`` is raised and nothing is stored.  With ``raise_errors``
+    off, the windows before the failed one are loaded instead.
     """
     starts = sorted(as_date(s) for s in starts)
     tagged = tagged_batches(source, starts, days)
@@ -99,6 +99,8 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
     found = {r["window_start"]: r.asDict() for r in check_aggregates(tagged, ["window_start"]).collect()}
     checks = [row for s in starts for row in check_rows(found.get(s), s)]
     failed = next((r["window_start"] for r in checks if not r["passed"]), None)
+    if failed is not None and raise_errors:
+        raise_on_failure([r for r in checks if r["window_start"] == failed], f"window {failed}")
     loadable = [s for s in starts if failed is None or s < failed]
 
     tagged_ok = tagged.where(F.col("window_start").isin(loadable)) if failed else tagged
@@ -114,7 +116,7 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
     dups = [{"window_start": r["window_start"], "duplicates": r["extracted"] - r["deduplicated"]}
             for r in extracted.join(kept, "window_start", "left").fillna(0).collect()]
     warn_duplicates(dups, "window")
-    for r in null_profile(per_window, ["window_start"]).where(F.col("nulls") > 0) \
+    for r in null_profile(per_window, ["window_start"]) \
             .orderBy("window_start", "column_name").collect():
         log.info("window %s: %s has %d NULL of %d rows", r["window_start"], r["column_name"],
                  r["nulls"], r["rows"])
@@ -130,10 +132,7 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
                 F.col("deduplicated").cast("long"),
                 F.col("inserted").cast("long"),
                 (F.col("deduplicated") - F.col("inserted")).cast("long").alias("skipped"))
-    result = LoadResult(counts, checks, inserted, None if failed is None else str(failed))
-    if failed is not None and raise_errors:
-        raise_on_failure([r for r in checks if r["window_start"] == failed], f"window {failed}")
-    return result
+    return LoadResult(counts, checks, inserted, None if failed is None else str(failed))
 
 
 def ingest_window(spark: SparkSession, source: DataFrame, target_path: str,
@@ -169,9 +168,7 @@ def parallel_backfill(spark: SparkSession, source: DataFrame, target_path: str,
         raise_on_failure(checks, f"window {start}")
         staged = f"{work_dir}/window-{start.isoformat()}"
         dedup_by_key(batch).write.mode("overwrite").parquet(staged)
-        with exclusive(spark, target_path):
-            merge_insert_only(spark, target_path, spark.read.parquet(staged),
-                              f"{staged}-inserted")
+        merge_insert_only(spark, target_path, spark.read.parquet(staged), f"{staged}-inserted")
 
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         for f in [pool.submit(run, as_date(s)) for s in starts]:
@@ -194,7 +191,7 @@ def ingest_window_via_csv(spark: SparkSession, source: DataFrame, target_path: s
     raise_on_failure(validate_batch(batch).collect(), f"window {start}")
     warn_duplicates([r.asDict() for r in duplicate_count(batch).collect()], "window")
     deduped = dedup_by_key(batch)
-    for r in null_profile(deduped).where(F.col("nulls") > 0).collect():
+    for r in null_profile(deduped).collect():
         log.info("%s has %d NULL of %d rows", r["column_name"], r["nulls"], r["rows"])
     write_csv(deduped, f"{handoff}_dedup")
     staging = f"{work_dir}/staging_taxi_trips"

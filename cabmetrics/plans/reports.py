@@ -63,6 +63,14 @@ def top_anomaly_companies(results: DataFrame, k: int = 10) -> DataFrame:
     return _top(per, "company", "anomalies", k)
 
 
+def company_anomaly_rate(results: DataFrame, least_trips: int = 100) -> DataFrame:
+    """Flagged percent, to two places, of each company with enough scored trips."""
+    per = results.groupBy("company").agg(F.count(F.lit(1)).cast("long").alias("trips"),
+                                         F.sum("is_anomaly").cast("long").alias("anomalies"))
+    pct = round_ratio(F.col("anomalies") * 10000, F.col("trips")) / F.lit(100.0)
+    return per.where(F.col("trips") >= least_trips).withColumn("anomaly_pct", pct)
+
+
 def score_distribution(results: DataFrame, width: float = 0.01) -> DataFrame:
     """Histogram of anomaly scores; bins are ``[start, start + width)``."""
     b = F.floor(F.col("anomaly_score") / F.lit(width))

@@ -15,7 +15,7 @@ import time
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 log = logging.getLogger("cabmetrics")
 
@@ -165,15 +165,3 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``.
-
-    Above the limit the plain DataFrame is returned and the optimiser picks a
-    shuffled join.
-    """
-    from pyspark.sql import functions as F
-
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

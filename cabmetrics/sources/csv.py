@@ -59,11 +59,16 @@ def conform_schema(df: DataFrame, schema: T.StructType = TRIP_SCHEMA,
             value = F.when(text.isNull() | (text == ""), None).otherwise(
                 F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"bad timestamp in {field.name}: "), text))))
         elif isinstance(field.dataType, T.LongType):
-            as_double = c.cast("double")
-            value = F.when(c.isNull(), None).when(
+            text = c.cast("string")
+            whole = F.regexp_extract(text, r"^([+-]?\d+)(\.0*)?$", 1)  # keeps digits that a double would lose
+            as_double = c.try_cast("double") if isinstance(df.schema[field.name].dataType, T.StringType) else c.cast("double")
+            value = F.when(text.isNull() | (text == ""), None).when(whole != "", whole.cast("long")).when(
+                as_double.isNull(), F.raise_error(F.concat(F.lit(f"not a number in {field.name}: "), text))).when(
                 as_double != F.floor(as_double),
                 F.raise_error(F.concat(F.lit(f"fractional value in {field.name}: "), c.cast("string")))
             ).otherwise(as_double.cast("long"))
+        elif isinstance(field.dataType, T.DoubleType):
+            value = F.when(c.cast("string") != "", c).cast(field.dataType)
         else:
             value = c.cast(field.dataType)
         out.append(value.cast(field.dataType).alias(field.name))

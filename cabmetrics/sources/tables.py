@@ -67,7 +67,7 @@ def copy_to_day_partitioned(df: DataFrame, path: str) -> None:
 
 def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Truncate-and-load ``path`` and return the table read back."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -78,14 +78,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a (lazy) temporary view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
-    """Publish a model as a view or as a rebuilt table at ``path``."""
-    if kind == "view":
-        return publish_view(df, name)
-    if kind != "table" or path is None:
-        raise ValueError("a table needs kind='table' and a path")
-    table = overwrite_table(df, path)
-    table.createOrReplaceTempView(name)
-    return table

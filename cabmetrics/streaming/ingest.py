@@ -2,14 +2,12 @@
 
 Each micro-batch is filtered to the load windows, deduplicated by key and
 merged insert-only into the day-partitioned table, the same steps as a
-batch load.  Progress is checkpointed by Structured Streaming, and each
-micro-batch is applied exactly once even when it is replayed after a
-failure: its rows to insert are staged, the files of the day folders it will
-touch are recorded, then it is appended and marked committed.  A replayed
-batch that finds a commit mark is skipped; one that finds a record but no
-mark checks the recorded folders for new files (the append commits as a
-whole) and either only marks itself or appends its staged rows.  This
-assumes one writer per target.  Late rows are merged like any other: the
+batch load.  Progress is checkpointed by Structured Streaming.  A micro-batch may be
+replayed after a failure, even one that struck when only part of its rows were
+stored.  Its rows to insert are therefore staged first; a replay merges the
+staged rows again, which adds exactly those that are missing.  A batch
+holds at most one row without a key; how many equal rows the table held before
+tells whether it was stored.  Late rows are merged like any other: the
 job has no watermark, because lateness never drops a trip.
 """
 
@@ -25,11 +23,10 @@ from pyspark.sql import types as T
 
 from cabmetrics.operators.dedup import dedup_by_key
 from cabmetrics.operators.filters import as_date, positive_filter, start_range
-from cabmetrics.operators.merge import append_rows, stage_new_rows
-from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from cabmetrics.schema import PARTITION_COLUMN, START
-from cabmetrics.session import path_exists
-from cabmetrics.sources.tables import ensure_day_partitioned
+from cabmetrics.operators.merge import append_rows, new_rows, stage_new_rows
+from cabmetrics.schema import KEY, TRIP_COLUMNS, TRIP_SCHEMA
+from cabmetrics.session import exclusive, path_exists
+from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEMA,
@@ -51,13 +48,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def _files_under(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isFile())
+def _equal_unkeyed(target: DataFrame, staged: DataFrame) -> int:
+    """Stored rows without a key that equal a staged row."""
+    left, right = (df.select(*TRIP_COLUMNS).where(F.col(KEY).isNull()) for df in (target, staged))
+    same = [left[c].eqNullSafe(right[c]) for c in TRIP_COLUMNS]
+    return left.join(right, same, "left_semi").count()
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_path: str,
@@ -69,21 +64,21 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_pat
     staged_path = f"{state_dir}/inserted/batch={batch_id}"
     if path_exists(spark, done):
         return
-    if path_exists(spark, record):
-        before = {}
-        for r in spark.read.parquet(record).collect():
-            before.setdefault(r["folder"], set()).add(r["file"])
-        appended = any(set(_files_under(spark, folder)) - files for folder, files in before.items())
-        if not appended:
+    with exclusive(spark, target_path):
+        target = read_day_partitioned(spark, target_path)
+        if path_exists(spark, f"{record}/_SUCCESS"):
             staged = spark.read.parquet(staged_path)
-            append_rows(staged, target_path, staged.count())
-    else:
-        kept = dedup_by_key(positive_filter(start_range(batch.select(*TRIP_COLUMNS), lo, hi)))
-        staged, n = stage_new_rows(spark, target_path, kept, staged_path)
-        days = [r[0] for r in staged.select(F.to_date(START)).distinct().collect()]
-        folders = [f"{target_path}/{PARTITION_COLUMN}={d.isoformat()}" for d in days]
-        listing = [(f, name) for f in folders for name in _files_under(spark, f) + [""]]
-        spark.createDataFrame(listing, "folder string, file string").write.mode("overwrite").parquet(record)
+            missing = new_rows(staged, target)
+            if _equal_unkeyed(target, staged) > spark.read.parquet(record).first()["unkeyed"]:
+                missing = missing.where(F.col(KEY).isNotNull())
+            missing.write.mode("overwrite").parquet(f"{staged_path}-missing")  # the append changes what the join reads
+            staged = spark.read.parquet(f"{staged_path}-missing")
+            n = staged.count()
+        else:
+            kept = dedup_by_key(positive_filter(start_range(batch.select(*TRIP_COLUMNS), lo, hi)))
+            staged, n = stage_new_rows(spark, target_path, kept, staged_path)
+            spark.createDataFrame([(_equal_unkeyed(target, staged),)], "unkeyed bigint") \
+                .write.mode("overwrite").parquet(record)
         append_rows(staged, target_path, n)
     spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(done)
 

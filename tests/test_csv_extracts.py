@@ -86,3 +86,14 @@ def test_file_checks_and_load_skip_failing_files(spark, work):
     assert [(r["unique_key"], r["company"]) for r in got] == [("k1", "Acme Cab")]
     assert read_day_partitioned(spark, f"{work}/raw", with_date=True).select(F.col("trip_date")).first()[0] == \
         dt.date(2023, 1, 5)
+
+
+def test_unclosed_quotes_and_other_offsets_are_quarantined(spark):
+    # Records damaged for the test: one is cut inside its last field, one is not in UTC.
+    header = ",".join(TRIP_COLUMNS)
+    cut, offset = QUOTED[:QUOTED.index(" Cab")], GOOD.replace("10:15:00+00:00", "10:15:00+05:00")
+    df = spark.createDataFrame([("f.csv", i, r) for i, r in enumerate([header, GOOD, QUOTED, cut, offset])],
+                               "extract_file string, line_no bigint, record string")
+    parsed = parse_extract_records(df)
+    assert sorted(r["line_no"] for r in parsed.rows.collect()) == [1, 2]
+    assert sorted(r["line_no"] for r in parsed.quarantine.collect()) == [3, 4]

@@ -78,3 +78,16 @@ def test_degenerate_inputs(spark):
     assert raw_scores(forest, path_lengths(forest, np.ones((1, 7)))).tolist() == [-0.5]
     with pytest.raises(ValueError):
         fit_forest(one.where(F.lit(False)), FEATURES)
+
+
+def test_common_rows_are_drawn_in_proportion(spark):
+    # A third of the rows share their features; each tree should hold about a third of them.
+    rare = spark.range(4000).select(*[F.rand(i).alias(c) for i, c in enumerate(FEATURES)])
+    same = spark.range(2000).select(*[F.lit(0.5).alias(c) for c in FEATURES])
+    far = spark.range(20).select(*[(F.lit(50.0) + F.rand(i)).alias(c) for i, c in enumerate(FEATURES)])
+    df = rare.unionByName(same).unionByName(far)
+    nodes = fit_forest(df, FEATURES, n_trees=40, seed=42).toPandas()
+    leaves = nodes[nodes["feature"].isna()].groupby("tree_id")["n_samples"].max()
+    assert 60 < leaves.mean() < 110  # 256 / 3 is about 85
+    scores = score(same.limit(1).unionByName(far.limit(1)), nodes, FEATURES, []).toPandas()["raw_score"]
+    assert scores[0] > scores[1]

@@ -96,13 +96,30 @@ def test_restart_after_partial_run_gives_the_same_keys(spark, work):
     assert keys(full) == keys(part)
 
 
-def test_failed_window_stops_before_its_write(spark, work):
+def test_failed_window_stops_before_any_write(spark, work):
     src = source_rows(spark).where(~F.col("trip_start_timestamp").between("2023-02-01", "2023-03-04"))
     target = f"{work}/raw"
+    copy_to_day_partitioned(trips_df(spark, [trip("old", "2022-12-30 10:00")]), target)
     with pytest.raises(ValidationError):
         ingest.load_windows(spark, src, target, ["2023-01-01", "2023-02-01", "2023-03-01"], f"{work}/x")
-    months = {r[0].month for r in read_day_partitioned(spark, target).select("trip_start_timestamp").collect()}
-    assert months == {1}
+    assert [r[0] for r in read_day_partitioned(spark, target).select("unique_key").collect()] == ["old"]
+
+
+def test_merge_is_the_same_with_broadcast_and_shuffled_joins(spark, work):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    got = []
+    try:
+        for i, size in enumerate(["-1", "100m"]):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+            target = f"{work}/t{i}"
+            copy_to_day_partitioned(trips_df(spark, [trip("k1", "2023-01-02 10:00"), trip(None, "2023-01-02 10:00")]), target)
+            batch = trips_df(spark, [trip("k1", "2023-01-03 10:00"), trip("k2", "2023-01-03 10:00"), trip(None, "2023-01-04 10:00")])
+            inserted = merge_insert_only(spark, target, batch, f"{work}/s{i}")
+            assert inserted.count() == 2
+            got.append(stored(spark, target))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got[0] == got[1] and len(got[0]) == 4
 
 
 def test_parallel_backfill_stores_each_key_once(spark, work):

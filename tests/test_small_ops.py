@@ -4,12 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabmetrics.operators.setops import union_all
-from cabmetrics.operators.stats import attach_stats, global_stats
-from cabmetrics.plans.detect import MODEL_INPUT_COLUMNS, load_features
-from cabmetrics.plans.marts import anomaly_features, stage_trips
 from cabmetrics.schema import TRIP_COLUMNS
 from cabmetrics.sources.csv import conform_schema
-from helpers import trip, trips_df
 
 
 def text_row(**over):
@@ -37,23 +33,20 @@ def test_conform_schema_fails_on_bad_values(spark, bad):
         conform_schema(text_frame(spark, [text_row(**bad)])).collect()
 
 
-def test_load_features_selects_the_model_input(spark):
-    df = trips_df(spark, [trip("a", "2023-01-02 10:00", fare=10.0), trip("b", "2023-01-02 11:00", fare=20.0),
-                          trip("c", "2023-01-02 12:00", fare=30.0, seconds=900)])
-    got = load_features(anomaly_features(stage_trips(df)))
-    assert got.columns == MODEL_INPUT_COLUMNS and len(MODEL_INPUT_COLUMNS) == 20 and got.count() == 3
-
-
-def test_attach_stats_adds_the_one_row_to_every_row(spark):
-    staged = stage_trips(trips_df(spark, [trip("a", "2023-01-02 10:00", fare=10.0),
-                                          trip("b", "2023-01-02 11:00", fare=30.0)]))
-    got = attach_stats(staged, global_stats(staged)).select("unique_key", "avg_fare", "std_fare").collect()
-    assert sorted(r["avg_fare"] for r in got) == [20.0, 20.0]
-    assert got[0]["std_fare"] == pytest.approx(14.142135623730951)
-
-
 def test_union_all_keeps_repeats_and_nulls(spark):
     a = spark.createDataFrame([(1,), (None,)], "id bigint")
     b = spark.createDataFrame([(1,)], "id bigint")
     assert sorted(r[0] for r in union_all(a, b).collect() if r[0] is not None) == [1, 1]
     assert union_all(a, b, by_name=False).where(F.col("id").isNull()).count() == 1
+
+
+def test_conform_schema_reads_empty_fields_and_long_numbers(spark):
+    got = conform_schema(text_frame(spark, [text_row(trip_seconds="", fare=""), text_row(trip_seconds="9007199254740993")])).collect()
+    assert got[0]["trip_seconds"] is None and got[0]["fare"] is None and got[1]["trip_seconds"] == 9007199254740993
+
+
+def test_overwrite_table_replaces_all_partitions(spark, work):
+    from cabmetrics.sources.tables import overwrite_table
+
+    overwrite_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string"), f"{work}/t", ("p",))
+    assert overwrite_table(spark.createDataFrame([(3, "b")], "x int, p string"), f"{work}/t", ("p",)).count() == 1

@@ -91,3 +91,31 @@ def test_replayed_micro_batch_is_applied_once(spark, work, monkeypatch):
     stream_ingest.apply_batch(spark, batch, 1, target, state, lo, hi)
     assert read_day_partitioned(spark, target).count() == n == 4
     # The second batch could only add its one NULL-key row; key "a" was stored by the first.
+
+
+def test_batch_stored_in_part_is_completed_by_its_replay(spark, work, monkeypatch):
+    import datetime as dt
+
+    from cabmetrics.streaming import ingest as stream_ingest
+    from helpers import trip, trips_df
+
+    target, state = f"{work}/raw", f"{work}/state"
+    copy_to_day_partitioned(trips_df(spark, [trip("old", "2023-02-02 09:00")]), target)
+    batch = trips_df(spark, [trip("a", "2023-02-02 10:00"), trip("b", "2023-02-05 10:00"), trip(None, "2023-02-05 11:00")])
+    real_append = stream_ingest.append_rows
+
+    def half_append(rows, path, n):
+        # A failure made up for the test: one of two days is written.
+        real_append(rows.where("unique_key = 'a'"), path, 1)
+        raise RuntimeError("executor lost")
+
+    args = (0, target, state, dt.date(2023, 1, 1), dt.date(2023, 7, 2))
+    monkeypatch.setattr(stream_ingest, "append_rows", half_append)
+    try:
+        stream_ingest.apply_batch(spark, batch, *args)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(stream_ingest, "append_rows", real_append)
+    stream_ingest.apply_batch(spark, batch, *args)
+    keys = sorted(str(r[0]) for r in read_day_partitioned(spark, target).select("unique_key").collect())
+    assert keys == ["None", "a", "b", "old"]
