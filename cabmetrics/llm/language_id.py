@@ -70,8 +70,8 @@ class ContextTrees:
     @classmethod
     def build(cls, counts: pd.DataFrame, order: int) -> ContextTrees:
         languages = sorted(counts["lang"].unique())
-        column = counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
-        codes, n = counts["gram"].to_numpy(), counts["n"].to_numpy(np.float64)
+        column = counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
+        codes, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
         last = codes & 255
         symbol = np.zeros(256, np.int64)
         symbol[np.unique(np.concatenate([codes >> 8 * i & 255 for i in range(order + 1)] or [last]))] = 1

@@ -160,40 +160,30 @@ def _keys(nodes: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
                        "node", "fp", (F.col("k.flip") == 0).alias("own"))
 
 
-def _split_large(spark, keys: DataFrame, masks: list[int], distance: int, limit: int) -> DataFrame:
+def _split_large(keys: DataFrame, distance: int, limit: int, levels: int = 12) -> DataFrame:
     """Give keys with more than ``limit`` fingerprints further bits, losing no pair.
 
     Two fingerprints under one key that lie within the distance agree in one of
-    ``distance + 1`` parts of the other bits.
+    ``distance + 1`` parts of the other bits.  Each level deals these bits into
+    parts anew.
     """
-    done = []
-    while masks:
-        keys = stored(spark, keys, "simhash-keys")
-        large = keys.groupBy("mask", "value").count().where(F.col("count") > limit).select("mask", "value", F.lit(True).alias("large"))
+    done = None
+    for level in range(levels):
+        keys = stored(keys.sparkSession, keys, "simhash-keys")
+        large = keys.where("mask != -1").groupBy("mask", "value").count().where(F.col("count") > limit).select(
+            "mask", "value", F.lit(True).alias("large"))
         marked = keys.join(large, ["mask", "value"], "left")
-        done.append(marked.where(F.col("large").isNull()).drop("large"))
+        small = marked.where(F.col("large").isNull()).drop("large")
+        done = small if done is None else done.unionByName(small)
         if large.isEmpty():
-            break
-        finer: dict[int, list[int]] = {}
-        for mask in masks:
-            rest = [b for b in range(BITS) if not mask >> b & 1]
-            if rest:
-                finer[mask] = [_signed(rest[i::distance + 1]) for i in range(min(distance + 1, len(rest)))]
-        if not finer:
-            done.append(marked.where("large").drop("large"))
-            break
-        more = F.lit(None).cast("array<bigint>")
-        for mask, parts in finer.items():
-            more = F.when(F.col("mask") == mask, F.array(*[F.lit(p) for p in parts])).otherwise(more)
-        done.append(marked.where("large").where(more.isNull()).drop("large"))
-        keys = marked.where("large").select("*", F.explode(more).alias("more")).select(
-            F.col("mask").bitwiseOR(F.col("more")).alias("mask"),
-            F.col("value").bitwiseOR(F.col("fp").bitwiseAND(F.col("more"))).alias("value"), "node", "fp", "own")
-        masks = sorted({m | p for m, parts in finer.items() for p in parts})
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+            return done
+        order = np.random.default_rng(level).permutation(BITS).tolist()
+        parts = F.array(*[F.lit(_signed(order[i::distance + 1])) for i in range(distance + 1)])
+        finer = marked.where("large").select("*", F.explode(parts).alias("part"))
+        keys = finer.select(F.col("mask").bitwiseOR(F.col("part")).alias("mask"),
+                            F.col("value").bitwiseOR(F.col("fp").bitwiseAND(F.col("part")).bitwiseAND(F.bitwise_not("mask"))).alias("value"),
+                            "node", "fp", "own")
+    return done.unionByName(keys)
 
 
 def _linked(bucket: np.ndarray, node: np.ndarray, fp: np.ndarray, own: np.ndarray, distance: int) -> Iterator[np.ndarray]:
@@ -229,7 +219,7 @@ def near_links(nodes: DataFrame, distance: int, bucket_limit: int = 20_000) -> D
     spark = nodes.sparkSession
     ship_package(spark)
     plan = plan_groups(bit_statistics(nodes), nodes.count(), distance)
-    keys = _split_large(spark, _keys(nodes, plan), [_signed(g) for g, _ in plan], distance, bucket_limit)
+    keys = _split_large(_keys(nodes, plan), distance, bucket_limit)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
