@@ -128,17 +128,18 @@ class ContextTrees:
         return sums_between(cost, starts)
 
 
-def train(labelled: DataFrame, order: int = 3, texts_per_language: int = 2000) -> ContextTrees:
+def train(labelled: DataFrame, order: int = 3, texts_per_language: int = 1000) -> ContextTrees:
     """Fit the trees on ``doc_id, text, lang`` rows whose text and language are known.
 
     At most ``texts_per_language`` texts of each language are read, chosen by a
-    hash of the id, so that the statistics that reach the driver are bounded.
+    hash of the id, so that the ids that are broadcast and the statistics that
+    reach the driver are bounded.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     order_by = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order_by))
               .where(F.col("place") <= texts_per_language).select("doc_id"))
-    counts = gram_counts(known.join(chosen, "doc_id", "left_semi"), order).toPandas()
+    counts = gram_counts(known.join(F.broadcast(chosen), "doc_id", "left_semi"), order).toPandas()
     return ContextTrees.build(counts, order)
 
 
