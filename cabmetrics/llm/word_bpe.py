@@ -1,9 +1,10 @@
 """Encode and decode texts through a table of their distinct words.
 
 Words repeat, so each distinct one is encoded once.  Documents are dealt into
-blocks.  A block asks for the words it holds, numbered in sorted order; the
-requests meet by word, where the tokenizer runs; the ids return to the block
-by position and are laid out in the order of each text.  Decoding looks the
+blocks.  A block asks for the words it holds, sorted and split into buckets by
+their hash; the requests meet by bucket, where the tokenizer runs; the ids return
+to the block by position and are laid out in the order of each text.  Texts, words
+and ids move in compressed packs.  Decoding looks the
 pieces of all ids up in the vocabulary.
 
 White space never reaches a token of the tokenizers meant here (those that drop
@@ -13,11 +14,13 @@ white space equals encoding the whole text.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,18 +38,70 @@ def ship_tokenizer(docs: DataFrame, path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
-def words_of(text: str | None) -> list[bytes]:
-    data = (text or "").encode()
-    return (data if SPECIAL in data else data.lower()).split()
+def words_of(text: bytes) -> list[bytes]:
+    return (text if SPECIAL in text else text.lower()).split()
 
 
-def _distinct(texts: pa.ChunkedArray | pa.Array) -> set[bytes]:
+def _texts(pack: bytes, sizes: list[int]) -> Iterator[bytes]:
+    """The texts of a pack, whose sizes are in bytes."""
+    data, at = zstandard.decompress(pack), 0
+    for size in sizes:
+        yield data[at:at + size]
+        at += size
+
+
+def _distinct(packs: pa.ChunkedArray | pa.Array, sizes: pa.ChunkedArray | pa.Array) -> set[bytes]:
     words: set[bytes] = set()
-    for text in texts:
-        words.update(words_of(text.as_py()))
+    for pack, lengths in zip(packs, sizes):
+        for text in _texts(pack.as_py(), lengths.as_py()):
+            words.update(words_of(text))
     return words
 
 
+def _by_bucket(words: set[bytes], buckets: int) -> dict[int, list[bytes]]:
+    """Words in sorted order under the bucket where requests for them meet."""
+    out: dict[int, list[bytes]] = {}
+    for word in sorted(words):
+        out.setdefault(zlib.crc32(word) % buckets, []).append(word)
+    return out
+
+
+def pack_texts(docs: DataFrame, blocks: int, most: int = 64 << 20) -> DataFrame:
+    """``block, doc_ids, sizes, pack``: texts of the same block, compressed together.
+
+    Each task packs about ``most`` bytes at a time.  Compressed packs keep the
+    shuffle to the blocks smaller than the texts themselves.
+    """
+    id_type = dict(docs.dtypes)["doc_id"]
+
+    def packed(held: dict[int, list[tuple[object, bytes]]], kind: pa.DataType) -> pa.RecordBatch:
+        rows = list(held.values())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(held), pa.int32()), pa.array([[i for i, _ in row] for row in rows], pa.list_(kind)),
+             pa.array([[len(text) for _, text in row] for row in rows], pa.list_(pa.int64())),
+             pa.array([zstandard.compress(b"".join(text for _, text in row)) for row in rows], pa.binary())],
+            ["block", "doc_ids", "sizes", "pack"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[object, bytes]]] = {}
+        size, kind = 0, pa.null()
+        for batch in batches:
+            kind = batch.schema.field("doc_id").type
+            for block, doc, text in zip(batch.column("block").to_pylist(), batch.column("doc_id").to_pylist(),
+                                        batch.column("text")):
+                data = (text.as_py() or "").encode()
+                held.setdefault(block, []).append((doc, data))
+                size += len(data)
+                if size >= most:
+                    yield packed(held, kind)
+                    held, size = {}, 0
+        if held:
+            yield packed(held, kind)
+
+    return (docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
+            .mapInArrow(pack, f"block int, doc_ids array<{id_type}>, sizes array<long>, pack binary"))
+
+
 def encode(docs: DataFrame, tokenizer: str, block_chars: int = 32_000_000) -> DataFrame:
     """``doc_id, ids`` of each row of ``docs`` (``doc_id`` and ``text``).
 
@@ -60,41 +115,50 @@ def encode(docs: DataFrame, tokenizer: str, block_chars: int = 32_000_000) -> Da
     name = ship_tokenizer(docs, tokenizer)
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_chars), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
-    placed = (docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
-              .repartition(blocks, "block"))
+    placed = pack_texts(docs, blocks).repartition(blocks, "block")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[int, set[bytes]] = {}
         for batch in batches:
-            place = batch.column("block").to_numpy()
-            for block in np.unique(place):
-                words.setdefault(int(block), set()).update(_distinct(batch.column("text").filter(pa.array(place == block))))
+            for at, block in enumerate(batch.column("block").to_pylist()):
+                one = batch.slice(at, 1)
+                words.setdefault(block, set()).update(_distinct(one.column("pack"), one.column("sizes")))
         for block, found in words.items():
-            ordered = pa.array(sorted(found), pa.binary())
+            asked = _by_bucket(found, blocks)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ordered), block, np.int32)), pa.array(np.arange(len(ordered), dtype=np.int32)), ordered],
-                ["block", "place", "word"])
+                [pa.array([block] * len(asked), pa.int32()), pa.array(list(asked), pa.int32()),
+                 pa.array([zstandard.compress(b"\n".join(part)) for part in asked.values()], pa.binary())],
+                ["block", "bucket", "words"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Tokenizer.from_file(SparkFiles.get(name))
-        known: dict[bytes, bytes] = {}
+        known: dict[bytes, np.ndarray] = {}
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            for word, code in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(code.ids, "<u4").tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), pa.array([known[w] for w in words], pa.binary())],
-                ["block", "place", "ids"])
+            answers = []
+            for asked in batch.column("words"):
+                words = zstandard.decompress(asked.as_py()).split(b"\n")
+                new = [w for w in words if w not in known]
+                for word, code in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+                    known[word] = np.array([len(code.ids), *code.ids], "<u4")
+                answers.append(zstandard.compress(np.concatenate([known[w] for w in words]).tobytes()))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(answers, pa.binary())],
+                                             ["block", "bucket", "ids"])
 
     def lay_out(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        order = np.argsort(answers["place"].to_numpy())
-        ids = dict(zip(sorted(_distinct(texts["text"])), answers["ids"].take(pa.array(order)).to_pylist()))
-        laid = [b"".join(map(ids.__getitem__, words_of(text.as_py()))) for text in texts["text"]]
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(laid, pa.binary())})
-
-    answers = (placed.mapInArrow(ask, "block int, place int, word binary").repartition("word")
-               .mapInArrow(answer, "block int, place int, ids binary"))
+        asked = _by_bucket(_distinct(texts["pack"], texts["sizes"]), blocks)
+        ids: dict[bytes, bytes] = {}
+        for bucket, packed in zip(answers["bucket"].to_pylist(), answers["ids"]):
+            codes, at = zstandard.decompress(packed.as_py()), 0
+            for word in asked[bucket]:
+                end = at + 4 + 4 * int.from_bytes(codes[at:at + 4], "little")
+                ids[word] = codes[at + 4:end]
+                at = end
+        laid = [b"".join(map(ids.__getitem__, words_of(text)))
+                for pack, sizes in zip(texts["pack"], texts["sizes"]) for text in _texts(pack.as_py(), sizes.as_py())]
+        return pa.table({"doc_id": pc.list_flatten(texts["doc_ids"]), "ids": pa.array(laid, pa.binary())})
+
+    answers = (placed.mapInArrow(ask, "block int, bucket int, words binary").repartition("bucket")
+               .mapInArrow(answer, "block int, bucket int, ids binary"))
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lay_out, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
 
