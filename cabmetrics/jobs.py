@@ -245,6 +245,13 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _build(spark, loaded_table(spark, tables_dir), new_run_dir(spark, "marts")).sizes
 
 
+def publish_named_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging, both marts and the anomaly results under names that other sessions find."""
+    from cabmetrics.plans.named import publish
+
+    return publish(spark, f"{tables_dir}/loaded_trips.parquet", new_run_dir(spark, "named"))
+
+
 def refresh_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cabmetrics.plans.build import refresh_after_ingest as _refresh
 
@@ -372,7 +379,16 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     work, target = fresh_raw_table(spark, tables_dir, "refresh-all")
     ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/backfill")
     built = _build(spark, read_day_partitioned(spark, target), f"{work}/marts")
-    return detect.detect_anomalies(spark, built.features, f"{work}/detect").results
+    return detect.detect_anomalies(spark, built.features, f"{work}/detect", mart_is_stored=True).results
+
+
+def score_source_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source's trips, judged by a model saved from the stored trips."""
+    from cabmetrics.plans import detect
+
+    model = new_run_dir(spark, "saved-model")
+    detect.save_model(spark, staged(spark, tables_dir), model)
+    return detect.judge_trips(spark, marts.stage_trips(source_table(spark, tables_dir)), model)
 
 
 def anomaly_results(spark: SparkSession, tables_dir: str) -> DataFrame:

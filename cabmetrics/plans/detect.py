@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cabmetrics.functions import round_ratio
 from cabmetrics.operators import iforest, treeshap
 from cabmetrics.operators.sampling import exact_percentile, sample_exact
+from cabmetrics.plans import marts
 from cabmetrics.schema import KEY, MODEL_FEATURES, RESULT_COLUMNS
 from cabmetrics.sources.tables import overwrite_table
 
@@ -53,11 +54,17 @@ class Model:
 
 
 def fit(spark: SparkSession, features_mart: DataFrame, work_dir: str, n_trees: int = 100,
-        max_samples: int = 256, seed: int = 42, carry: tuple[str, ...] = (KEY,)) -> Model:
-    """Stage the model input, fit the forest and save its node table."""
-    inputs_path = f"{work_dir}/model_input"
-    feature_matrix(features_mart, carry).write.mode("overwrite").parquet(inputs_path)
-    inputs = spark.read.parquet(inputs_path)
+        max_samples: int = 256, seed: int = 42, carry: tuple[str, ...] = (KEY,),
+        mart_is_stored: bool = False) -> Model:
+    """Fit the forest and save its node table.
+
+    The model input is read several times, so it is written first, unless
+    ``mart_is_stored`` says that the mart is a table already."""
+    inputs = feature_matrix(features_mart, carry)
+    if not mart_is_stored:
+        inputs_path = f"{work_dir}/model_input"
+        inputs.write.mode("overwrite").parquet(inputs_path)
+        inputs = spark.read.parquet(inputs_path)
     n = inputs.count()
     nodes_path = f"{work_dir}/forest_nodes"
     iforest.fit_forest(inputs, MODEL_FEATURES, n_trees, max_samples, seed, rows=n) \
@@ -126,10 +133,11 @@ class Detection:
 def detect_anomalies(spark: SparkSession, features_mart: DataFrame, work_dir: str,
                      n_trees: int = 100, max_samples: int = 256, seed: int = 42,
                      contamination: float = 0.05, shap_sample: int = 10_000,
-                     explain: bool = True) -> Detection:
+                     explain: bool = True, mart_is_stored: bool = False) -> Detection:
     """Fit, score and label every model row; replace the results table; log
     the flagged count and rate and the feature importances."""
-    model = fit(spark, features_mart, work_dir, n_trees, max_samples, seed, carry=tuple(CARRIED))
+    model = fit(spark, features_mart, work_dir, n_trees, max_samples, seed, carry=tuple(CARRIED),
+                mart_is_stored=mart_is_stored)
     scores = score(model, work_dir, keep=tuple(CARRIED))
     n, offset, below = contamination_offset(scores, contamination)
     labelled = flag(scores, offset, keep=tuple(CARRIED))
@@ -145,6 +153,31 @@ def detect_anomalies(spark: SparkSession, features_mart: DataFrame, work_dir: st
     return Detection(model, offset, below, results, rate, imp)
 
 
+def save_model(spark: SparkSession, staged: DataFrame, model_dir: str,
+               contamination: float = 0.05) -> None:
+    """Fit the detection on ``staged`` trips and keep all that judging needs in
+    ``model_dir``: the forest (``forest_nodes``) and, in one row
+    (``limits``), the feature statistics and the score offset."""
+    stats_path = f"{model_dir}/feature_stats"
+    marts.feature_stats(staged).write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
+    model = fit(spark, marts.anomaly_features(staged, stats), model_dir)
+    _, offset, _ = contamination_offset(score(model, model_dir), contamination)
+    stats.withColumn("score_offset", F.lit(offset)).write.mode("overwrite").parquet(f"{model_dir}/limits")
+
+
+def judge_trips(spark: SparkSession, staged: DataFrame, model_dir: str) -> DataFrame:
+    """Score and label ``staged`` trips by a model that ``save_model`` kept.
+
+    Nothing is refitted, so a trip's score does not depend on the other trips.
+    Trips without a fare or speed z-score are left out."""
+    limits = spark.read.parquet(f"{model_dir}/limits")
+    nodes = spark.read.parquet(f"{model_dir}/forest_nodes").toPandas()
+    features = marts.anomaly_features(staged, limits.drop("score_offset"))
+    scores = iforest.score(feature_matrix(features, tuple(CARRIED)), nodes, MODEL_FEATURES, CARRIED)
+    return flag(scores, limits.first()["score_offset"], keep=tuple(CARRIED)).select(*RESULT_COLUMNS)
+
+
 def explain_flagged(model: Model, work_dir: str, contamination: float = 0.05) -> DataFrame:
     """SHAP attributions of the flagged trips only: one row per flagged
     trip and feature, with its anomaly score.  Scoring keeps the features,

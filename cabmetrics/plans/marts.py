@@ -146,11 +146,14 @@ def feature_stats(staged: DataFrame) -> DataFrame:
     return global_stats(feature_base(staged))
 
 
-def anomaly_features(staged: DataFrame) -> DataFrame:
-    """Feature rows with whole-table z-scores of fare, miles, seconds, speed
-    and fare per mile, each to four places."""
+def anomaly_features(staged: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Feature rows with z-scores of fare, miles, seconds, speed and fare per
+    mile, each to four places.
+
+    ``stats`` is a row of ``feature_stats`` saved from other trips; without it,
+    the statistics are those of the given rows."""
     base = feature_base(staged)
-    s = scalar_columns(global_stats(base))
+    s = scalar_columns(global_stats(base) if stats is None else stats)
     z = [zscore(F.col(measure).cast("double"), s[mean], s[std]).alias(name)
          for name, (mean, std, measure) in zip(ZSCORE_COLUMNS, STAT_SPECS)]
     return base.select(*FEATURE_MART_CARRIED, *z)

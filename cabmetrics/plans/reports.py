@@ -71,11 +71,17 @@ def company_anomaly_rate(results: DataFrame, least_trips: int = 100) -> DataFram
     return per.where(F.col("trips") >= least_trips).withColumn("anomaly_pct", pct)
 
 
-def score_distribution(results: DataFrame, width: float = 0.01) -> DataFrame:
-    """Histogram of anomaly scores; bins are ``[start, start + width)``."""
-    b = F.floor(F.col("anomaly_score") / F.lit(width))
-    return results.groupBy(b.alias("_bin")).agg(F.count(F.lit(1)).cast("long").alias("trips")) \
-        .select((F.col("_bin") * F.lit(width)).alias("bin_start"), "trips")
+def score_distribution(results: DataFrame, bins_per_unit: int = 100) -> DataFrame:
+    """Histogram of anomaly scores: bin k holds the scores from
+    ``k / bins_per_unit`` up to, not including, the next bin's start.
+
+    Multiplying a score can round it across a bin's start, so the bin found
+    that way is compared with its bounds."""
+    score, unit = F.col("anomaly_score"), F.lit(float(bins_per_unit))
+    near = F.floor(score * unit)
+    k = near + F.when(score < near / unit, -1).when(score >= (near + 1) / unit, 1).otherwise(0)
+    return results.groupBy(k.alias("_bin")).agg(F.count(F.lit(1)).cast("long").alias("trips")) \
+        .select((F.col("_bin") / unit).alias("bin_start"), "trips")
 
 
 def daily_summary(staged: DataFrame) -> DataFrame:
