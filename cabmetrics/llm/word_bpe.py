@@ -66,7 +66,7 @@ def _by_bucket(words: set[bytes], buckets: int) -> dict[int, list[bytes]]:
     return out
 
 
-def pack_texts(docs: DataFrame, blocks: int, most: int = 64 << 20) -> DataFrame:
+def pack_texts(docs: DataFrame, blocks: int, most: int = 32 << 20) -> DataFrame:
     """``block, doc_ids, sizes, pack``: texts of the same block, compressed together.
 
     Each task packs about ``most`` bytes at a time.  Compressed packs keep the
@@ -102,7 +102,7 @@ def pack_texts(docs: DataFrame, blocks: int, most: int = 64 << 20) -> DataFrame:
             .mapInArrow(pack, f"block int, doc_ids array<{id_type}>, sizes array<long>, pack binary"))
 
 
-def encode(docs: DataFrame, tokenizer: str, block_chars: int = 32_000_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, block_chars: int = 12_000_000) -> DataFrame:
     """``doc_id, ids`` of each row of ``docs`` (``doc_id`` and ``text``).
 
     ``ids`` is binary: token ids as little-endian unsigned 32-bit integers,
@@ -149,7 +149,7 @@ def encode(docs: DataFrame, tokenizer: str, block_chars: int = 32_000_000) -> Da
         ids: dict[bytes, bytes] = {}
         for bucket, packed in zip(answers["bucket"].to_pylist(), answers["ids"]):
             codes, at = zstandard.decompress(packed.as_py()), 0
-            for word in asked[bucket]:
+            for word in asked.pop(bucket):
                 end = at + 4 + 4 * int.from_bytes(codes[at:at + 4], "little")
                 ids[word] = codes[at + 4:end]
                 at = end
