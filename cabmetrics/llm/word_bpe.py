@@ -123,7 +123,8 @@ def encode(docs: DataFrame, tokenizer: str, block_chars: int = 12_000_000) -> Da
             for at, block in enumerate(batch.column("block").to_pylist()):
                 one = batch.slice(at, 1)
                 words.setdefault(block, set()).update(_distinct(one.column("pack"), one.column("sizes")))
-        for block, found in words.items():
+        while words:
+            block, found = words.popitem()
             asked = _by_bucket(found, blocks)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block] * len(asked), pa.int32()), pa.array(list(asked), pa.int32()),
@@ -132,15 +133,18 @@ def encode(docs: DataFrame, tokenizer: str, block_chars: int = 12_000_000) -> Da
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Tokenizer.from_file(SparkFiles.get(name))
-        known: dict[bytes, np.ndarray] = {}
+        known: dict[bytes, bytes] = {}
+        last = None
         for batch in batches:
             answers = []
-            for asked in batch.column("words"):
+            for bucket, asked in zip(batch.column("bucket").to_pylist(), batch.column("words")):
+                if bucket != last:  # rows come sorted, so no other request has these words
+                    known, last = {}, bucket
                 words = zstandard.decompress(asked.as_py()).split(b"\n")
                 new = [w for w in words if w not in known]
                 for word, code in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                    known[word] = np.array([len(code.ids), *code.ids], "<u4")
-                answers.append(zstandard.compress(np.concatenate([known[w] for w in words]).tobytes()))
+                    known[word] = np.array([len(code.ids), *code.ids], "<u4").tobytes()
+                answers.append(zstandard.compress(b"".join([known[w] for w in words])))
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(answers, pa.binary())],
                                              ["block", "bucket", "ids"])
 
@@ -157,7 +161,7 @@ def encode(docs: DataFrame, tokenizer: str, block_chars: int = 12_000_000) -> Da
                 for pack, sizes in zip(texts["pack"], texts["sizes"]) for text in _texts(pack.as_py(), sizes.as_py())]
         return pa.table({"doc_id": pc.list_flatten(texts["doc_ids"]), "ids": pa.array(laid, pa.binary())})
 
-    answers = (placed.mapInArrow(ask, "block int, bucket int, words binary").repartition("bucket")
+    answers = (placed.mapInArrow(ask, "block int, bucket int, words binary").repartition("bucket").sortWithinPartitions("bucket")
                .mapInArrow(answer, "block int, bucket int, ids binary"))
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lay_out, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
@@ -172,6 +176,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Tokenizer.from_file(SparkFiles.get(name))
         pieces = pa.array([model.id_to_token(i) for i in range(model.get_vocab_size())], pa.string())
+        del model  # the pieces are all that decoding needs
         for batch in batches:
             for at in range(0, batch.num_rows, 256):  # the texts of a whole batch could be too long for one array
                 part = batch.slice(at, 256)
