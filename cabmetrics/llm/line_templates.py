@@ -3,10 +3,13 @@
 Lines are parsed by a tree of fixed depth, as logs are: first by their number of
 tokens, then by their leading tokens, where tokens with digits count as
 variable.  In a leaf, the rest of a line is compared in up to eight parts (of one token
-in short lines).  A part is constant where at least two documents share it and
-variable elsewhere.  Lines with the same constants, if these make up most of
-the line, share a template.  The first document with a template keeps its lines; the others lose
-theirs.  All steps are DataFrame operations, and only hashes of lines are
+in short lines).  Two lines share a template if they agree in most parts, whatever
+other lines hold, so more copies of a line never bring a dropped one back.  The
+first document with a template keeps its lines; the others lose theirs.
+
+Lines are not compared pair by pair.  Each gets a key for every choice of parts that may
+differ, made of the parts left over; lines that agree in enough parts have a key
+in common.  All steps are DataFrame operations, and only hashes of lines are
 shuffled to find the templates.
 """
 
@@ -22,46 +25,57 @@ PARTS = 8
 
 
 def _parsed_lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``doc_id, pos, leaf, form_id, parts`` of each line with enough tokens; all but the first two are hashes."""
+    """``doc_id, pos, tokens, leaf, form_id`` of each line with enough tokens; the last two are hashes."""
     line = F.btrim("line", F.lit(" \t\r"))
     form = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", VARIABLE)).otherwise(line)
-    rest = F.size("tokens") - depth
-    step = F.ceil(rest / PARTS).cast("int")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .select("doc_id", "pos", F.split(form, " ").alias("tokens"))
+            .select("doc_id", "pos", form.alias("form"), F.split(form, " ").alias("tokens"))
             .where(F.size("tokens") >= max(least_tokens, depth + 1))
-            .select("doc_id", "pos", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
-                    F.transform(F.sequence(F.lit(0), F.ceil(rest / step).cast("int") - 1),
-                                lambda i: F.xxhash64(i, F.slice("tokens", i * step + depth + 1, step))).alias("parts"))
-            .withColumn("form_id", F.xxhash64("leaf", "parts")))
+            .select("doc_id", "pos", "tokens", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
+                    F.xxhash64("form").alias("form_id")))
 
 
-def _across() -> tuple[Column, Column]:
-    """The first and last document of a group; it recurs if they differ."""
-    return F.min("first").alias("first"), F.max("last").alias("last")
+def _parts(depth: int) -> Column:
+    """Hashes of the parts of ``tokens`` after the first ``depth``."""
+    rest = F.size("tokens") - depth
+    step = F.ceil(rest / PARTS).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.ceil(rest / step).cast("int") - 1),
+                       lambda i: F.xxhash64(i, F.slice("tokens", i * step + depth + 1, step)))
+
 
+def _keys(differ: Column) -> Column:
+    """One hash of ``leaf`` and the remaining ``parts`` for every way to leave out up to ``differ`` parts."""
+    start = F.array(F.struct(F.col("leaf").alias("key"), differ.alias("left")))
 
-def recurring_forms(lines: DataFrame, constant: float) -> DataFrame:
-    """``form_id, first``: forms whose template occurs in several documents, and the first of these."""
-    own = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-    forms = lines.groupBy("leaf", "form_id").agg(*own)
+    def add(keys: Column, part: Column) -> Column:
+        return F.concat(
+            F.transform(keys, lambda k: F.struct(k["key"].bitwiseXOR(part).alias("key"), k["left"].alias("left"))),
+            F.transform(F.filter(keys, lambda k: k["left"] > 0),
+                        lambda k: F.struct(k["key"].alias("key"), (k["left"] - 1).alias("left"))))
+
+    return F.aggregate("parts", start, add, lambda keys: keys["key"])
+
+
+def recurring_forms(parsed: DataFrame, lines: DataFrame, depth: int, constant: float) -> DataFrame:
+    """``form_id, first``: forms whose template occurs in several documents, and the first of these.
+
+    ``lines`` holds the hashes of the ``parsed`` lines.
+    """
+    forms = lines.groupBy("leaf", "form_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     exact = forms.where("first < last").select("form_id", "first")
-    # leaves that several documents reach with different lines may hold wider templates
-    open_leaves = (forms.groupBy("leaf").agg(*_across(), F.count_if(F.col("first") == F.col("last")).alias("single"))
-                   .where("first < last AND single > 0").select("leaf"))
-    parts = (lines.join(open_leaves, "leaf", "left_semi").groupBy("leaf", "form_id")
-             .agg(*own, F.any_value("parts").alias("parts"))
-             .select("leaf", "form_id", "first", "last", F.explode("parts").alias("part")))
-    shared = parts.groupBy("leaf", "part").agg(*_across()).where("first < last").select(
-        "leaf", "part", F.lit(1).alias("fixed"))
-    templates = (parts.join(shared, ["leaf", "part"], "left").groupBy("leaf", "form_id")
-                 .agg(F.min("first").alias("first"), F.max("last").alias("last"),
-                      F.avg(F.coalesce("fixed", F.lit(0))).alias("share"),
-                      F.bit_xor(F.when(F.col("fixed") == 1, F.col("part"))).alias("template"))
-                 .where(F.col("share") >= constant))
-    wide = templates.groupBy("leaf", "template").agg(*_across()).where("first < last").drop("last")
-    general = templates.select("leaf", "template", "form_id").join(wide, ["leaf", "template"]).select("form_id", "first")
-    return exact.unionByName(general).groupBy("form_id").agg(F.min("first").alias("first"))
+    # only leaves that several documents reach with different lines can hold wider templates
+    open_leaves = stored(lines.sparkSession, forms.groupBy("leaf").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
+        .where("first < last AND n > 1").select("leaf"), "leaves")
+    differ = F.floor(F.size("parts") * (1 - constant) + 1e-9).cast("int")
+    keyed = (parsed.join(open_leaves, "leaf", "left_semi").select("doc_id", "leaf", "form_id", _parts(depth).alias("parts"))
+             .groupBy("leaf", "form_id", "parts").agg(F.min("doc_id").alias("own"))
+             .select("form_id", "own", F.explode(_keys(differ)).alias("key")))
+    keyed = stored(lines.sparkSession, keyed, "line-keys")
+    earliest = (keyed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("last"))
+                .where("first < last").select("key", "first"))
+    similar = keyed.join(earliest, "key").where("first < own").select("form_id", "first")
+    return exact.unionByName(similar).groupBy("form_id").agg(F.min("first").alias("first"))
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5, constant: float = 0.75) -> DataFrame:
@@ -73,8 +87,9 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5,
     one document.  ``constant`` is the least share of parts that must agree.
     NULL stays NULL; a text whose lines are all dropped becomes empty.
     """
-    lines = stored(docs.sparkSession, _parsed_lines(docs, depth, least_tokens), "lines")
-    gone = (lines.select("doc_id", "pos", "form_id").join(recurring_forms(lines, constant), "form_id")
+    parsed = _parsed_lines(docs, depth, least_tokens)
+    lines = stored(docs.sparkSession, parsed.drop("tokens"), "lines")
+    gone = (lines.select("doc_id", "pos", "form_id").join(recurring_forms(parsed, lines, depth, constant), "form_id")
             .where("doc_id > first").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("pos")).alias("_gone")))
     # one flag per line up to the last dropped one, made in one pass over the positions

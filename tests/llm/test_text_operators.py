@@ -71,6 +71,21 @@ def test_recurring_templates_stay_in_their_first_document(spark):
     assert line_templates.drop_recurring_lines(docs(spark).limit(0)).count() == 0
 
 
+def letter_words(seed, n):
+    return [w.translate(str.maketrans("0123456789", "abcdefghij")) for w in words(seed, n)]
+
+
+def test_more_copies_bring_no_dropped_line_back(spark):
+    line = letter_words(5, 20)
+    changed = [" ".join(line[:at] + ["new"] + line[at + 1:]) for at in (5, 9, 12, 15, 18)]
+    for n in range(1, 6):
+        got = line_templates.drop_recurring_lines(docs(spark, " ".join(line), *changed[:n])).orderBy("doc_id").collect()
+        assert [r["n_dropped"] for r in got] == [0] + [1] * n
+    far = " ".join(line[:4] + letter_words(6, 8) + line[12:])
+    got = line_templates.drop_recurring_lines(docs(spark, " ".join(line), far, *changed)).orderBy("doc_id").collect()
+    assert [r["n_dropped"] for r in got] == [0, 0] + [1] * 5
+
+
 def plain_simhash(text):
     found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().translate(bytes(simhash_dedup.LOWER)))
     runs = [b" ".join(found[i:i + 3]) for i in range(max(1, len(found) - 2))] if found else []
