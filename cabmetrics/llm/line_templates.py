@@ -6,6 +6,8 @@ variable.  In a leaf, the rest of a line is compared in up to eight parts (of on
 in short lines).  Two lines share a template if they agree in most parts, whatever
 other lines hold, so more copies of a line never bring a dropped one back.  The
 first document with a template keeps its lines; the others lose theirs.
+Short lines, such as copyright notes and menu entries, are compared by their full
+text, and recur only if several documents hold them, as short lines also meet by chance.
 
 Lines are not compared pair by pair.  Each gets a key for every choice of parts that may
 differ, made of the parts left over; lines that agree in enough parts have a key
@@ -25,14 +27,19 @@ PARTS = 8
 
 
 def _parsed_lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``doc_id, pos, tokens, leaf, form_id`` of each line with enough tokens; the last two are hashes."""
+    """``doc_id, pos, tokens, leaf, form_id`` of each line that is not blank; the last two are hashes.
+
+    ``leaf`` is NULL for short lines, whose ``form_id`` stands for their full text.
+    """
     line = F.btrim("line", F.lit(" \t\r"))
     form = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", VARIABLE)).otherwise(line)
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .select("doc_id", "pos", form.alias("form"), F.split(form, " ").alias("tokens"))
-            .where(F.size("tokens") >= max(least_tokens, depth + 1))
-            .select("doc_id", "pos", "tokens", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
-                    F.xxhash64("form").alias("form_id")))
+            .select("doc_id", "pos", line.alias("line"), form.alias("form"), F.split(form, " ").alias("tokens"))
+            .where("line != ''")
+            .withColumn("whole", F.size("tokens") < max(least_tokens, depth + 1))
+            .select("doc_id", "pos", "tokens",
+                    F.when(~F.col("whole"), F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))).alias("leaf"),
+                    F.xxhash64(F.when(F.col("whole"), F.col("line")).otherwise(F.col("form"))).alias("form_id")))
 
 
 def _parts(depth: int) -> Column:
@@ -56,12 +63,19 @@ def _keys(differ: Column) -> Column:
     return F.aggregate("parts", start, add, lambda keys: keys["key"])
 
 
+def recurring_short_lines(lines: DataFrame, least_documents: int) -> DataFrame:
+    """``form_id, first``: short lines that enough documents hold, and the first of these."""
+    return (lines.where("leaf IS NULL").select("form_id", "doc_id").distinct()
+            .groupBy("form_id").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n"))
+            .where(F.col("n") >= least_documents).select("form_id", "first"))
+
+
 def recurring_forms(parsed: DataFrame, lines: DataFrame, depth: int, constant: float) -> DataFrame:
     """``form_id, first``: forms whose template occurs in several documents, and the first of these.
 
     ``lines`` holds the hashes of the ``parsed`` lines.
     """
-    forms = lines.groupBy("leaf", "form_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    forms = lines.where("leaf IS NOT NULL").groupBy("leaf", "form_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     exact = forms.where("first < last").select("form_id", "first")
     # only leaves that several documents reach with different lines can hold wider templates
     open_leaves = stored(lines.sparkSession, forms.groupBy("leaf").agg(
@@ -78,18 +92,21 @@ def recurring_forms(parsed: DataFrame, lines: DataFrame, depth: int, constant: f
     return exact.unionByName(similar).groupBy("form_id").agg(F.min("first").alias("first"))
 
 
-def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5, constant: float = 0.75) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5, constant: float = 0.75,
+                         short_documents: int = 3) -> DataFrame:
     """``docs`` without lines whose template an earlier document holds; adds ``n_dropped``.
 
     ``docs`` has ``doc_id`` and ``text``; "earlier" means a smaller ``doc_id``.
     One row per input row, other columns unchanged.  Lines of fewer than
-    ``least_tokens`` tokens carry no template and stay, as do repeats within
-    one document.  ``constant`` is the least share of parts that must agree.
+    ``least_tokens`` tokens are dropped if at least ``short_documents`` documents hold the same
+    text.  Blank lines stay, as do repeats within one document.  ``constant`` is the least share
+    of parts that must agree.
     NULL stays NULL; a text whose lines are all dropped becomes empty.
     """
     parsed = _parsed_lines(docs, depth, least_tokens)
     lines = stored(docs.sparkSession, parsed.drop("tokens"), "lines")
-    gone = (lines.select("doc_id", "pos", "form_id").join(recurring_forms(parsed, lines, depth, constant), "form_id")
+    recurring = recurring_forms(parsed, lines, depth, constant).unionByName(recurring_short_lines(lines, short_documents))
+    gone = (lines.select("doc_id", "pos", "form_id").join(recurring, "form_id")
             .where("doc_id > first").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("pos")).alias("_gone")))
     # one flag per line up to the last dropped one, made in one pass over the positions

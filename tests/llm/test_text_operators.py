@@ -86,6 +86,15 @@ def test_more_copies_bring_no_dropped_line_back(spark):
     assert [r["n_dropped"] for r in got] == [0, 0] + [1] * 5
 
 
+def test_short_lines_of_several_documents_stay_in_the_first(spark):
+    note = "All rights reserved."
+    texts = [f"Home\n\n{note}", f"{note}\n\nPage 1\n{note}", f"Page 2\n \n {note}\r", "Home\nPage 3\n\nend"]
+    got = line_templates.drop_recurring_lines(docs(spark, *texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [texts[0], "\nPage 1", "Page 2\n ", texts[3]]
+    got = line_templates.drop_recurring_lines(docs(spark, *texts), short_documents=2).orderBy("doc_id").collect()
+    assert got[3]["text"] == "Page 3\n\nend"
+
+
 def plain_simhash(text):
     found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().translate(bytes(simhash_dedup.LOWER)))
     runs = [b" ".join(found[i:i + 3]) for i in range(max(1, len(found) - 2))] if found else []
