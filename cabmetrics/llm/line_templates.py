@@ -4,7 +4,9 @@ Lines are parsed by a tree of fixed depth, as logs are: first by their number of
 tokens, then by their leading tokens, where tokens with digits count as
 variable.  In a leaf, the rest of a line is compared in up to eight parts (of one token
 in short lines).  Two lines share a template if they agree in most parts, whatever
-other lines hold, so more copies of a line never bring a dropped one back.  The
+other lines hold, so more copies of a line never bring a dropped one back.  Tokens with
+digits take up part of what may differ.  Lines with too many of them, such as rows of
+numeric tables, hold data rather than a template and are compared by their full text.  The
 first document with a template keeps its lines; the others lose theirs.
 Short lines, such as copyright notes and menu entries, are compared by their full
 text, and recur only if several documents hold them, as short lines also meet by chance.
@@ -26,37 +28,42 @@ VARIABLE = "<*>"
 PARTS = 8
 
 
-def _parsed_lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``doc_id, pos, tokens, leaf, form_id`` of each line that is not blank; the last two are hashes.
+def _parsed_lines(docs: DataFrame, depth: int, least_tokens: int, constant: float) -> DataFrame:
+    """``doc_id, pos, leaf, form_id, differ, parts`` of each line that is not blank.
 
-    ``leaf`` is NULL for short lines, whose ``form_id`` stands for their full text.
+    ``differ`` is how many of the ``parts`` may differ, once tokens with digits are counted.
+    ``leaf`` is NULL for short lines, whose ``form_id`` stands for their full text.  Lines made
+    of numbers have a leaf for each text.  Both kinds have no parts.  All texts are hashed.
     """
     line = F.btrim("line", F.lit(" \t\r"))
     form = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", VARIABLE)).otherwise(line)
+    numbers = F.when(F.col("form") != F.col("line"), F.size(F.filter("tokens", lambda t: t == VARIABLE)) / F.size("tokens"))
+    short = F.size("tokens") < max(least_tokens, depth + 1)
+    data = F.col("numbers") > 1 - constant + 1e-9
+    rest = F.size("tokens") - depth
+    step = F.ceil(rest / PARTS).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), F.ceil(rest / step).cast("int") - 1),
+                        lambda i: F.hash(i, F.slice("tokens", i * step + depth + 1, step)))
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
             .select("doc_id", "pos", line.alias("line"), form.alias("form"), F.split(form, " ").alias("tokens"))
             .where("line != ''")
-            .withColumn("whole", F.size("tokens") < max(least_tokens, depth + 1))
-            .select("doc_id", "pos", "tokens",
-                    F.when(~F.col("whole"), F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))).alias("leaf"),
-                    F.xxhash64(F.when(F.col("whole"), F.col("line")).otherwise(F.col("form"))).alias("form_id")))
-
-
-def _parts(depth: int) -> Column:
-    """Hashes of the parts of ``tokens`` after the first ``depth``."""
-    rest = F.size("tokens") - depth
-    step = F.ceil(rest / PARTS).cast("int")
-    return F.transform(F.sequence(F.lit(0), F.ceil(rest / step).cast("int") - 1),
-                       lambda i: F.xxhash64(i, F.slice("tokens", i * step + depth + 1, step)))
+            .withColumn("numbers", F.coalesce(numbers, F.lit(0.0)))
+            .select("doc_id", "pos", "numbers",
+                    F.when(short, None).when(data, F.xxhash64("line"))
+                    .otherwise(F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))).alias("leaf"),
+                    F.xxhash64(F.when(short | data, F.col("line")).otherwise(F.col("form"))).alias("form_id"),
+                    F.when(~(short | data), parts).alias("parts"))
+            .select("doc_id", "pos", "leaf", "form_id",
+                    F.floor(F.size("parts") * (1 - constant - F.col("numbers")) + 1e-9).cast("int").alias("differ"), "parts"))
 
 
-def _keys(differ: Column) -> Column:
+def _keys() -> Column:
     """One hash of ``leaf`` and the remaining ``parts`` for every way to leave out up to ``differ`` parts."""
-    start = F.array(F.struct(F.col("leaf").alias("key"), differ.alias("left")))
+    start = F.array(F.struct(F.col("leaf").alias("key"), F.col("differ").alias("left")))
 
     def add(keys: Column, part: Column) -> Column:
         return F.concat(
-            F.transform(keys, lambda k: F.struct(k["key"].bitwiseXOR(part).alias("key"), k["left"].alias("left"))),
+            F.transform(keys, lambda k: F.struct(k["key"].bitwiseXOR(F.xxhash64(part)).alias("key"), k["left"].alias("left"))),
             F.transform(F.filter(keys, lambda k: k["left"] > 0),
                         lambda k: F.struct(k["key"].alias("key"), (k["left"] - 1).alias("left"))))
 
@@ -70,21 +77,17 @@ def recurring_short_lines(lines: DataFrame, least_documents: int) -> DataFrame:
             .where(F.col("n") >= least_documents).select("form_id", "first"))
 
 
-def recurring_forms(parsed: DataFrame, lines: DataFrame, depth: int, constant: float) -> DataFrame:
-    """``form_id, first``: forms whose template occurs in several documents, and the first of these.
-
-    ``lines`` holds the hashes of the ``parsed`` lines.
-    """
-    forms = lines.where("leaf IS NOT NULL").groupBy("leaf", "form_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+def recurring_forms(lines: DataFrame) -> DataFrame:
+    """``form_id, first``: forms whose template occurs in several documents, and the first of these."""
+    # one row per form, so that a very common line weighs no more than others from here on
+    forms = (lines.where("leaf IS NOT NULL").groupBy("leaf", "form_id", "differ", "parts")
+             .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
     exact = forms.where("first < last").select("form_id", "first")
     # only leaves that several documents reach with different lines can hold wider templates
-    open_leaves = stored(lines.sparkSession, forms.groupBy("leaf").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
-        .where("first < last AND n > 1").select("leaf"), "leaves")
-    differ = F.floor(F.size("parts") * (1 - constant) + 1e-9).cast("int")
-    keyed = (parsed.join(open_leaves, "leaf", "left_semi").select("doc_id", "leaf", "form_id", _parts(depth).alias("parts"))
-             .groupBy("leaf", "form_id", "parts").agg(F.min("doc_id").alias("own"))
-             .select("form_id", "own", F.explode(_keys(differ)).alias("key")))
+    open_leaves = (forms.groupBy("leaf").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
+                   .where("first < last AND n > 1").select("leaf"))
+    keyed = (forms.join(open_leaves, "leaf", "left_semi")
+             .select("form_id", F.col("first").alias("own"), F.explode(_keys()).alias("key")))
     keyed = stored(lines.sparkSession, keyed, "line-keys")
     earliest = (keyed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("last"))
                 .where("first < last").select("key", "first"))
@@ -100,12 +103,11 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5,
     One row per input row, other columns unchanged.  Lines of fewer than
     ``least_tokens`` tokens are dropped if at least ``short_documents`` documents hold the same
     text.  Blank lines stay, as do repeats within one document.  ``constant`` is the least share
-    of parts that must agree.
+    of a line that must agree; parts that differ and tokens with digits count against it.
     NULL stays NULL; a text whose lines are all dropped becomes empty.
     """
-    parsed = _parsed_lines(docs, depth, least_tokens)
-    lines = stored(docs.sparkSession, parsed.drop("tokens"), "lines")
-    recurring = recurring_forms(parsed, lines, depth, constant).unionByName(recurring_short_lines(lines, short_documents))
+    lines = stored(docs.sparkSession, _parsed_lines(docs, depth, least_tokens, constant), "lines")
+    recurring = recurring_forms(lines).unionByName(recurring_short_lines(lines, short_documents))
     gone = (lines.select("doc_id", "pos", "form_id").join(recurring, "form_id")
             .where("doc_id > first").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("pos")).alias("_gone")))

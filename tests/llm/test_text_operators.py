@@ -95,6 +95,12 @@ def test_short_lines_of_several_documents_stay_in_the_first(spark):
     assert got[3]["text"] == "Page 3\n\nend"
 
 
+def test_rows_of_numbers_are_compared_by_their_full_text(spark):
+    rows = ["12 40 33 18 95 61", "2021 4.5 3.2 8.8 9.1 7", "12 40 33 18 95 61", "total of 7 9 12 items"]
+    got = line_templates.drop_recurring_lines(docs(spark, *rows, "total of 8 3 55 items")).orderBy("doc_id").collect()
+    assert [r["n_dropped"] for r in got] == [0, 0, 1, 0, 0]
+
+
 def plain_simhash(text):
     found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().translate(bytes(simhash_dedup.LOWER)))
     runs = [b" ".join(found[i:i + 3]) for i in range(max(1, len(found) - 2))] if found else []
