@@ -10,7 +10,9 @@ Formats: e-mail addresses (the part before ``@``), payment cards (13 to 19
 digits with a right check digit), US social security numbers, international
 and North American phone numbers, IPv4 addresses, and calendar dates from 1900 to
 2099 written ``YYYY-MM-DD``, ``YYYY/MM/DD``, ``DD.MM.YYYY`` or ``MM/DD/YYYY``.
-Candidates that fail validation stay as they are.
+Candidates that fail validation stay as they are.  A number that follows a card or phone,
+such as an expiry date or a security code, is not taken for a part of it if the value is
+valid without.
 """
 
 from __future__ import annotations
@@ -22,11 +24,17 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 SSN = r"\d{3}-\d\d-\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+#: A card as it is usually written: unbroken, or in groups of four or of 4, 6 and 4 or 5 digits.
+CARD_FORM = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+LOCAL_PHONE = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+#: A value of its own, which a number before it must not take in.
+NEXT = rf"(?:{SSN}|{IPV4}|(?:19|20)\d\d[-/][01]\d[-/][0-3]\d|{LOCAL_PHONE}|{CARD_FORM})(?![\w]|[.-]\d)"
+CARD = rf"(?:{CARD_FORM})(?:[ -]\d{{3}})?|\d(?:(?:[ -](?!{NEXT}))?\d){{12,18}}"
+PHONE = (r"\+\d{1,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
+         rf"|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[ .-](?!{NEXT}))?\d{{2,4}}){{1,4}}|{LOCAL_PHONE}")
 #: What may hold a value: no letter, digit or joined number on either side.
 CANDIDATE = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}"
-             rf"|(?<![\w.+-])(?:{IPV4}|{DATE}|{SSN}|{CARD}|{PHONE})(?![\w]|[.-]\d)|(?<![\w.])(?:{PHONE})(?![\w]|[.-]\d)")
+             rf"|(?<![\w.+-])(?:{IPV4}|{DATE}|{SSN}|{LOCAL_PHONE}|{CARD}|{PHONE})(?![\w]|[.-]\d)|(?<![\w.])(?:{PHONE})(?![\w]|[.-]\d)")
 FIRST_DAY = "1900-01-01"
 #: Days from 1900 to 2099 as a product, so that two residues name a day.
 DAY_RADIX = (17, 4297)
@@ -166,12 +174,17 @@ def pseudonym(value: Column, key: str) -> Column:
     octets = F.forall(F.split(value, r"\."), lambda p: p.cast("int") <= 255)
     day = F.datediff(_as_date(value), F.lit(FIRST_DAY).cast("date"))
     name = F.substring_index(value, "@", 1)
+    # the value without a number that follows it
+    form = F.regexp_extract(value, rf"^(?:{CARD_FORM})(?!\d)", 0)
+    card = F.when((form != "") & (_luhn_sum(_digits(form), 1) % 10 == 0), form).otherwise(value)
+    phone = F.when(F.length(digits) > 15, F.regexp_extract(value, r"^\+(?:[ .()-]*\d){8,15}(?!\d)", 0)).otherwise(value)
+    after = lambda part: F.substr(value, F.length(part) + 1, F.length(value))
     return (F.when(value.contains("@"), F.concat(permute_text(name, key, "email"), F.substr(value, F.length(name) + 1, F.length(value))))
             .when(value.rlike(_whole(IPV4)), F.when(octets, _ipv4(value, key)).otherwise(value))
             .when(value.rlike(_whole(DATE)), F.when(day.between(0, DAY_RADIX[0] * DAY_RADIX[1] - 1), _date(value, key)).otherwise(value))
             .when(value.rlike(_whole(SSN)), F.when(value.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"), _ssn(value, key)).otherwise(value))
-            .when(value.rlike(_whole(CARD)) & (_luhn_sum(digits, 1) % 10 == 0), _card(value, key))
-            .when(value.rlike(_whole(PHONE)) & F.length(digits).between(8, 15), _phone(value, key))
+            .when(value.rlike(_whole(CARD)) & (_luhn_sum(_digits(card), 1) % 10 == 0), F.concat(_card(card, key), after(card)))
+            .when(value.rlike(_whole(PHONE)) & F.length(_digits(phone)).between(8, 15), F.concat(_phone(phone, key), after(phone)))
             .otherwise(value))
 
 

@@ -41,6 +41,21 @@ def test_personal_values_become_linked_valid_pseudonyms(spark):
     assert pseudonyms.pseudonymise(docs(spark).limit(0), "key").count() == 0
 
 
+def test_values_next_to_other_numbers_are_replaced_alone(spark):
+    # Made-up personal data.
+    card, phone, ssn = "4111 1111 1111 1111", "+1 (017) 555-7713", "123-45-6789"
+    plain = "4111111111111111"
+    cases = [([card], "{} 12/25"), ([card], "{} 123"), ([plain], "{} 123"), ([plain], "12 {} 12/25"), ([card], "12 {}"),
+             ([phone, ssn], "{} {}"), ([ssn, phone], "{} {}"), (["202-555-0143"], "{} 1200"), (["202-555-0143"], "1200 {}"),
+             ([card, "4012 8888 8888 1881"], "{} {}"), ([plain, ssn], "{} {}"), ([phone], "{} 1200"),
+             (["+44 20 7946 0958"], "{} 1200"), ([card, "1985-02-28"], "{} {}")]
+    alone = sorted({v for values, _ in cases for v in values})
+    got = pseudonyms.pseudonymise(docs(spark, *alone, *[form.format(*values) for values, form in cases]), "key").orderBy("doc_id").collect()
+    new = {v: r["text"] for v, r in zip(alone, got)}
+    assert all(v != new[v] for v in alone)
+    assert [r["text"] for r in got[len(alone):]] == [form.format(*[new[v] for v in values]) for values, form in cases]
+
+
 def test_permutations_lose_no_value(spark):
     new = spark.range(17 * 43).select(pseudonyms.permute_number(F.col("id"), (17, 43), "k", "t"))
     assert sorted(r[0] for r in new.collect()) == list(range(17 * 43))
