@@ -16,8 +16,14 @@ from cabmetrics.llm.tables import read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or letters."""
-    named = language_id.predict(docs, language_id.train(docs))
+    """Drop documents whose language cannot be told: those without text or letters.
+
+    If no document with text has a ``lang`` to learn from, those with letters stay all the same.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = language_id.predict(docs, model)
     return named.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 
