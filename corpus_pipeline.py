@@ -33,9 +33,11 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash_dedup.near_duplicates(docs, words=3, distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and all documents without an id."""
+    named = docs.where("doc_id IS NOT NULL")
+    groups = simhash_dedup.near_duplicates(named, words=3, distance=3)
+    kept = named.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,3 +9,10 @@ def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "some words", None), (2, "слова", None), (3, "12 !?", None), (4, "", None), (5, None, "en")]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_documents_without_an_id_are_no_near_copies(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, "en"), (2, text, "en"), (None, text, "en"), (None, "quite another text", "en")]
+    kept = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, text), (0, "quite another text"), (1, text)]
