@@ -6,14 +6,15 @@ Tokenizer files come from the folder that the environment variable
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import decontamination, language_id, line_templates, perspectives, pseudonyms, simhash_dedup
-from cabmetrics.llm import token_files, url_reputation, vector_search, word_bpe
-from cabmetrics.llm.tables import read_table
+from cabmetrics.llm import decontamination, language_id, line_templates, packing, perspectives, pseudonyms
+from cabmetrics.llm import simhash_dedup, token_files, url_reputation, vector_codes, vector_search, word_bpe
+from cabmetrics.llm.tables import read_table, stored
 from cabmetrics.session import new_run_dir
 
 URL_RULES = [url_reputation.UrlRule("org/", True), url_reputation.UrlRule("example.org/es/", False),
@@ -84,3 +85,20 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-copy group of every document."""
     return simhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences that mirror the mix of sources."""
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, its error, the error of its label, and a digest of the codebooks."""
+    vectors = vector_search.quantised(read_table(spark, tables_dir, "embeddings"), keep=["label"])
+    books = vector_codes.train_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = stored(spark, vector_codes.compress(vectors, books), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

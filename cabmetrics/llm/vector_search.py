@@ -10,7 +10,7 @@ are read for few candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +22,18 @@ from cabmetrics.session import ship_package
 HITS = "query_id long, vec_id long, score long"
 
 
-def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``v``: each component times ``scale``, rounded down.
+def quantised(vectors: DataFrame, scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, the columns of ``keep``, and ``v``: each component times ``scale``, rounded down.
 
     Vectors that are NULL, or hold a NULL or non-finite component, are left out.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col("embedding").isNotNull() & usable).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
+        F.col("vec_id").cast("long").alias("vec_id"), *keep,
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
 
 
-def _columns(vectors: pa.Array, width: int) -> np.ndarray:
+def as_columns(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors as columns of a matrix with one row per dimension, padded with zeros to ``width``."""
     sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
     column = np.repeat(np.arange(len(sizes)), sizes)
@@ -134,10 +134,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, query_block: int = 163
                     continue
                 if waiting:
                     table = pa.Table.from_batches(waiting).combine_chunks()
-                    current = QueryBlock(table["vec_id"].to_numpy(), _columns(table["v"].combine_chunks(), 1), k, step)
+                    current = QueryBlock(table["vec_id"].to_numpy(), as_columns(table["v"].combine_chunks(), 1), k, step)
                     waiting = []
                 if current:
-                    current.meet(part.column("vec_id").to_numpy(), _columns(part.column("v"), 1))
+                    current.meet(part.column("vec_id").to_numpy(), as_columns(part.column("v"), 1))
         if current:
             yield current.hits()
 
