@@ -169,7 +169,7 @@ def best_in_windows(vectors: DataFrame, anchors: DataFrame, books: list[np.ndarr
 
 
 def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 5,
-                        lowest: int = 80, highest: int = 100, slice_rows: int = 32768) -> DataFrame:
+                        lowest: int = 80, highest: int = 100, slice_rows: int = 8192) -> DataFrame:
     """Negatives that score nearly as high as an anchor's positives.
 
     Both tables have ``vec_id, label`` and an integer vector ``v``.  An anchor's
