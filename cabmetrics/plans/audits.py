@@ -40,7 +40,7 @@ def stale_stored_trips(stored: DataFrame, source: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
-def fare_versus_route(staged: DataFrame) -> DataFrame:
+def fare_versus_route(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each trip's fare against the exact median fare of its pickup and dropoff area.
 
     The median is found from the number of trips per fare, so a busy route is
@@ -50,7 +50,7 @@ def fare_versus_route(staged: DataFrame) -> DataFrame:
     routes = trips.groupBy(*AREAS).agg(F.count(F.lit(1)).cast("long").alias("route_trips"),
                                        F.median("fare").alias("route_median_fare"))
     return trips.join(routes, AREAS).select(
-        KEY, *AREAS, "fare", "route_trips", "route_median_fare",
+        KEY, *keep, *AREAS, "fare", "route_trips", "route_median_fare",
         (F.col("fare") / F.col("route_median_fare")).alias("fare_ratio"))
 
 

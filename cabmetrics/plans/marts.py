@@ -65,6 +65,12 @@ def grid_parts(name: str, x: Column) -> list[Column]:
     ]
 
 
+def merged_parts(name: str) -> list[Column]:
+    """The partial aggregates of ``grid_parts``, merged into those of a larger group."""
+    return [F.sum(f"_{name}_units").alias(f"_{name}_units"), F.sum(f"_{name}_n").alias(f"_{name}_n"),
+            F.max(f"_{name}_off").alias(f"_{name}_off"), F.sum(f"_{name}_sum").alias(f"_{name}_sum")]
+
+
 def grid_sum(name: str) -> Column:
     """Sum rounded to two places."""
     off = F.col(f"_{name}_off") == 1

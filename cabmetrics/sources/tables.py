@@ -45,13 +45,14 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str = "append",
     holds a third of the rows is still split across tasks.  There are enough
     tasks to keep files near ``rows_per_file`` rows and, for small writes, to
     use every core.  ``rows`` is the row count when the caller knows it.
+    Mode ``overwrite`` replaces the days that ``df`` has rows for and no others.
     """
     n = df.count() if rows is None else rows
     spread = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / MIN_ROWS_PER_TASK))
     parts = max(1, math.ceil(n / rows_per_file), spread)
     out = with_trip_date(df.select(*TRIP_COLUMNS))
     out.repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col(KEY)) \
-        .write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+        .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_day_partitioned(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
