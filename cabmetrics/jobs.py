@@ -23,7 +23,7 @@ from cabmetrics.operators.quality import (check_not_null, check_unique, null_pro
                                           zscore_outliers as _zscore_outliers)
 from cabmetrics.operators.filters import clean_trips as _clean_trips
 from cabmetrics.operators.setops import union_all
-from cabmetrics.plans import audits, ingest, marts, reports
+from cabmetrics.plans import audits, demand, drift, fares, ingest, marts, reports, taxis, upkeep
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmetrics.session import new_run_dir, prepare, ship_package
 from cabmetrics.sources.csv import read_csv, write_csv
@@ -431,6 +431,73 @@ def company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.company_names(staged(spark, tables_dir))
 
 
+# --- upkeep of stored tables ------------------------------------------------
+
+def incremental_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hourly summary after late January trips arrived, only their days computed anew."""
+    work, target = fresh_raw_table(spark, tables_dir, "incremental")
+    table = f"{work}/trips_summary"
+    upkeep.refresh_summary(spark, target, table)
+    ingest.ingest_window(spark, source_table(spark, tables_dir), target, JANUARY, work)
+    return upkeep.stored_summary(spark, table, upkeep.refresh_summary(spark, target, table))
+
+
+def correct_stored_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table after changed trips were replaced and withdrawn ones removed."""
+    work, target = fresh_raw_table(spark, tables_dir, "correct")
+    upkeep.correct_stored_trips(spark, source_table(spark, tables_dir), target, work)
+    return read_day_partitioned(spark, target)
+
+
+# --- taxis, areas and fares -------------------------------------------------
+
+def taxi_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taxis.taxi_shifts(staged(spark, tables_dir))
+
+
+def overlapping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taxis.overlapping_trips(staged(spark, tables_dir))
+
+
+def empty_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taxis.empty_runs(staged(spark, tables_dir))
+
+
+def suspect_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomalous, overlapping and overpriced trips per taxi."""
+    from cabmetrics.plans import detect
+
+    flagged = detect.flagged_rows(spark, anomaly_features(spark, tables_dir), new_run_dir(spark, "suspects"), ("taxi_id",))
+    return taxis.suspect_taxis(staged(spark, tables_dir), flagged)
+
+
+def demand_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.demand_gaps(staged(spark, tables_dir))
+
+
+def area_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.area_ranking(spark, staged(spark, tables_dir), new_run_dir(spark, "areas"))
+
+
+def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.fare_model(spark, staged(spark, tables_dir), new_run_dir(spark, "fare-model"))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the source's trips have moved from the stored ones."""
+    return drift.feature_drift(spark, staged(spark, tables_dir), marts.stage_trips(source_table(spark, tables_dir)),
+                               new_run_dir(spark, "drift"))
+
+
+def summary_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.summary_cube(staged(spark, tables_dir))
+
+
+def taxi_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active taxis over the last 7 and 30 days, told from the stored records of single days."""
+    return reports.active_taxis(written(spark, reports.daily_taxi_records(staged(spark, tables_dir)), "daily_taxi_records"))
+
+
 # --- extract files ---------------------------------------------------------
 
 def parse_extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,10 +33,6 @@ def model_rows(features_mart: DataFrame) -> DataFrame:
     return features_mart.where(F.col("fare_zscore").isNotNull() & F.col("speed_zscore").isNotNull())
 
 
-# The model input: the feature mart without taxi_id and tips, z-scores first
-# among the measures.
-
-
 def feature_matrix(features_mart: DataFrame, carry: tuple[str, ...] = (KEY,)) -> DataFrame:
     """``carry`` columns and the seven model inputs as doubles, NULL and NaN
     set to 0."""
@@ -153,6 +149,13 @@ def detect_anomalies(spark: SparkSession, features_mart: DataFrame, work_dir: st
     return Detection(model, offset, below, results, rate, imp)
 
 
+def flagged_rows(spark: SparkSession, features_mart: DataFrame, work_dir: str, keep: tuple[str, ...],
+                 contamination: float = 0.05) -> DataFrame:
+    """The given mart columns of every scored trip with its label, without the results table."""
+    scores = score(fit(spark, features_mart, work_dir, carry=(*CARRIED, *keep)), work_dir, keep=keep)
+    return flag(scores, contamination_offset(scores, contamination)[1], keep=keep)
+
+
 def save_model(spark: SparkSession, staged: DataFrame, model_dir: str,
                contamination: float = 0.05) -> None:
     """Fit the detection on ``staged`` trips and keep all that judging needs in

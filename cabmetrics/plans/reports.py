@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.functions import round_ratio
-from cabmetrics.plans.marts import grid_mean, grid_parts, grid_sum
+from cabmetrics.plans.marts import grid_mean, grid_parts, grid_sum, merged_parts
 
 
 def trips_by_weekday(summary: DataFrame) -> DataFrame:
@@ -109,3 +109,42 @@ def company_freshness(source: DataFrame, as_of: str, warn_after_hours: float = 2
     return newest.select("company", "trips", "newest_start", age.alias("age_hours")) \
         .withColumn("status", F.when(F.col("age_hours") <= warn_after_hours, "pass")
                     .when(F.col("age_hours") <= error_after_hours, "warn").otherwise("error"))
+
+
+def summary_cube(staged: DataFrame) -> DataFrame:
+    """Trips, distinct taxis and revenue per company, payment type and month, with all subtotals.
+
+    The flags tell a subtotal from a group whose company or payment type is missing.
+    Each taxi's trips are summed up first, so the eight groupings copy those sums
+    and not the trips.
+    """
+    dims = ["company", "payment_type", "month_start"]
+    taxis = staged.withColumn("month_start", F.trunc("trip_date", "month")).groupBy(*dims, "taxi_id").agg(
+        F.count(F.lit(1)).alias("trips"), *grid_parts("revenue", F.col("trip_total")))
+    flags = {"company": "all_companies", "payment_type": "all_payment_types", "month_start": "all_months"}
+    groups = taxis.cube(*dims).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in flags.items()], F.sum("trips").cast("long").alias("total_trips"),
+        F.count_distinct("taxi_id").cast("long").alias("unique_taxis"), *merged_parts("revenue"))
+    return groups.select(*dims, *flags.values(), "total_trips", "unique_taxis", grid_sum("revenue").alias("total_revenue"))
+
+
+def daily_taxi_records(staged: DataFrame, precision: int = 14) -> DataFrame:
+    """A mergeable record of each day's taxis (a HyperLogLog sketch) of at most ``2 ** precision`` bytes or so."""
+    return staged.groupBy("trip_date").agg(F.hll_sketch_agg("taxi_id", F.lit(precision)).alias("taxis"))
+
+
+def active_taxis(records: DataFrame, periods: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Distinct taxis in the last days up to each calendar date, estimated from ``daily_taxi_records``.
+
+    Each record is handed to the dates whose periods it belongs to, and merged there.
+    The standard error is 0.8% at the default precision.
+    """
+    ends = records.agg(F.min("trip_date").alias("first"), F.max("trip_date").alias("last"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("age")
+    merged = records.select("trip_date", "taxis", later).withColumn("trip_date", F.date_add("trip_date", F.col("age"))) \
+        .where(F.col("trip_date") <= ends.select("last").scalar())
+    estimates = merged.groupBy("trip_date").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("taxis")))).alias(f"taxis_{days}_days")
+        for days in periods])
+    dates = ends.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("trip_date"))
+    return dates.join(estimates, "trip_date", "left").fillna(0)
