@@ -14,6 +14,7 @@ white space equals encoding the whole text.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -102,7 +103,7 @@ def pack_texts(docs: DataFrame, blocks: int, most: int = 32 << 20) -> DataFrame:
             .mapInArrow(pack, f"block int, doc_ids array<{id_type}>, sizes array<long>, pack binary"))
 
 
-def encode(docs: DataFrame, tokenizer: str, block_chars: int = 12_000_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, block_chars: int = 5_000_000) -> DataFrame:
     """``doc_id, ids`` of each row of ``docs`` (``doc_id`` and ``text``).
 
     ``ids`` is binary: token ids as little-endian unsigned 32-bit integers,
@@ -115,23 +116,29 @@ def encode(docs: DataFrame, tokenizer: str, block_chars: int = 12_000_000) -> Da
     name = ship_tokenizer(docs, tokenizer)
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_chars), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
-    placed = pack_texts(docs, blocks).repartition(blocks, "block")
+    placed = pack_texts(docs, blocks).repartition(blocks, "block").sortWithinPartitions("block")
+
+    def requests(block: int, words: set[bytes]) -> pa.RecordBatch:
+        asked = _by_bucket(words, blocks)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block] * len(asked), pa.int32()), pa.array(list(asked), pa.int32()),
+             pa.array([zstandard.compress(b"\n".join(part)) for part in asked.values()], pa.binary())],
+            ["block", "bucket", "words"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[int, set[bytes]] = {}
+        last, words = None, set()
         for batch in batches:
             for at, block in enumerate(batch.column("block").to_pylist()):
-                one = batch.slice(at, 1)
-                words.setdefault(block, set()).update(_distinct(one.column("pack"), one.column("sizes")))
-        while words:
-            block, found = words.popitem()
-            asked = _by_bucket(found, blocks)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(asked), pa.int32()), pa.array(list(asked), pa.int32()),
-                 pa.array([zstandard.compress(b"\n".join(part)) for part in asked.values()], pa.binary())],
-                ["block", "bucket", "words"])
+                if words and block != last:  # rows come sorted, so the last block is complete
+                    yield requests(last, words)
+                    words = set()
+                last, one = block, batch.slice(at, 1)
+                words |= _distinct(one.column("pack"), one.column("sizes"))
+        if words:
+            yield requests(last, words)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core; threads would only hold memory
         model = Tokenizer.from_file(SparkFiles.get(name))
         known: dict[bytes, bytes] = {}
         last = None
@@ -142,8 +149,10 @@ def encode(docs: DataFrame, tokenizer: str, block_chars: int = 12_000_000) -> Da
                     known, last = {}, bucket
                 words = zstandard.decompress(asked.as_py()).split(b"\n")
                 new = [w for w in words if w not in known]
-                for word, code in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                    known[word] = np.array([len(code.ids), *code.ids], "<u4").tobytes()
+                for at in range(0, len(new), 1000):
+                    some = new[at:at + 1000]
+                    for word, code in zip(some, model.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                        known[word] = np.array([len(code.ids), *code.ids], "<u4").tobytes()
                 answers.append(zstandard.compress(b"".join([known[w] for w in words])))
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(answers, pa.binary())],
                                              ["block", "bucket", "ids"])
