@@ -4,8 +4,9 @@ Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``taxi_trips.parquet`` (the trip source), ``loaded_trips.parquet`` (the raw
 table as earlier loads left it) and ``window_extracts.parquet`` (CSV records
 of the monthly extract files), and returns a DataFrame.  Jobs that load or
-rebuild tables never touch the inputs: they copy the raw table into a fresh
-folder under the shared checkpoint folder and work there.
+rebuild tables never touch the inputs: they store new rows in a fresh folder
+under the shared checkpoint folder, beside the raw table.  Only jobs that change
+stored rows, or hand the table to a stream, copy it first.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from cabmetrics.plans import audits, demand, drift, fares, ingest, marts, report
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmetrics.session import new_run_dir, prepare, ship_package
 from cabmetrics.sources.csv import read_csv, write_csv
-from cabmetrics.sources.tables import (copy_to_day_partitioned, read_day_partitioned,
+from cabmetrics.sources.tables import (copy_to_day_partitioned, read_day_partitioned, with_stored,
                                        write_day_partitioned as _write_day_partitioned)
 
 FEBRUARY = dt.date(2023, 2, 1)
@@ -66,6 +67,13 @@ def fresh_raw_table(spark: SparkSession, tables_dir: str, label: str) -> tuple[s
     return work, target
 
 
+def beside_raw_table(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str, DataFrame]:
+    """(work folder, path for new rows, stored rows) of a load that leaves the
+    raw table where it is and stores its rows in a table beside it."""
+    work = new_run_dir(spark, label)
+    return work, f"{work}/taxi_pipeline/raw_taxi_trips", loaded_table(spark, tables_dir)
+
+
 def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a fresh folder and read back, for results that
     are both logged and returned."""
@@ -127,49 +135,49 @@ def null_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_february(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the February load inserts into the raw table."""
-    work, target = fresh_raw_table(spark, tables_dir, "merge")
-    res = ingest.ingest_window(spark, source_table(spark, tables_dir), target, FEBRUARY, work)
+    work, target, stored = beside_raw_table(spark, tables_dir, "merge")
+    res = ingest.ingest_window(spark, source_table(spark, tables_dir), target, FEBRUARY, work, stored=stored)
     return res.inserted.select(*TRIP_COLUMNS)
 
 
 def ingest_february(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, target = fresh_raw_table(spark, tables_dir, "ingest")
-    ingest.ingest_window(spark, source_table(spark, tables_dir), target, FEBRUARY, work)
-    return read_day_partitioned(spark, target)
+    work, target, stored = beside_raw_table(spark, tables_dir, "ingest")
+    ingest.ingest_window(spark, source_table(spark, tables_dir), target, FEBRUARY, work, stored=stored)
+    return with_stored(read_day_partitioned(spark, target), stored)
 
 
 def reload_january(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late January arrivals inserted by re-running the January window."""
-    work, target = fresh_raw_table(spark, tables_dir, "reload")
-    res = ingest.ingest_window(spark, source_table(spark, tables_dir), target, JANUARY, work)
+    work, target, stored = beside_raw_table(spark, tables_dir, "reload")
+    res = ingest.ingest_window(spark, source_table(spark, tables_dir), target, JANUARY, work, stored=stored)
     return res.inserted.select(*TRIP_COLUMNS)
 
 
 def backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, target = fresh_raw_table(spark, tables_dir, "backfill")
-    ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/run1")
-    return read_day_partitioned(spark, target)
+    work, target, stored = beside_raw_table(spark, tables_dir, "backfill")
+    ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/run1", stored=stored)
+    return with_stored(read_day_partitioned(spark, target), stored)
 
 
 def backfill_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, target = fresh_raw_table(spark, tables_dir, "rerun")
+    work, target, stored = beside_raw_table(spark, tables_dir, "rerun")
     source = source_table(spark, tables_dir)
-    ingest.backfill(spark, source, target, f"{work}/run1")
-    ingest.backfill(spark, source, target, f"{work}/run2")
-    return read_day_partitioned(spark, target)
+    ingest.backfill(spark, source, target, f"{work}/run1", stored=stored)
+    ingest.backfill(spark, source, target, f"{work}/run2", stored=stored)
+    return with_stored(read_day_partitioned(spark, target), stored)
 
 
 def window_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, target = fresh_raw_table(spark, tables_dir, "counts")
-    res = ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/run1")
+    work, target, stored = beside_raw_table(spark, tables_dir, "counts")
+    res = ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/run1", stored=stored)
     return res.counts
 
 
 def parallel_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, target = fresh_raw_table(spark, tables_dir, "parallel")
+    work, target, stored = beside_raw_table(spark, tables_dir, "parallel")
     ingest.parallel_backfill(spark, source_table(spark, tables_dir), target,
-                             ingest.WINDOWS_2023, work)
-    return read_day_partitioned(spark, target)
+                             ingest.WINDOWS_2023, work, stored=stored)
+    return with_stored(read_day_partitioned(spark, target), stored)
 
 
 def write_day_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,9 +193,9 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_february_via_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, target = fresh_raw_table(spark, tables_dir, "csv-ingest")
+    work, target, stored = beside_raw_table(spark, tables_dir, "csv-ingest")
     return ingest.ingest_window_via_csv(spark, source_table(spark, tables_dir), target,
-                                        FEBRUARY, work)
+                                        FEBRUARY, work, stored=stored)
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,9 +384,9 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cabmetrics.plans import detect
     from cabmetrics.plans.build import build_marts as _build
 
-    work, target = fresh_raw_table(spark, tables_dir, "refresh-all")
-    ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/backfill")
-    built = _build(spark, read_day_partitioned(spark, target), f"{work}/marts")
+    work, target, stored = beside_raw_table(spark, tables_dir, "refresh-all")
+    ingest.backfill(spark, source_table(spark, tables_dir), target, f"{work}/backfill", stored=stored)
+    built = _build(spark, with_stored(read_day_partitioned(spark, target), stored), f"{work}/marts")
     return detect.detect_anomalies(spark, built.features, f"{work}/detect", mart_is_stored=True).results
 
 
@@ -505,9 +513,9 @@ def parse_extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table with file, line and reason."""
     from cabmetrics.sources.extracts import parse_extract_records as _parse
 
-    parsed = _parse(extract_records(spark, tables_dir))
+    parsed = _parse(extract_records(spark, tables_dir), new_run_dir(spark, "parsed-extracts"))
     path = f"{new_run_dir(spark, 'quarantine')}/extract_quarantine"
-    parsed.quarantine.write.mode("overwrite").parquet(path)
+    parsed.quarantine.write.parquet(path)
     n = spark.read.parquet(path).count()
     if n:
         ingest.log.warning("%d extract records quarantined in %s", n, path)
@@ -524,8 +532,11 @@ def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file checks; failing files are reported with their counts."""
     from cabmetrics.plans.extract_load import report_failing_files
     from cabmetrics.plans.extract_load import validate_extract_files as _validate
+    from cabmetrics.sources.extracts import parse_extract_records as _parse
 
-    report = written(spark, _validate(extract_records(spark, tables_dir)), "extract_file_checks")
+    records = extract_records(spark, tables_dir)
+    parsed = _parse(records, new_run_dir(spark, "parsed-extracts"))
+    report = written(spark, _validate(records, parsed), "extract_file_checks")
     report_failing_files(report)
     return report
 
@@ -533,8 +544,8 @@ def validate_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cabmetrics.plans.extract_load import load_extract_files as _load
 
-    work, target = fresh_raw_table(spark, tables_dir, "extracts")
-    return _load(spark, extract_records(spark, tables_dir), target, work)
+    work, target, stored = beside_raw_table(spark, tables_dir, "extracts")
+    return _load(spark, extract_records(spark, tables_dir), target, work, stored)
 
 
 # --- streaming -------------------------------------------------------------

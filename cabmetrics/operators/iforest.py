@@ -1,8 +1,8 @@
 """A distributed Isolation Forest (Liu, Ting and Zhou, 2008).
 
-Fit: the trees need ``psi = min(max_samples, n)`` rows each.  One pass over
-the input keeps the ``n_trees * psi`` rows with the smallest seeded row
-hash (a uniform sample, see ``take_smallest``), checkpointed; each tree then
+Fit: the trees need ``psi = min(max_samples, n)`` rows each.  A pool of
+``n_trees * psi`` rows is drawn from the whole input without shuffling it
+(a uniform sample, see ``draw_rows``) and stored; each tree then
 takes the ``psi`` pool rows with the smallest tree-seeded hash, so every
 tree's sample is uniform over the whole input and independent of
 partitioning.  Trees grow
@@ -38,8 +38,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmetrics.operators.sampling import HASH_MIN, HASH_SPAN, row_hash, take_smallest
-from cabmetrics.session import ship_package, shared_dir
+from cabmetrics.operators.sampling import HASH_MIN, HASH_SPAN, draw_rows
+from cabmetrics.session import ship_package
 
 EULER_GAMMA = 0.5772156649
 
@@ -103,16 +103,9 @@ def fit_forest(features: DataFrame, feature_cols: Sequence[str], n_trees: int =
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(max_samples, n)
     depth_limit = max_depth_for(psi)
-    # Every row is drawn on its own: equal rows are numbered, and the hash
-    # covers the number and all columns, so copies are drawn independently.
-    copies = features.groupBy(*features.columns).agg(F.count(F.lit(1)).alias("_n"))
-    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
-    hashed = each.select(*[F.col(c).cast("double").alias(c) for c in feature_cols],
-                         row_hash([*features.columns, "_copy"], seed).alias("_h"))
     pool_size = min(n, n_trees * psi)
-    shared_dir(features.sparkSession)  # checkpoints go to the shared folder
     ship_package(features.sparkSession)
-    pool = take_smallest(hashed, "_h", pool_size, n, tie_break=feature_cols).checkpoint(eager=True)
+    pool = draw_rows(features, feature_cols, pool_size, n, seed)
     samples = _tree_samples(pool, feature_cols, n_trees, psi, pool_size, seed)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:

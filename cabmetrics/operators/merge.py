@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.schema import KEY, TRIP_COLUMNS
 from cabmetrics.session import delete_own_path, exclusive
-from cabmetrics.sources.tables import (ensure_day_partitioned, read_day_partitioned,
+from cabmetrics.sources.tables import (ensure_day_partitioned, read_day_partitioned, with_stored,
                                        write_day_partitioned)
 
 
@@ -37,15 +37,16 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def stage_new_rows(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str,
-                   key: str = KEY, extra: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+                   key: str = KEY, extra: tuple[str, ...] = (), stored: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Write the batch rows the merge would insert to ``staging_path``;
-    returns them (read back) and their number.
+    returns them (read back) and their number.  ``stored`` holds rows that count
+    as part of the target but lie elsewhere.
 
     The batch itself is written first, beside ``staging_path``, so that its
     deduplication runs once and its size is known to the join.
     """
     ensure_day_partitioned(spark, target_path)
-    target = read_day_partitioned(spark, target_path)
+    target = with_stored(read_day_partitioned(spark, target_path), stored)
     staged_cols = TRIP_COLUMNS + [c for c in extra if c not in TRIP_COLUMNS]
     batch_path = f"{staging_path}-batch"
     batch.select(*staged_cols).write.mode("overwrite").parquet(batch_path)
@@ -63,16 +64,17 @@ def append_rows(rows: DataFrame, target_path: str, n: int) -> None:
 
 def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame,
                       staging_path: str, key: str = KEY,
-                      extra: tuple[str, ...] = ()) -> DataFrame:
+                      extra: tuple[str, ...] = (), stored: DataFrame | None = None) -> DataFrame:
     """Append the batch rows with new keys to the day-partitioned target.
 
     ``extra`` columns of the batch (for example a window start) are kept in
     the staged rows but not written to the target.  Returns the staged rows.
     The target's commit lock is held from reading its keys to the append, so
-    no key is stored twice, however many loads run at once.
+    no key is stored twice, however many loads run at once.  ``stored`` holds
+    earlier rows of the target that lie elsewhere and stay there.
     """
     ensure_day_partitioned(spark, target_path)
     with exclusive(spark, target_path):
-        inserted, n = stage_new_rows(spark, target_path, batch, staging_path, key, extra)
+        inserted, n = stage_new_rows(spark, target_path, batch, staging_path, key, extra, stored)
         append_rows(inserted, target_path, n)
     return inserted

@@ -8,8 +8,7 @@ retries, so the result is always exact.  A plain ``orderBy().limit(k)``
 would ship ``k`` rows from every task into one.
 
 ``exact_percentile`` finds order statistics without collecting the column.
-When the wanted rank is within ``max_sort`` of the bottom, one bounded top-k
-step finds it.  Otherwise each pass groups the remaining value range into
+Each pass groups the remaining value range into
 4096 buckets (count, min and max per bucket), keeps the bucket that holds
 the wanted rank, and stops when the bucket is a single value or small
 enough to sort.  Every pass is one
@@ -22,9 +21,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.session import new_run_dir, ship_package
+
 HASH_MIN = -(2 ** 63)
 HASH_SPAN = 2 ** 64
 
@@ -51,6 +54,49 @@ def take_smallest(df: DataFrame, hash_col: str, k: int, n: int | None = None,
     return cand.orderBy(*order).limit(k)
 
 
+def _draws(share: float):
+    """How many of some equal rows are drawn, given which of them is the first."""
+    @F.pandas_udf("long")
+    def drawn(first: pd.Series, copies: pd.Series, seeds: pd.Series) -> pd.Series:
+        found = (first <= copies).to_numpy().astype(np.int64)
+        for i in np.flatnonzero(first < copies):
+            rng = np.random.default_rng(int(seeds.iloc[i]) & (2 ** 64 - 1))
+            found[i] += rng.binomial(copies.iloc[i] - first.iloc[i], share)
+        return pd.Series(found)
+
+    return drawn
+
+
+def draw_rows(df: DataFrame, columns: Sequence[str], k: int, n: int, seed: int, buckets: int = 1 << 18) -> DataFrame:
+    """``k`` of the ``n`` rows without replacement, every row on its own and equal rows too, with a hash ``_h``.
+
+    A hash of a row's values says which of its copies would be the first to be
+    drawn.  The rows are counted in ``buckets`` by that hash, and a row whose first
+    draw lies beyond its bucket's count can't be drawn.  So only few rows are
+    shuffled to count their copies exactly.  The result, ``columns`` as doubles, is
+    stored, and is the same under any partitioning.
+    """
+    ship_package(df.sparkSession)
+    share = min(1.0, (k + 6.0 * math.sqrt(k) + 10.0) / n)
+    rows = df.withColumn("_row", row_hash(df.columns, seed)).withColumn("_bucket", F.pmod("_row", F.lit(buckets)))
+    counts = F.broadcast(rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_most")))
+    while True:
+        uniform = (F.col("_row").cast("double") + 2.0 ** 63 + 1.0) / (2.0 ** 64 + 2050.0)
+        first = F.lit(1).cast("long") if share == 1.0 else F.floor(F.log(uniform) / math.log1p(-share)) + 1
+        able = rows if share == 1.0 else rows.join(counts, "_bucket").where(first <= F.col("_most"))
+        copies = able.groupBy(*df.columns, "_row").agg(F.count(F.lit(1)).alias("_copies"))
+        drawn = copies.withColumn("_drawn", _draws(share)(first, "_copies", "_row")).where("_drawn > 0").withColumn(
+            "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_drawn"))))
+        hashed = drawn.select(*[F.col(c).cast("double").alias(c) for c in columns],
+                              row_hash([*df.columns, "_copy"], seed).alias("_h"))
+        path = new_run_dir(df.sparkSession, "drawn-rows")
+        hashed.orderBy("_h", *columns).limit(k).write.parquet(path)
+        pool = df.sparkSession.read.parquet(path)
+        if share == 1.0 or pool.count() == k:
+            return pool
+        share = min(1.0, share * 2.0)
+
+
 def sample_exact(df: DataFrame, n: int = 10_000, seed: int = 42,
                  columns: Sequence[str] | None = None, rows: int | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, chosen by a seeded
@@ -104,14 +150,6 @@ def exact_percentile(df: DataFrame, column: str, q: float, buckets: int = 4096,
     r = q * (n - 1)
     k = int(math.floor(r))
     frac = r - k
-    if k + 2 <= max_sort:
-        # The two order statistics lie among the k + 2 smallest values: one
-        # bounded top-k step finds them.
-        low = [row["v"] for row in clean.select(x.alias("v")).orderBy("v").limit(k + 2).collect()]
-        sk = low[k]
-        if frac == 0.0 or k + 1 >= n:
-            return n, sk
-        return n, sk + frac * (low[k + 1] - sk)
     sk = _rank_value(clean, x, k, stats["lo"], stats["hi"], 0, buckets, max_sort)
     if frac == 0.0 or k + 1 >= n:
         return n, sk

@@ -69,10 +69,12 @@ def fit(spark: SparkSession, features_mart: DataFrame, work_dir: str, n_trees: i
     return Model(nodes, nodes.toPandas(), inputs, n)
 
 
-def score(model: Model, work_dir: str, keep: tuple[str, ...] = (KEY,)) -> DataFrame:
-    """Path length and raw score of every model row, written once."""
+def score(model: Model, work_dir: str, keep: tuple[str, ...] = (KEY,), rows: DataFrame | None = None) -> DataFrame:
+    """Path length and raw score of every model row, written once.
+
+    ``rows`` is a feature matrix with more columns than the model's input holds."""
     path = f"{work_dir}/scores"
-    iforest.score(model.inputs, model.nodes_local, MODEL_FEATURES, keep) \
+    iforest.score(model.inputs if rows is None else rows, model.nodes_local, MODEL_FEATURES, keep) \
         .write.mode("overwrite").parquet(path)
     return model.inputs.sparkSession.read.parquet(path)
 
@@ -132,9 +134,8 @@ def detect_anomalies(spark: SparkSession, features_mart: DataFrame, work_dir: st
                      explain: bool = True, mart_is_stored: bool = False) -> Detection:
     """Fit, score and label every model row; replace the results table; log
     the flagged count and rate and the feature importances."""
-    model = fit(spark, features_mart, work_dir, n_trees, max_samples, seed, carry=tuple(CARRIED),
-                mart_is_stored=mart_is_stored)
-    scores = score(model, work_dir, keep=tuple(CARRIED))
+    model = fit(spark, features_mart, work_dir, n_trees, max_samples, seed, mart_is_stored=mart_is_stored)
+    scores = score(model, work_dir, tuple(CARRIED), feature_matrix(features_mart, tuple(CARRIED)))
     n, offset, below = contamination_offset(scores, contamination)
     labelled = flag(scores, offset, keep=tuple(CARRIED))
     results = overwrite_table(labelled.select(*RESULT_COLUMNS), f"{work_dir}/anomaly_results")
@@ -152,7 +153,7 @@ def detect_anomalies(spark: SparkSession, features_mart: DataFrame, work_dir: st
 def flagged_rows(spark: SparkSession, features_mart: DataFrame, work_dir: str, keep: tuple[str, ...],
                  contamination: float = 0.05) -> DataFrame:
     """The given mart columns of every scored trip with its label, without the results table."""
-    scores = score(fit(spark, features_mart, work_dir, carry=(*CARRIED, *keep)), work_dir, keep=keep)
+    scores = score(fit(spark, features_mart, work_dir), work_dir, keep, feature_matrix(features_mart, keep))
     return flag(scores, contamination_offset(scores, contamination)[1], keep=keep)
 
 

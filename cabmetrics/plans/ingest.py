@@ -32,8 +32,8 @@ from cabmetrics.operators.merge import merge_insert_only
 from cabmetrics.operators.quality import (ValidationError, check_aggregates, check_rows, null_profile,
                                           raise_on_failure, validate_batch, warn_duplicates)
 from cabmetrics.schema import KEY, TRIP_COLUMNS
-from cabmetrics.sources.csv import read_csv, write_csv
-from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned
+from cabmetrics.sources.csv import TEXT_SCHEMA, TIMESTAMP_FORMAT, conform_schema, read_csv, write_csv
+from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned, with_stored
 from cabmetrics.session import delete_own_path
 
 log = logging.getLogger("cabmetrics.ingest")
@@ -72,21 +72,24 @@ def earliest_window_rows(per_group: DataFrame, group_col: str = "window_start")
 
 
 def merge_in_order(spark: SparkSession, per_group: DataFrame, target_path: str,
-                   work_dir: str, group_col: str = "window_start") -> DataFrame:
+                   work_dir: str, group_col: str = "window_start", stored: DataFrame | None = None) -> DataFrame:
     """Insert-only merge of batches taken in ``group_col`` order, as one job.
 
     ``per_group`` holds one row per (key, group).  Returns the inserted rows
     with their group.
     """
     return merge_insert_only(spark, target_path, earliest_window_rows(per_group, group_col),
-                             f"{work_dir}/inserted", extra=(group_col,))
+                             f"{work_dir}/inserted", extra=(group_col,), stored=stored)
 
 
 def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
                  starts: Sequence[str | dt.date], work_dir: str,
-                 days: int = WINDOW_DAYS, raise_errors: bool = True) -> LoadResult:
+                 days: int = WINDOW_DAYS, raise_errors: bool = True, stored: DataFrame | None = None) -> LoadResult:
     """Load windows in order into the day-partitioned table at ``target_path``.
 
+    ``stored`` holds rows of earlier loads that lie elsewhere.  Their keys are not
+    inserted again, and the rows are neither copied nor changed.
+
     Checks run for every window before anything is written; when one fails, a
     ``ValidationError`` is raised and nothing is stored.  With ``raise_errors``
     off, the windows before the failed one are loaded instead.
@@ -121,7 +124,7 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
         log.info("window %s: %s has %d NULL of %d rows", r["window_start"], r["column_name"],
                  r["nulls"], r["rows"])
 
-    inserted = merge_in_order(spark, per_window, target_path, work_dir)
+    inserted = merge_in_order(spark, per_window, target_path, work_dir, stored=stored)
     ins = inserted.groupBy("window_start").agg(F.count(F.lit(1)).alias("inserted"))
     counts = groups.where(F.col("window_start").isin(loadable)) \
         .join(extracted, "window_start", "left").join(kept, "window_start", "left") \
@@ -136,21 +139,22 @@ def load_windows(spark: SparkSession, source: DataFrame, target_path: str,
 
 
 def ingest_window(spark: SparkSession, source: DataFrame, target_path: str,
-                  start: str | dt.date, work_dir: str, days: int = WINDOW_DAYS) -> LoadResult:
+                  start: str | dt.date, work_dir: str, days: int = WINDOW_DAYS,
+                  stored: DataFrame | None = None) -> LoadResult:
     """One monthly load: extract, check, deduplicate, merge insert-only."""
-    return load_windows(spark, source, target_path, [start], work_dir, days)
+    return load_windows(spark, source, target_path, [start], work_dir, days, stored=stored)
 
 
 def backfill(spark: SparkSession, source: DataFrame, target_path: str, work_dir: str,
              first: str | dt.date = "2023-01-01", last: str | dt.date = "2023-06-01",
-             days: int = WINDOW_DAYS) -> LoadResult:
+             days: int = WINDOW_DAYS, stored: DataFrame | None = None) -> LoadResult:
     """Load every monthly window from ``first`` to ``last`` in order."""
-    return load_windows(spark, source, target_path, monthly_starts(first, last), work_dir, days)
+    return load_windows(spark, source, target_path, monthly_starts(first, last), work_dir, days, stored=stored)
 
 
 def parallel_backfill(spark: SparkSession, source: DataFrame, target_path: str,
                       starts: Sequence[str | dt.date], work_dir: str,
-                      days: int = WINDOW_DAYS, max_workers: int = 6) -> None:
+                      days: int = WINDOW_DAYS, max_workers: int = 6, stored: DataFrame | None = None) -> None:
     """Run one load per window concurrently against one target.
 
     Extraction, checks and deduplication run in parallel Spark jobs, each
@@ -168,7 +172,7 @@ def parallel_backfill(spark: SparkSession, source: DataFrame, target_path: str,
         raise_on_failure(checks, f"window {start}")
         staged = f"{work_dir}/window-{start.isoformat()}"
         dedup_by_key(batch).write.mode("overwrite").parquet(staged)
-        merge_insert_only(spark, target_path, spark.read.parquet(staged), f"{staged}-inserted")
+        merge_insert_only(spark, target_path, spark.read.parquet(staged), f"{staged}-inserted", stored=stored)
 
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         for f in [pool.submit(run, as_date(s)) for s in starts]:
@@ -176,12 +180,13 @@ def parallel_backfill(spark: SparkSession, source: DataFrame, target_path: str,
 
 
 def ingest_window_via_csv(spark: SparkSession, source: DataFrame, target_path: str,
-                          start: str | dt.date, work_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
+                          start: str | dt.date, work_dir: str, days: int = WINDOW_DAYS,
+                         stored: DataFrame | None = None) -> DataFrame:
     """The monthly load with a CSV hand-off between its steps.
 
     Extract to CSV; read it back typed; run the fatal checks; warn on
-    duplicates; deduplicate and rewrite the CSV; read it back; load it into a
-    staging table (replaced); merge insert-only; drop the staging table.
+    duplicates; deduplicate and rewrite the CSV; read it back as text and conform it
+    to the schema in a staging table (replaced); merge insert-only; drop the staging table.
     Returns the target table.  An unreadable value fails the read
     (``FAILFAST``) before anything reaches the target.
     """
@@ -195,10 +200,11 @@ def ingest_window_via_csv(spark: SparkSession, source: DataFrame, target_path: s
         log.info("%s has %d NULL of %d rows", r["column_name"], r["nulls"], r["rows"])
     write_csv(deduped, f"{handoff}_dedup")
     staging = f"{work_dir}/staging_taxi_trips"
-    read_csv(spark, f"{handoff}_dedup").write.mode("overwrite").parquet(staging)
-    merge_insert_only(spark, target_path, spark.read.parquet(staging), f"{work_dir}/inserted")
+    typed = conform_schema(read_csv(spark, f"{handoff}_dedup", TEXT_SCHEMA), timestamp_format=TIMESTAMP_FORMAT)
+    typed.write.mode("overwrite").parquet(staging)
+    merge_insert_only(spark, target_path, spark.read.parquet(staging), f"{work_dir}/inserted", stored=stored)
     delete_own_path(spark, staging)
-    return read_day_partitioned(spark, target_path)
+    return with_stored(read_day_partitioned(spark, target_path), stored)
 
 
 __all__ = ["LoadResult", "ValidationError", "WINDOWS_2023", "backfill", "ingest_window",

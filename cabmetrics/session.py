@@ -102,41 +102,66 @@ _LOCKS_GUARD = threading.Lock()
 
 
 @contextmanager
-def exclusive(spark: SparkSession, folder: str, poll_seconds: float = 0.2,
-              timeout_seconds: float = 3600.0):
+def exclusive(spark: SparkSession, folder: str, poll_seconds: float = 0.2):
     """Let one writer at a time commit to ``folder``.
 
     Threads of this application take a lock per folder.  Across
-    applications, the holder also creates ``folder/_commit.lock`` without
-    overwrite, which HDFS does atomically (the local file system does not,
-    hence the thread lock).  Spark's readers skip files starting with ``_``.
-    A lock file left by a crashed writer makes others wait until
-    ``timeout_seconds``; remove it by hand then.
+    applications, the holder also creates a lock file there without overwrite,
+    which HDFS does atomically (the local file system does not, hence the thread
+    lock), and writes it again every few seconds.  Spark's readers skip it.
+
+    A writer that was killed stops doing that.  Once its file has not changed for
+    ``spark.cabmetrics.lockSeconds`` (60), another writer marks the lock as dead and
+    takes the next one.
     """
     with _LOCKS_GUARD:
         local = _LOCKS.setdefault(folder, threading.Lock())
-    with local, _lock_file(spark, folder, poll_seconds, timeout_seconds):
+    with local, _lock_file(spark, folder, poll_seconds):
         yield
 
 
 @contextmanager
-def _lock_file(spark: SparkSession, folder: str, poll_seconds: float, timeout_seconds: float):
-    fs, hpath = _fs(spark, f"{folder}/_commit.lock")
-    started = time.monotonic()
+def _lock_file(spark: SparkSession, folder: str, poll_seconds: float):
+    patience = float(spark.conf.get("spark.cabmetrics.lockSeconds", "60"))
+    fs, _ = _fs(spark, folder)
+    path = lambda name: _fs(spark, f"{folder}/_commit-{name}")[1]
+    number, seen, since = 0, None, time.monotonic()
     while True:
+        if fs.exists(path(f"{number}.dead")):
+            number, seen = number + 1, None
+            continue
+        lock = path(f"{number}.lock")
         try:
-            fs.create(hpath, False).close()
+            fs.create(lock, False).close()
             break
         except Exception as err:  # the JVM raises FileAlreadyExistsException
-            if "AlreadyExists" not in str(err) and not fs.exists(hpath):
+            if "AlreadyExists" not in str(err) and not fs.exists(lock):
                 raise
-            if time.monotonic() - started > timeout_seconds:
-                raise TimeoutError(f"{folder} is locked by another writer") from err
-            time.sleep(poll_seconds)
+        try:
+            changed = fs.getFileStatus(lock).getModificationTime()
+        except Exception:  # released in the meantime
+            continue
+        if changed != seen:
+            seen, since = changed, time.monotonic()
+        elif time.monotonic() - since > patience:
+            log.warning("%s was locked by a writer that stopped", folder)
+            fs.create(path(f"{number}.dead"), True).close()
+        time.sleep(poll_seconds)
+
+    released = threading.Event()
+
+    def renew() -> None:
+        while not released.wait(patience / 6):
+            fs.create(lock, True).close()
+
+    beat = threading.Thread(target=renew, daemon=True)
+    beat.start()
     try:
         yield
     finally:
-        fs.delete(hpath, False)
+        released.set()
+        beat.join()
+        fs.delete(lock, False)
 
 
 _SHIPPED: set[str] = set()

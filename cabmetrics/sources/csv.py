@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
+#: The trip columns as text, for files whose writer did not keep to the declared types.
+TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRIP_COLUMNS])
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 CSV_OPTIONS = {

@@ -61,6 +61,11 @@ def read_day_partitioned(spark: SparkSession, path: str, with_date: bool = False
     return df if with_date else df.select(*TRIP_COLUMNS)
 
 
+def with_stored(table: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The table's rows and those that earlier loads stored elsewhere."""
+    return table if stored is None else stored.select(*table.columns).unionByName(table)
+
+
 def copy_to_day_partitioned(df: DataFrame, path: str) -> None:
     """Store an existing trips DataFrame as a new day-partitioned table."""
     write_day_partitioned(df, path, mode="errorifexists")

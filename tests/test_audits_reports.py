@@ -25,13 +25,24 @@ def test_anomaly_reports(spark):
     assert rows(reports.company_anomaly_rate(df, 2), "company") == [("A", 2, 1, 50.0)]
 
 
-def test_weekday_and_daily_summaries(spark):
-    # 2 January 2023 was a Monday.
-    staged = stage_trips(trips_df(spark, [trip("a", "2023-01-02 10:00", fare=10.0), trip("b", "2023-01-02 12:00", fare=20.0),
-                                          trip("c", "2023-01-03 10:00", fare=5.0)]))
-    assert sorted(r["trips"] for r in reports.trips_by_weekday(trips_summary(staged)).collect()) == [1, 2]
-    daily = reports.daily_summary(staged).orderBy("trip_date").collect()
-    assert [(r["trip_date"].day, r["trips"]) for r in daily] == [(2, 2), (3, 1)]
+def test_weekday_hour_and_daily_summaries(spark):
+    # 2 January 2023 was a Monday, the second day of the week.
+    staged = stage_trips(trips_df(spark, [
+        trip("a", "2023-01-02 10:00", fare=10.0, total=12.5), trip("b", "2023-01-02 12:00", fare=20.01, total=21.0, taxi="t2"),
+        trip("c", "2023-01-03 10:00", fare=5.0, total=5.25), trip("d", "2023-01-08 10:45", fare=5.0, total=None), trip("e", "2023-01-09 12:59", total=1.0)]))
+    summary = trips_summary(staged)
+    assert rows(reports.trips_by_weekday(summary), "day_of_week") == [(1, 1), (2, 3), (3, 1)]
+    assert rows(reports.revenue_by_hour(summary), "trip_hour") == [(10, 17.75), (12, 22.0)]
+    day = lambda d: dt.date(2023, 1, d)
+    assert rows(reports.daily_summary(staged), "trip_date") == [
+        (day(2), 2, 2, 33.5, 15.01), (day(3), 1, 1, 5.25, 5.0), (day(8), 1, 1, None, 5.0), (day(9), 1, 1, 1.0, 10.0)]
+
+
+def test_companies_whose_feed_stalls(spark):
+    source = trips_df(spark, [trip("a", "2023-01-01 00:00", company="A"), trip("b", "2023-01-04 00:00", company="A"),
+                              trip("c", "2023-01-02 12:00", company="B"), trip("d", "2023-01-01 23:00", company=None)])
+    got = reports.company_freshness(source, "2023-01-05 00:00:00").select("company", "trips", "age_hours", "status")
+    assert rows(got, "age_hours") == [("A", 2, 24.0, "pass"), ("B", 1, 60.0, "warn"), (None, 1, 73.0, "error")]
 
 
 def test_stale_trips_are_withdrawn_or_changed(spark):

@@ -1,6 +1,10 @@
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from cabmetrics import session
 from cabmetrics.operators.merge import merge_insert_only
 from cabmetrics.operators.quality import ValidationError
 from cabmetrics.plans import ingest
@@ -131,3 +135,36 @@ def test_parallel_backfill_stores_each_key_once(spark, work):
     assert keyed.count() == keyed.select("unique_key").distinct().count() == 40
     assert got.where("unique_key IS NULL").count() == 3
     assert set(got.columns) == set(TRIP_COLUMNS)
+
+
+def test_load_takes_over_from_a_killed_writer(spark, work):
+    target = f"{work}/raw"
+    merge_insert_only(spark, target, trips_df(spark, [trip("a", "2023-01-02 10:00")]), f"{work}/one")
+    open(f"{target}/_commit-0.lock", "w").close()  # as a killed writer leaves it
+    spark.conf.set("spark.cabmetrics.lockSeconds", "1")
+    try:
+        for run in ("two", "three"):
+            merge_insert_only(spark, target, trips_df(spark, [trip("a", "2023-01-02 10:00"), trip("b", "2023-01-02 10:00")]), f"{work}/{run}")
+    finally:
+        spark.conf.unset("spark.cabmetrics.lockSeconds")
+    assert sorted(r["unique_key"] for r in read_day_partitioned(spark, target).collect()) == ["a", "b"]
+
+
+def test_lock_of_a_live_writer_is_respected(spark, work):
+    spark.conf.set("spark.cabmetrics.lockSeconds", "1")
+    order = []
+
+    def other() -> None:
+        with session._lock_file(spark, work, 0.05):  # what another application does
+            order.append("other")
+
+    try:
+        with session.exclusive(spark, work):
+            waiting = threading.Thread(target=other)
+            waiting.start()
+            time.sleep(2.5)
+            order.append("first")
+        waiting.join(20)
+    finally:
+        spark.conf.unset("spark.cabmetrics.lockSeconds")
+    assert order == ["first", "other"]

@@ -6,6 +6,7 @@ import os
 from cabmetrics import jobs
 from cabmetrics.operators.merge import merge_insert_only
 from cabmetrics.plans import audits, upkeep
+from cabmetrics.plans.build import refresh_after_ingest
 from cabmetrics.plans.marts import stage_trips, trips_summary
 from cabmetrics.sources.tables import copy_to_day_partitioned, read_day_partitioned
 from helpers import trip, trips_df
@@ -73,3 +74,11 @@ def test_correction_of_the_stored_table(spark, data_dir):
     stored, stale = jobs.loaded_table(spark, tables), jobs.stale_stored_trips(spark, tables)
     assert stored.count() - stale.where("status = 'withdrawn'").count() >= got.count() >= stored.count() - stale.count()
     assert same(got.where("unique_key IS NULL"), stored.where("unique_key IS NULL"))
+
+
+def test_summary_after_a_load_counts_old_and_new_trips(spark, work):
+    raw = f"{work}/raw"
+    copy_to_day_partitioned(trips_df(spark, [trip("a", "2023-02-02 10:00", total=10.0)]), raw)
+    source = trips_df(spark, [trip("a", "2023-02-02 10:00", total=99.0), trip("b", "2023-02-02 10:30", total=5.5), trip("c", "2023-04-02 10:00")])
+    got = refresh_after_ingest(spark, source, raw, dt.date(2023, 2, 1), f"{work}/run").collect()
+    assert [(r["trip_date"].day, r["total_trips"], r["total_revenue"]) for r in got] == [(2, 2, 15.5)]
