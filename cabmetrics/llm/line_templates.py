@@ -7,7 +7,8 @@ in short lines).  Two lines share a template if they agree in most parts, whatev
 other lines hold, so more copies of a line never bring a dropped one back.  Tokens with
 digits take up part of what may differ.  Lines with too many of them, such as rows of
 numeric tables, hold data rather than a template and are compared by their full text.  The
-first document with a template keeps its lines; the others lose theirs.
+first document with a template keeps its lines; the others lose theirs.  A line is only
+dropped for one that stays, so chains of ever less similar lines lose no text.
 Short lines, such as copyright notes and menu entries, are compared by their full
 text, and recur only if several documents hold them, as short lines also meet by chance.
 
@@ -19,13 +20,16 @@ shuffled to find the templates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.tables import stored
+from cabmetrics.llm.tables import spare_name, stored
 
 VARIABLE = "<*>"
 PARTS = 8
+SALTS = 8
 
 
 def _parsed_lines(docs: DataFrame, depth: int, least_tokens: int, constant: float) -> DataFrame:
@@ -36,7 +40,7 @@ def _parsed_lines(docs: DataFrame, depth: int, least_tokens: int, constant: floa
     of numbers have a leaf for each text.  Both kinds have no parts.  All texts are hashed.
     """
     line = F.btrim("line", F.lit(" \t\r"))
-    form = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", VARIABLE)).otherwise(line)
+    form = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE)).otherwise(line)
     numbers = F.when(F.col("form") != F.col("line"), F.size(F.filter("tokens", lambda t: t == VARIABLE)) / F.size("tokens"))
     short = F.size("tokens") < max(least_tokens, depth + 1)
     data = F.col("numbers") > 1 - constant + 1e-9
@@ -89,12 +93,33 @@ def recurring_forms(lines: DataFrame) -> DataFrame:
     keyed = (forms.join(open_leaves, "leaf", "left_semi")
              .select("form_id", F.col("first").alias("own"), F.explode(_keys()).alias("key")))
     keyed = stored(lines.sparkSession, keyed, "line-keys")
-    earliest = (keyed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("last"))
-                .where("first < last").select("key", "first"))
-    similar = keyed.join(earliest, "key").where("first < own").select("form_id", "first")
+    shared = keyed.groupBy("key").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least < most")
+    similar = similar_to_kept(stored(lines.sparkSession, keyed.join(shared.select("key"), "key", "left_semi"), "shared-line-keys"))
     return exact.unionByName(similar).groupBy("form_id").agg(F.min("first").alias("first"))
 
 
+def similar_to_kept(keyed: DataFrame) -> DataFrame:
+    """``form_id, first``: forms that share a key with an earlier form that stays, and that form's document.
+
+    ``keyed`` has ``form_id, own, key``, where ``own`` is the form's first document.
+    A form stays if no earlier one with a key of its own stays.  In each round,
+    those stay that have only undecided forms after them, and drop what is similar
+    to them; the next round decides on the rest.  So what a dropped form resembles
+    is never dropped on its account.
+    """
+    spark, found = keyed.sparkSession, []
+    while not keyed.isEmpty():
+        earliest = keyed.groupBy("key").agg(F.min("own").alias("least"))
+        stays = stored(spark, keyed.join(earliest, "key").groupBy("form_id").agg(F.bool_and(F.col("least") == F.col("own")).alias("stays"))
+                       .where("stays").select("form_id"), "kept-forms")
+        kept = keyed.join(stays, "form_id", "left_semi").groupBy("key").agg(F.min("own").alias("first"))
+        dropped = stored(spark, keyed.join(kept, "key").where("first < own").groupBy("form_id").agg(F.min("first").alias("first")), "dropped-forms")
+        found.append(dropped)
+        decided = stays.unionByName(dropped.select("form_id"))
+        keyed = stored(spark, keyed.join(decided, "form_id", "left_anti"), "open-forms")
+    return reduce(DataFrame.unionByName, found, keyed.select("form_id", F.col("own").alias("first")))
+
+
 def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5, constant: float = 0.75,
                          short_documents: int = 3) -> DataFrame:
     """``docs`` without lines whose template an earlier document holds; adds ``n_dropped``.
@@ -108,14 +133,18 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 5,
     """
     lines = stored(docs.sparkSession, _parsed_lines(docs, depth, least_tokens, constant), "lines")
     recurring = recurring_forms(lines).unionByName(recurring_short_lines(lines, short_documents))
-    gone = (lines.select("doc_id", "pos", "form_id").join(recurring, "form_id")
+    # a very common line is dealt over several tasks
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+    recurring = recurring.select("form_id", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    at, flag = spare_name(docs, "_gone"), spare_name(docs, "_flags")
+    gone = (lines.select("doc_id", "pos", "form_id", salt).join(recurring, ["form_id", "salt"])
             .where("doc_id > first").groupBy("doc_id")
-            .agg(F.array_sort(F.collect_set("pos")).alias("_gone")))
+            .agg(F.array_sort(F.collect_set("pos")).alias(at)))
     # one flag per line up to the last dropped one, made in one pass over the positions
-    flags = F.flatten(F.transform("_gone", lambda at, i: F.concat(
-        F.array_repeat(F.lit(False), at - F.when(i > 0, F.get("_gone", i - 1)).otherwise(-1) - 1), F.array(F.lit(True)))))
-    marked = docs.drop("n_dropped").join(gone, "doc_id", "left").withColumn("_flags", flags)
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.get("_flags", i), F.lit(False))), "\n")
-    return (marked.withColumns({"text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept),
-                                "n_dropped": F.coalesce(F.size("_gone"), F.lit(0))})
+    flags = F.flatten(F.transform(at, lambda pos, i: F.concat(
+        F.array_repeat(F.lit(False), pos - F.when(i > 0, F.get(at, i - 1)).otherwise(-1) - 1), F.array(F.lit(True)))))
+    marked = docs.drop("n_dropped").join(gone, "doc_id", "left").withColumn(flag, flags)
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.get(flag, i), F.lit(False))), "\n")
+    return (marked.withColumns({"text": F.when(F.col(at).isNull(), F.col("text")).otherwise(kept),
+                                "n_dropped": F.coalesce(F.size(at), F.lit(0))})
             .select(*[c for c in docs.columns if c != "n_dropped"], "n_dropped"))

@@ -20,16 +20,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+from cabmetrics.llm.tables import spare_name
+
+#: At most 64 characters before the ``@``.  The groups never give back what they matched, so a domain of any length needs no stack.
+EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 SSN = r"\d{3}-\d\d-\d{4}"
 #: A card as it is usually written: unbroken, or in groups of four or of 4, 6 and 4 or 5 digits.
 CARD_FORM = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+#: Five to eight groups of four digits, which hold a card at any of them.
+CARD_RUN = r"\d{4}(?:[ -]\d{4}){4,7}"
+#: The calling code at the start of an international number.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 LOCAL_PHONE = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
 #: A value of its own, which a number before it must not take in.
 NEXT = rf"(?:{SSN}|{IPV4}|(?:19|20)\d\d[-/][01]\d[-/][0-3]\d|{LOCAL_PHONE}|{CARD_FORM})(?![\w]|[.-]\d)"
-CARD = rf"(?:{CARD_FORM})(?:[ -]\d{{3}})?|\d(?:(?:[ -](?!{NEXT}))?\d){{12,18}}"
+CARD = rf"(?:{CARD_RUN}|{CARD_FORM})(?:[ -]\d{{3}})?|\d(?:(?:[ -](?!{NEXT}))?\d){{12,18}}"
 PHONE = (r"\+\d{1,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
          rf"|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[ .-](?!{NEXT}))?\d{{2,4}}){{1,4}}|{LOCAL_PHONE}")
 #: What may hold a value: no letter, digit or joined number on either side.
@@ -161,11 +168,34 @@ def _date(value: Column, key: str) -> Column:
     return out
 
 
+def _card_run(value: Column, key: str) -> Column:
+    """Replace the first cards among groups of four digits; a group that belongs to none stays."""
+    valid = lambda groups: _luhn_sum(_digits(F.array_join(groups, "")), 1) % 10 == 0
+
+    def add(s: Column, group: Column) -> Column:
+        held = F.concat(s["held"], F.array(group))
+        card = (F.size(held) == 4) & valid(held)
+        full = F.size(held) == 4
+        return F.struct(F.concat(s["done"], F.when(card, _card(F.array_join(held, ""), key)).when(full, held[0]).otherwise("")).alias("done"),
+                        F.when(card, F.slice(held, 1, 0)).when(full, F.slice(held, 2, 3)).otherwise(held).alias("held"))
+
+    start = F.struct(F.lit("").alias("done"), F.array().cast("array<string>").alias("held"))
+    return F.aggregate(F.regexp_extract_all(value, F.lit(r"[ -]?\d{4}"), 0), start, add, lambda s: F.concat(s["done"], F.array_join(s["held"], "")))
+
+
+def _email(value: Column, key: str) -> Column:
+    """Permute the part before ``@`` without regard to case, and write its capitals where they were."""
+    name = F.substring_index(value, "@", 1)
+    new = permute_text(F.lower(name), key, "email")
+    capital = lambda char, i: F.when(F.substr(name, i + 1, F.lit(1)).between("A", "Z"), F.upper(char)).otherwise(char)
+    return F.concat(F.array_join(F.transform(F.split(new, ""), capital), ""), F.substr(value, F.length(name) + 1, F.length(value)))
+
+
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the national digits are permuted."""
-    country = F.regexp_extract(value, r"^(\+\d{1,3})(?=[ .(-])", 1)
-    rest = F.substr(value, F.length(country) + 1, F.length(value))
-    return F.concat(country, _refilled(rest, permute_text(_digits(rest), key, "phone")))
+    """The calling code stays; the other digits are permuted, however the number is spaced."""
+    digits = _digits(value)
+    country = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise("")
+    return _refilled(value, F.concat(country, permute_text(F.substr(digits, F.length(country) + 1, F.length(digits)), key, "phone")))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -173,16 +203,17 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = _digits(value)
     octets = F.forall(F.split(value, r"\."), lambda p: p.cast("int") <= 255)
     day = F.datediff(_as_date(value), F.lit(FIRST_DAY).cast("date"))
-    name = F.substring_index(value, "@", 1)
+    run = F.regexp_extract(value, rf"^{CARD_RUN}(?!\d)", 0)
     # the value without a number that follows it
     form = F.regexp_extract(value, rf"^(?:{CARD_FORM})(?!\d)", 0)
     card = F.when((form != "") & (_luhn_sum(_digits(form), 1) % 10 == 0), form).otherwise(value)
     phone = F.when(F.length(digits) > 15, F.regexp_extract(value, r"^\+(?:[ .()-]*\d){8,15}(?!\d)", 0)).otherwise(value)
     after = lambda part: F.substr(value, F.length(part) + 1, F.length(value))
-    return (F.when(value.contains("@"), F.concat(permute_text(name, key, "email"), F.substr(value, F.length(name) + 1, F.length(value))))
+    return (F.when(value.contains("@"), _email(value, key))
             .when(value.rlike(_whole(IPV4)), F.when(octets, _ipv4(value, key)).otherwise(value))
             .when(value.rlike(_whole(DATE)), F.when(day.between(0, DAY_RADIX[0] * DAY_RADIX[1] - 1), _date(value, key)).otherwise(value))
             .when(value.rlike(_whole(SSN)), F.when(value.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"), _ssn(value, key)).otherwise(value))
+            .when(run != "", F.concat(_card_run(run, key), after(run)))
             .when(value.rlike(_whole(CARD)) & (_luhn_sum(_digits(card), 1) % 10 == 0), F.concat(_card(card, key), after(card)))
             .when(value.rlike(_whole(PHONE)) & F.length(_digits(phone)).between(8, 15), F.concat(_phone(phone, key), after(phone)))
             .otherwise(value))
@@ -195,12 +226,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     0 pseudonyms; texts of any length are handled whole.
     """
     body = F.col(text)
-    has = F.size("_old") > 0
-    rows = docs.withColumn("_old", F.when(body.rlike("[0-9@]"), F.regexp_extract_all(body, F.lit(CANDIDATE), 0)))
-    rows = rows.withColumn("_new", F.transform("_old", lambda v: pseudonym(v, key)))
-    changed = F.size(F.filter(F.zip_with("_old", "_new", lambda old, new: old != new), lambda x: x))
-    joined = F.array_join(F.zip_with(F.split(body, CANDIDATE, -1), "_new",
+    before, after = spare_name(docs, "_old"), spare_name(docs, "_new")
+    has = F.size(before) > 0
+    rows = docs.withColumn(before, F.when(body.rlike("[0-9@]"), F.regexp_extract_all(body, F.lit(CANDIDATE), 0)))
+    rows = rows.withColumn(after, F.transform(before, lambda v: pseudonym(v, key)))
+    changed = F.size(F.filter(F.zip_with(before, after, lambda old, new: old != new), lambda x: x))
+    joined = F.array_join(F.zip_with(F.split(body, CANDIDATE, -1), after,
                                      lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     return (rows.withColumns({"n_pseudonyms": F.when(has, changed).otherwise(0),
                               text: F.when(has, joined).otherwise(body)})
-            .drop("_old", "_new"))
+            .drop(before, after))

@@ -20,3 +20,11 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it, for a column that exists for a while."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
