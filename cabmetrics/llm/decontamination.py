@@ -3,7 +3,8 @@
 Every document is read in windows as long as the middle of each item.  A
 window's SimHash over its word pairs is looked up among the items with a
 multi-index: fingerprints within the radius agree in at least one of four
-blocks, but for a quarter of the radius.  Around each candidate, the whole item is then
+blocks, but for a quarter of the radius.  Each value of a block lists the items near it,
+so a window is compared with about one item in a hundred.  Around each candidate, the whole item is then
 compared exactly, by the weighted Jaccard similarity of five-word shingles.
 
 The middle leaves out a ninth at either end.  An item that keeps a similarity
@@ -97,6 +98,18 @@ class ItemIndex:
     items: list[Item]
     prints: np.ndarray
     tables: np.ndarray  # per block, whether a value lies near some item's
+    starts: np.ndarray  # per block, where the list of items near a value begins
+    lists: np.ndarray  # per block, the numbers of those items
+
+
+    def near(self, block: int, windows: np.ndarray, values: np.ndarray, prints: np.ndarray, radius: int) -> np.ndarray:
+        """Pairs of a window and an item, as one number, whose fingerprints lie within ``radius`` and whose ``block`` is close."""
+        first = self.starts[block].take(values)
+        count = self.starts[block].take(values.astype(np.int32) + 1) - first
+        window = np.repeat(windows, count)
+        item = self.lists[block].take(np.arange(len(window)) + np.repeat(first - np.cumsum(count) + count, count))
+        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= radius
+        return window[close] * len(self.items) + item[close]
 
 
 def _near_values(radius: int) -> np.ndarray:
@@ -147,10 +160,10 @@ def build_index(items: list[tuple[int, str]], size: int, radius: int) -> list[It
     out = []
     for width, members in sorted(groups.items()):
         prints = np.concatenate([next(window_prints(x, [width]))[1] for _, x in members])
-        tables = np.zeros((BLOCKS, 1 << BLOCK_BITS), bool)
-        for block, values in enumerate(prints.view(np.uint16).reshape(-1, BLOCKS).T):
-            tables[block][(values[:, None] ^ near).ravel()] = True
-        out.append(ItemIndex(width, [x for x, _ in members], prints, tables))
+        close = (prints.view(np.uint16).reshape(-1, BLOCKS, 1) ^ near).transpose(1, 0, 2).reshape(BLOCKS, -1)
+        starts = np.stack([np.searchsorted(np.sort(values), np.arange((1 << BLOCK_BITS) + 1)) for values in close]).astype(np.int32)
+        lists = (np.argsort(close, axis=1, kind="stable") // len(near)).astype(np.int32)
+        out.append(ItemIndex(width, [x for x, _ in members], prints, starts[:, 1:] > starts[:, :-1], starts, lists))
     return out
 
 
@@ -166,9 +179,10 @@ def candidates(words: np.ndarray, index: list[ItemIndex], radius: int) -> Iterat
             for b in range(1, BLOCKS):
                 hit |= group.tables[b].take(blocks[:, b])
             some = np.flatnonzero(hit)
-            close = np.bitwise_count(prints[some][:, None] ^ group.prints) <= radius
-            for i, which in zip(*np.nonzero(close)):
-                yield group.items[which], at + int(some[i])
+            pairs_found = [group.near(b, some, blocks[some, b], prints, radius) for b in range(BLOCKS)]
+            for pair in np.unique(np.concatenate(pairs_found)):
+                i, which = divmod(int(pair), len(group.items))
+                yield group.items[which], at + i
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8, radius: int = 11,

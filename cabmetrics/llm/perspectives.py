@@ -45,7 +45,7 @@ def render(turns: Iterable[dict], speaker: str, context_roles: Sequence[str]) ->
 
 
 def rotate_perspectives(turns: DataFrame, context_roles: Sequence[str] = ("system",),
-                        segment_turns: int = 512) -> DataFrame:
+                        segment_turns: int = 512, most_chars: int = 1 << 22) -> DataFrame:
     """One row per conversation, participant and segment.
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns
@@ -57,7 +57,8 @@ def rotate_perspectives(turns: DataFrame, context_roles: Sequence[str] = ("syste
     Exact repeats of a row count once.  Turns with the same number are ordered
     by role and text.  Turns without a number come last, in a segment of their
     own (``segment`` is NULL).  A turn without a role is shown as the user
-    ``unknown``, who is no participant.  A NULL text is an empty message.
+    ``unknown``, who is no participant.  A NULL text is an empty message.  Tasks hand on what they
+    rendered once it exceeds ``most_chars``.
     """
     said = (turns.select("conv_id", "turn", "role", "text").distinct()
             .withColumn("segment", F.floor(F.col("turn") / segment_turns)))
@@ -71,12 +72,17 @@ def rotate_perspectives(turns: DataFrame, context_roles: Sequence[str] = ("syste
     ship_package(turns.sparkSession)
 
     def rendered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["conv_id", "segment", "speaker", "n_turns", "text", "mask"]
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for row in batch.itertuples(index=False):
                 for speaker in row.speakers:
                     text, mask = render(row.turns, speaker, context)
                     rows.append((row.conv_id, row.segment, speaker, len(row.turns), text, mask))
-            yield pd.DataFrame(rows, columns=["conv_id", "segment", "speaker", "n_turns", "text", "mask"])
+                    size += len(text)
+                    if size > most_chars:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     return whole.mapInPandas(rendered, RENDERED.format(id=dict(turns.dtypes)["conv_id"]))

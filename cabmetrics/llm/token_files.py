@@ -92,8 +92,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
         measure, f"file string, doc_id {dict(files.dtypes)['doc_id']}, n_tokens long, ids_crc32 long"), "token-index")
     before = lambda window: F.coalesce(F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # one row per file is few enough for one task
-    ahead = rows.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")).select(
-        "file", before(Window.orderBy("file")).alias("before"))
+    ahead = rows.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"), F.min("doc_id").alias("first")).select(
+        "file", before(Window.orderBy("first", "file")).alias("before"))
     return (rows.withColumn("within", before(Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32")))
             .join(ahead, "file")
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))

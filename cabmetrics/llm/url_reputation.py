@@ -34,22 +34,24 @@ class UrlRule:
         return "/" + self.site.partition("/")[2]
 
 
+#: Suffixes of two labels under which names are registered; any other suffix is the last label.
+TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
+                      "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au",
+                      "org.uk")
+
+
 @dataclass(frozen=True)
 class Reputation:
     """``z``: width of the posterior bound in standard deviations.
     ``limit``: blocked share above which a host is refused.
     ``strengths``: least and greatest number of labelled pages that a parent's
-    share may count for; the number itself is fitted to the data."""
+    share may count for; the number itself is fitted to the data.
+    ``suffixes``: the suffixes of two labels, for example from a public suffix list."""
 
     z: float = 1.64
     limit: float = 0.5
     strengths: tuple[float, float] = (1.0, 1000.0)
-
-
-#: Suffixes of two labels under which names are registered; any other suffix is the last label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
-                      "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au",
-                      "org.uk")
+    suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES
 
 
 def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -99,7 +101,7 @@ def host_reputation(hosts: DataFrame, settings: Reputation = Reputation()) -> Da
     """
     labels = F.split(F.col("host"), r"\.")
     two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")
-    width = F.when(two.isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
+    width = F.when(two.isin(*settings.suffixes), 2).otherwise(1)
     tail = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
     named = hosts.withColumns({"suffix": tail(width), "domain": tail(width + 1)})
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]

@@ -95,7 +95,8 @@ class QueryBlock:
              pa.array(np.concatenate([x for _, x in self.best]))], ["query_id", "vec_id", "score"])
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, query_block: int = 16384, step: int = 16) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, query_block: int = 16384, step: int = 16,
+          slice_rows: int = 1 << 19) -> DataFrame:
     """The ``k`` candidates of ``vectors`` with the highest inner product for each row of ``queries``.
 
     Both have ``vec_id`` and an integer vector ``v``; a query never finds its
@@ -104,12 +105,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, query_block: int = 163
     vectors count as padded with zeros.  Scores must fit into 64 bits.
 
     Queries are dealt into blocks of about ``query_block``, candidates into
-    slices.  A task reads a block of queries, then streams a slice past it, and
+    slices of at most about ``slice_rows``.  A task reads a block of queries, then streams a slice past it, and
     returns at most ``k`` rows per query.
     """
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(1, -(-queries.count() // query_block))
-    slices = max(1, tasks // blocks)
+    slices = max(1, tasks // blocks, -(-vectors.count() // slice_rows))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     asked = queries.select(deal(blocks).alias("block"), every(slices).alias("slice"),

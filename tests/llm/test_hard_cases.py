@@ -1,10 +1,11 @@
 """Texts that strain the operators: very long values, chains of similar lines, columns named like their own."""
 
+import os
 import time
 
 import numpy as np
 
-from cabmetrics.llm import line_templates, pseudonyms
+from cabmetrics.llm import decontamination, line_templates, perspectives, pseudonyms, token_files, url_reputation
 
 
 def docs(spark, texts, **extra):
@@ -73,3 +74,63 @@ def test_a_very_long_token_takes_little_time(spark):
     got = line_templates.drop_recurring_lines(docs(spark, [long + " 7", long, long + " 8", None, ""])).orderBy("doc_id").collect()
     assert time.monotonic() - start < 60
     assert [len(r["text"] or "") for r in got] == [len(long) + 2, len(long), 0, 0, 0]
+
+
+def item_words(rng, n):
+    return " ".join(f"w{x}" for x in rng.integers(0, 3000, n))
+
+
+def test_item_index_finds_what_a_plain_comparison_finds():
+    rng = np.random.default_rng(8)
+    items = [(i, item_words(rng, 30)) for i in range(300)]
+    changed = [text.replace(" w1", " x", 1) for _, text in items[:100]]
+    data = np.frombuffer(" ".join(changed + [item_words(rng, 3000)]).encode(), np.uint8)
+    words, _ = decontamination.word_hashes(data, np.array([0, len(data)]))
+    index = decontamination.build_index(items, 5, 11)
+    got = sorted((item.id, at) for item, at in decontamination.candidates(words, index, 11))
+    want = []
+    for group in index:
+        _, prints = next(decontamination.window_prints(decontamination.shingles(words, 2), [group.width]))
+        near = np.bitwise_count(prints[:, None] ^ group.prints) <= 11
+        want += [(group.items[j].id, int(i)) for i, j in zip(*np.nonzero(near))]
+    assert got == sorted(want) and len({i for i, _ in got}) >= 95
+
+
+def test_many_items_do_not_slow_the_search_in_proportion():
+    rng = np.random.default_rng(9)
+    data = np.frombuffer(item_words(rng, 100_000).encode(), np.uint8)
+    words, _ = decontamination.word_hashes(data, np.array([0, len(data)]))
+    took = []
+    for n in (400, 8000):
+        index = decontamination.build_index([(i, item_words(rng, 30)) for i in range(n)], 5, 11)
+        start = time.process_time()
+        sum(1 for _ in decontamination.candidates(words, index, 11))
+        took.append(time.process_time() - start)
+    assert took[1] < 12 * took[0]
+
+
+def test_files_follow_their_documents_not_their_names(spark, work):
+    # Two files whose names sort against the order of their documents.
+    rows = [(5, [1, 2, 0]), (6, [3, 0])], [(1, [7, 7, 7, 0])]
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, "doc_id long, ids array<int>").coalesce(1).write.mode("append").orc(f"{work}/{i}")
+    for i in range(2):
+        name = next(f for f in os.listdir(f"{work}/{i}") if f.endswith(".orc"))
+        os.makedirs(f"{work}/all", exist_ok=True)
+        os.link(f"{work}/{i}/{name}", f"{work}/all/part-{i}.orc")
+    got = token_files.read_token_index(spark, f"{work}/all").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["start"]) for r in got] == [(1, 0), (5, 4), (6, 7)]
+
+
+def test_long_dialogues_are_handed_on_piece_by_piece(spark):
+    # A made-up conversation.
+    turns = spark.createDataFrame([(1, i, "ann" if i % 2 else "bob", f"turn {i} " * 50) for i in range(40)], "conv_id long, turn long, role string, text string")
+    ways = [perspectives.rotate_perspectives(turns, segment_turns=8, most_chars=n).drop("mask") for n in (1, 1 << 22)]
+    assert ways[0].count() == 10 and ways[0].exceptAll(ways[1]).isEmpty()
+    assert perspectives.rotate_perspectives(turns.limit(0)).count() == 0
+
+
+def test_suffixes_of_registered_names_are_a_setting(spark):
+    hosts = spark.createDataFrame([("a.b.co.zz", 1, 1, 0)], "host string, pages long, labelled long, blocked long")
+    domain = lambda **x: url_reputation.host_reputation(hosts, url_reputation.Reputation(**x)).first()["domain"]
+    assert domain() == "co.zz" and domain(suffixes=("co.zz",)) == "b.co.zz"
