@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.llm import decontamination, language_id, line_templates, simhash_dedup, word_bpe
 from cabmetrics.llm.jobs import tokenizer_file
-from cabmetrics.llm.tables import read_table, stored
+from cabmetrics.llm.tables import read_table, spare_name, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,8 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = language_id.predict(docs, model)
-    return named.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    own = {c: spare_name(docs, f"_{c}") for c in docs.columns if c in ("lang_pred", "score")}  # the prediction has such columns too
+    named = language_id.predict(docs.withColumnsRenamed(own), model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return named.drop("lang_pred", "score").withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
