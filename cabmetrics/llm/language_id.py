@@ -139,7 +139,8 @@ def train(labelled: DataFrame, order: int = 3, texts_per_language: int = 1000) -
     order_by = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # a language's smallest hashes lie below a bound that its size gives, so few ids are sorted
     enough = texts_per_language + 6 * texts_per_language ** 0.5 + 10
-    sizes = known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts"))
+    # one row per language, and the model itself holds all languages in memory
+    sizes = F.broadcast(known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts")))
     low = known.select("doc_id", "lang").join(sizes, F.col("lang") == F.col("of")).where(
         (F.xxhash64("doc_id").cast("double") + 2.0 ** 63) * F.col("texts") <= enough * 2.0 ** 64)
     chosen = (low.withColumn("place", F.row_number().over(order_by))
