@@ -6,7 +6,7 @@ table as earlier loads left it) and ``window_extracts.parquet`` (CSV records
 of the monthly extract files), and returns a DataFrame.  Jobs that load or
 rebuild tables never touch the inputs: they store new rows in a fresh folder
 under the shared checkpoint folder, beside the raw table.  Only jobs that change
-stored rows, or hand the table to a stream, copy it first.
+stored rows, or compare a table with its earlier state, copy it first.
 """
 
 from __future__ import annotations
@@ -257,14 +257,14 @@ def publish_named_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging, both marts and the anomaly results under names that other sessions find."""
     from cabmetrics.plans.named import publish
 
-    return publish(spark, f"{tables_dir}/loaded_trips.parquet", new_run_dir(spark, "named"))
+    return publish(spark, f"{tables_dir}/loaded_trips.parquet", new_run_dir(spark, "named", lasting=True))
 
 
 def refresh_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cabmetrics.plans.build import refresh_after_ingest as _refresh
 
-    work, target = fresh_raw_table(spark, tables_dir, "refresh")
-    return _refresh(spark, source_table(spark, tables_dir), target, FEBRUARY, work)
+    work, target, stored = beside_raw_table(spark, tables_dir, "refresh")
+    return _refresh(spark, source_table(spark, tables_dir), target, FEBRUARY, work, stored)
 
 
 def approx_unique_taxis_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -554,11 +554,11 @@ def stream_ingest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw table after the trip source, read as a stream, is loaded."""
     from cabmetrics.streaming.ingest import read_stream, start_stream_ingest
 
-    work, target = fresh_raw_table(spark, tables_dir, "stream-ingest")
+    work, target, stored = beside_raw_table(spark, tables_dir, "stream-ingest")
     query = start_stream_ingest(spark, read_stream(spark, f"{tables_dir}/taxi_trips.parquet"),
-                                target, f"{work}/checkpoint")
+                                target, f"{work}/checkpoint", stored=stored)
     query.awaitTermination()
-    return read_day_partitioned(spark, target)
+    return with_stored(read_day_partitioned(spark, target), stored)
 
 
 def stream_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

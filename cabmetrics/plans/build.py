@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmetrics.plans import ingest, marts
-from cabmetrics.sources.tables import overwrite_table, publish_view, read_day_partitioned
+from cabmetrics.sources.tables import overwrite_table, publish_view, read_day_partitioned, with_stored
 
 SUMMARY_MART = "mart_trips_summary"
 FEATURE_MART = "mart_anomaly_features"
@@ -40,11 +40,12 @@ def build_marts(spark: SparkSession, raw: DataFrame, mart_dir: str) -> Marts:
 
 
 def refresh_after_ingest(spark: SparkSession, source: DataFrame, target_path: str,
-                         start: dt.date, work_dir: str) -> DataFrame:
+                         start: dt.date, work_dir: str, stored: DataFrame | None = None) -> DataFrame:
     """Load one window, then replace the summary mart over the updated raw
-    table; returns the new summary."""
-    ingest.ingest_window(spark, source, target_path, start, f"{work_dir}/load")
-    raw = read_day_partitioned(spark, target_path)
+    table; returns the new summary.  ``stored`` holds rows of earlier loads that
+    lie elsewhere."""
+    ingest.ingest_window(spark, source, target_path, start, f"{work_dir}/load", stored=stored)
+    raw = with_stored(read_day_partitioned(spark, target_path), stored)
     return overwrite_table(marts.trips_summary(marts.stage_trips(raw)),
                            f"{work_dir}/{SUMMARY_MART}")
 

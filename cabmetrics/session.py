@@ -74,9 +74,18 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A folder name unique to this run, under the shared folder."""
-    return f"{shared_dir(spark)}/cabmetrics/{label}-{uuid.uuid4().hex[:12]}"
+_RUN_DIRS: dict[str, list[str]] = {}
+
+
+def new_run_dir(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A folder name unique to this run, under the shared folder.
+
+    ``remove_run_dirs`` removes it later, unless it is ``lasting``.
+    """
+    path = f"{shared_dir(spark)}/cabmetrics/{label}-{uuid.uuid4().hex[:12]}"
+    if not lasting:
+        _RUN_DIRS.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,6 +106,18 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def remove_run_dirs(spark: SparkSession) -> int:
+    """Remove the folders that jobs of this application stored tables in; returns how many there were.
+
+    Call it once results are saved or shown: DataFrames that jobs returned
+    earlier may read from these folders.  Published tables stay.
+    """
+    paths = [p for p in _RUN_DIRS.pop(spark.sparkContext.applicationId, []) if path_exists(spark, p)]
+    for path in paths:
+        delete_own_path(spark, path)
+    return len(paths)
+
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 

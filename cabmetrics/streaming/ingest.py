@@ -56,7 +56,7 @@ def _equal_unkeyed(target: DataFrame, staged: DataFrame) -> int:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_path: str,
-                state_dir: str, lo: dt.date, hi: dt.date) -> None:
+                state_dir: str, lo: dt.date, hi: dt.date, stored: DataFrame | None = None) -> None:
     """Merge one micro-batch into the target exactly once (see the module
     notes)."""
     done = f"{state_dir}/committed/batch={batch_id}"
@@ -76,7 +76,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_pat
             n = staged.count()
         else:
             kept = dedup_by_key(positive_filter(start_range(batch.select(*TRIP_COLUMNS), lo, hi)))
-            staged, n = stage_new_rows(spark, target_path, kept, staged_path)
+            staged, n = stage_new_rows(spark, target_path, kept, staged_path, stored=stored)
             spark.createDataFrame([(_equal_unkeyed(target, staged),)], "unkeyed bigint") \
                 .write.mode("overwrite").parquet(record)
         append_rows(staged, target_path, n)
@@ -86,14 +86,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_pat
 def start_stream_ingest(spark: SparkSession, source: DataFrame, target_path: str,
                         checkpoint_dir: str, first: str | dt.date = "2023-01-01",
                         last_day: str | dt.date = "2023-07-01",
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, stored: DataFrame | None = None) -> StreamingQuery:
     """Start the load; rows qualify when their UTC start date lies in
-    ``[first, last_day]`` and fare, miles and seconds are above 0."""
+    ``[first, last_day]`` and fare, miles and seconds are above 0.
+
+    ``stored`` holds rows of earlier loads that lie elsewhere; their keys are not inserted again."""
     lo, hi = as_date(first), as_date(last_day) + dt.timedelta(days=1)
     ensure_day_partitioned(spark, target_path)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, target_path, f"{checkpoint_dir}/batches", lo, hi)
+        apply_batch(spark, batch, batch_id, target_path, f"{checkpoint_dir}/batches", lo, hi, stored)
 
     writer = source.writeStream.foreachBatch(load_batch) \
         .option("checkpointLocation", f"{checkpoint_dir}/stream")

@@ -31,6 +31,24 @@ def test_streamed_summary_equals_batch_summary(spark, data_dir, work):
     assert spark_rows(current_summary(spark, f"{work}/changelog"), 9) == want
 
 
+def test_changelog_is_read_from_its_last_full_copy(spark, work, monkeypatch):
+    from cabmetrics.streaming import summary
+    from helpers import trip, trips_df
+
+    monkeypatch.setattr(summary, "SNAPSHOT_EVERY", 2)
+    rows = [trip(f"k{n}", "2023-01-02 10:00", taxi=f"t{n % 3}", company="A" if n == 0 else "B") for n in range(5)]
+    for n, row in enumerate(rows):
+        trips_df(spark, [row]).coalesce(1).write.mode("append").parquet(f"{work}/raw_files")
+        stream = read_stream(spark, f"{work}/raw_files", TRIP_SCHEMA)
+        start_stream_summary(spark, stream, f"{work}/changelog", f"{work}/ck").awaitTermination()
+        got = {r["company"]: (r["total_trips"], r["unique_taxis"]) for r in current_summary(spark, f"{work}/changelog").collect()}
+        assert got == ({"A": (1, 1)} if n == 0 else {"A": (1, 1), "B": (n, min(n, 3))})
+    log = spark.read.parquet(f"{work}/changelog")
+    assert "_taxi_set" not in log.columns
+    # batches 1 and 3 hold both companies, the others only the one that changed
+    assert {r["batch_id"]: r["count"] for r in log.groupBy("batch_id").count().collect()} == {0: 1, 1: 2, 2: 1, 3: 2, 4: 1}
+
+
 def test_streamed_load_inserts_each_new_key_once_and_restarts(spark, data_dir, work):
     tables = f"{data_dir}/sf0.001"
     source = spark.read.parquet(f"{tables}/taxi_trips.parquet")
