@@ -483,6 +483,11 @@ def demand_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.demand_gaps(staged(spark, tables_dir))
 
 
+def flow_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows between areas in the source's trips of May 2023 against those of April."""
+    return demand.flow_changes(marts.stage_trips(source_table(spark, tables_dir)), dt.date(2023, 4, 1), dt.date(2023, 5, 1))
+
+
 def area_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.area_ranking(spark, staged(spark, tables_dir), new_run_dir(spark, "areas"))
 

@@ -1,11 +1,14 @@
-"""Demand by area: hours with too few pickups, and where taxis end up."""
+"""Demand by area: hours with too few pickups, flows that changed, and where taxis end up."""
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmetrics.schema import START
+from cabmetrics.schema import KEY, START
 
 PICKUP, DROPOFF = "pickup_community_area", "dropoff_community_area"
 #: Makes the median absolute deviation of normal values equal their standard deviation.
@@ -37,6 +40,36 @@ def demand_gaps(staged: DataFrame, deviations: float = 3.0) -> DataFrame:
                          (F.col("trips") < F.col("usual_trips") - deviations * NORMAL * F.col("mad")).alias("is_gap"))
 
 
+def flow_changes(staged: DataFrame, earlier: dt.date, later: dt.date, deviations: float = 4.0) -> DataFrame:
+    """Flows between areas in two months, and whether they changed by more than they usually vary.
+
+    ``earlier`` and ``later`` are the first days of the months.  Trips per day are compared, so
+    the months' lengths do not matter; a trip delivered repeatedly counts once a
+    day.  ``deviations`` is the difference in standard errors beyond which a flow counts
+    as changed.  These come from the flow's variation from day to day, days without
+    trips included, but never from less than chance arrivals would show.  Rare flows
+    thus need a large change.  Every flow with a trip in either month has a row.
+    """
+    day = F.to_date(START)
+    lengths = {month: calendar.monthrange(month.year, month.month)[1] for month in (earlier, later)}
+    inside = [(F.col(START) >= F.lit(month).cast("timestamp")) & (F.col(START) < F.lit(month + dt.timedelta(days=n)).cast("timestamp"))
+              for month, n in lengths.items()]
+    daily = staged.where(f"{_known(PICKUP)} AND {_known(DROPOFF)} AND {KEY} IS NOT NULL").where(inside[0] | inside[1]) \
+        .groupBy(PICKUP, DROPOFF, day.alias("day")).agg(F.count_distinct(KEY).alias("n"))
+    sums, rate, error = [], {}, {}
+    for name, (month, days) in zip(("earlier", "later"), lengths.items()):
+        n = F.when(F.trunc("day", "month") == F.lit(month), F.col("n")).otherwise(0)
+        sums += [F.sum(n).alias(f"{name}_trips"), F.sum(n * n).alias(f"{name}_squares")]
+        total = F.col(f"{name}_trips")
+        rate[name] = total / days
+        variance = (days * F.col(f"{name}_squares") - total * total) / (days * (days - 1))
+        error[name] = F.greatest(variance, rate[name]) / days
+    change = (rate["later"] - rate["earlier"]) / F.sqrt(error["earlier"] + error["later"])
+    return daily.groupBy(PICKUP, DROPOFF).agg(*sums).select(
+        PICKUP, DROPOFF, "earlier_trips", "later_trips", (rate["later"] - rate["earlier"]).alias("change_per_day"),
+        change.alias("standard_errors"), (F.abs(change) > deviations).alias("changed"))
+
+
 def area_ranking(spark: SparkSession, staged: DataFrame, work_dir: str, damping: float = 0.85,
                  tolerance: float = 1e-8, steps: int = 5) -> DataFrame:
     """PageRank of the areas over the trips between them, with each area's arrivals.

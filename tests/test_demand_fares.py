@@ -24,6 +24,25 @@ def test_gap_is_an_hour_far_below_its_week(spark):
     assert [tuple(r) for r in got if r["is_gap"]] == [(1.0, dt.datetime(2023, 1, 23, 10), 0, 2.0, 0.0, True)]
 
 
+def test_flow_changed_when_it_moved_by_more_than_it_varies(spark):
+    def flow(pickup, month, per_day):
+        return [trip(f"{pickup}-{month}-{day}-{i}", f"2023-{month:02d}-{day + 1:02d} 10:00", pickup=pickup, dropoff=9.0)
+                for day, n in enumerate(per_day) for i in range(n)]
+
+    rows = flow(1.0, 4, [2] * 30) + flow(1.0, 5, [6] * 31)  # steady, then three times as many
+    rows += flow(2.0, 4, [0, 4] * 15) + flow(2.0, 5, [0, 6] * 15)  # varies more than it grew
+    rows += flow(3.0, 5, [1])  # new, but a single trip
+    rows += [rows[0]] * 50 + [trip(None, "2023-04-02 10:00", pickup=1.0, dropoff=9.0), trip("june", "2023-06-01 00:00", pickup=4.0)]
+    got = {r["pickup_community_area"]: r for r in demand.flow_changes(staged(spark, rows), dt.date(2023, 4, 1), dt.date(2023, 5, 1)).collect()}
+    assert {a: (r["earlier_trips"], r["later_trips"], r["changed"]) for a, r in got.items()} == {
+        1.0: (60, 186, True), 2.0: (60, 90, False), 3.0: (0, 1, False)}
+    # steady flows vary less than chance would, so chance sets the error: 2 / 30 and 6 / 31
+    assert got[1.0]["change_per_day"] == 4 and abs(got[1.0]["standard_errors"] - 4 / (2 / 30 + 6 / 31) ** 0.5) < 1e-12
+    # varying ones by their own days
+    error = np.var([0, 4] * 15, ddof=1) / 30 + np.var([0, 6] * 15 + [0], ddof=1) / 31
+    assert abs(got[2.0]["standard_errors"] - (90 / 31 - 2) / error ** 0.5) < 1e-12
+
+
 def plain_ranks(moves, steps=500):
     areas = sorted({a for pair in moves for a in pair})
     flow = np.zeros((len(areas), len(areas)))
