@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmetrics.schema import KEY, PARTITION_COLUMN, START, TRIP_COLUMNS, TRIP_SCHEMA
+from cabmetrics.functions.scalar import packed_id, plain_id
+from cabmetrics.schema import ID_COLUMNS, KEY, PARTITION_COLUMN, START, TRIP_COLUMNS, TRIP_SCHEMA
 from cabmetrics.session import path_exists
 
 RAW_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.DateType(), True)])
@@ -25,6 +26,16 @@ ROWS_PER_FILE = 1_000_000
 MIN_ROWS_PER_TASK = 1_000
 
 
+def pack_ids(df: DataFrame) -> DataFrame:
+    """Ids as bytes, for rows about to be shuffled: they make up most of a row."""
+    return df.withColumns({c: packed_id(c) for c in ID_COLUMNS if dict(df.dtypes).get(c) == "string"})
+
+
+def unpack_ids(df: DataFrame) -> DataFrame:
+    """Undo ``pack_ids``."""
+    return df.withColumns({c: plain_id(c) for c in ID_COLUMNS if dict(df.dtypes).get(c) == "binary"})
+
+
 def with_trip_date(df: DataFrame, ts_col: str = START) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(ts_col)))
 
@@ -50,8 +61,8 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str = "append",
     n = df.count() if rows is None else rows
     spread = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / MIN_ROWS_PER_TASK))
     parts = max(1, math.ceil(n / rows_per_file), spread)
-    out = with_trip_date(df.select(*TRIP_COLUMNS))
-    out.repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col(KEY)) \
+    out = pack_ids(with_trip_date(df.select(*TRIP_COLUMNS)))
+    unpack_ids(out.repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col(KEY))) \
         .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path)
 
 

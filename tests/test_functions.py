@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from cabmetrics.functions.scalar import packed_id, plain_id
 from cabmetrics.functions import round_ratio, round_to
 from cabmetrics.plans.marts import anomaly_features, stage_trips, trip_metrics
 from helpers import trip, trips_df
@@ -60,3 +61,13 @@ def test_round_ratio_is_exact_half_away_from_zero(spark):
     df = spark.createDataFrame([(201, 2), (-201, 2), (199, 2), (1, 3), (5, 3), (10**17 + 1, 2)], "n long, d long")
     got = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"))).collect()]
     assert got == [101, -101, 100, 0, 2, 5 * 10**16 + 1]
+
+
+def test_packed_ids_come_back_unchanged_and_take_half_the_room(spark):
+    # made-up ids: digests in small and capital digits, of odd length, and plain words
+    ids = ["ab" * 20, "0f" * 64, "AB" * 20, "a" * 41, "x" * 40, "", "007", "NA", "é", "ab", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
+    rows = df.select("id", "packed", plain_id("packed").alias("plain")).collect()
+    assert [r["plain"] for r in rows] == ids
+    assert [len(r["packed"]) for r in rows[:2]] == [21, 65]
+    assert len({bytes(r["packed"]) for r in rows[:-1]}) == len(ids) - 1

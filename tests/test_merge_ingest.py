@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabmetrics import session
+from cabmetrics.operators import merge
 from cabmetrics.operators.merge import merge_insert_only
 from cabmetrics.operators.quality import ValidationError
 from cabmetrics.plans import ingest
@@ -168,3 +169,20 @@ def test_lock_of_a_live_writer_is_respected(spark, work):
     finally:
         spark.conf.unset("spark.cabmetrics.lockSeconds")
     assert order == ["first", "other"]
+
+
+def test_load_shuffles_its_rows_once(spark):
+    rows = ingest.tagged_batches(source_rows(spark), ["2023-01-01", "2023-02-01", "2023-03-01"])
+    plan = merge.first_rows(rows, group_col="window_start")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Sort" not in plan[plan.index("Exchange "):]
+
+
+def test_busy_keys_are_thinned_before_the_shuffle_with_the_same_rows(spark, monkeypatch):
+    src = source_rows(spark).unionByName(trips_df(spark, [trip("k1", f"2023-0{m}-{d:02d} 10:00") for m in (1, 2, 3) for d in range(1, 28)]))
+    rows = ingest.tagged_batches(src, ["2023-01-01", "2023-02-01", "2023-03-01"])
+    known = src.where("unique_key = 'k7'")
+    plain = merge.first_rows(rows, known, "window_start")
+    monkeypatch.setattr(merge, "BUSY_ROWS", 50)
+    thinned = merge.first_rows(rows, known, "window_start")
+    assert "Union" in thinned._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, plain.collect())) == sorted(map(str, thinned.collect()))
