@@ -20,7 +20,7 @@ from cabmetrics.operators import iforest, treeshap
 from cabmetrics.operators.sampling import exact_percentile, sample_exact
 from cabmetrics.plans import marts
 from cabmetrics.schema import KEY, MODEL_FEATURES, RESULT_COLUMNS
-from cabmetrics.sources.tables import overwrite_table
+from cabmetrics.sources.tables import overwrite_table, pack_ids, unpack_ids
 
 log = logging.getLogger("cabmetrics.detect")
 
@@ -74,9 +74,9 @@ def score(model: Model, work_dir: str, keep: tuple[str, ...] = (KEY,), rows: Dat
 
     ``rows`` is a feature matrix with more columns than the model's input holds."""
     path = f"{work_dir}/scores"
-    iforest.score(model.inputs if rows is None else rows, model.nodes_local, MODEL_FEATURES, keep) \
+    pack_ids(iforest.score(model.inputs if rows is None else rows, model.nodes_local, MODEL_FEATURES, keep)) \
         .write.mode("overwrite").parquet(path)
-    return model.inputs.sparkSession.read.parquet(path)
+    return unpack_ids(model.inputs.sparkSession.read.parquet(path))
 
 
 def contamination_offset(scores: DataFrame, contamination: float = 0.05) -> tuple[int, float, int]:

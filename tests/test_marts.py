@@ -51,3 +51,10 @@ def test_feature_mart_edge_cases(spark):
     fm = feature_matrix(anomaly_features(stage_trips(const_miles))).collect()
     assert len(fm) == 3 and all(r["miles_zscore"] == 0.0 for r in fm)
     assert {r["trip_hour"] for r in fm} == {10.0, 11.0, 12.0}
+
+
+def test_summary_shuffles_sums_per_group_not_per_taxi(spark):
+    plan = trips_summary(stage_trips(trips_df(spark, [trip("a", "2023-01-01 00:00")])))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and sum("taxi_id" in line for line in exchanges) == 1
+    assert "partial_count(distinct" not in plan and "_fare_units" not in plan[plan.rindex("Exchange hashpartitioning"):]
