@@ -17,7 +17,8 @@ from cabmetrics.operators.filters import positive_filter
 from cabmetrics.plans.marts import stage_trips, trips_summary
 from cabmetrics.schema import KEY, PARTITION_COLUMN, TRIP_COLUMNS
 from cabmetrics.session import exclusive, path_exists
-from cabmetrics.sources.tables import RAW_SCHEMA, read_day_partitioned, with_trip_date, write_day_partitioned
+from cabmetrics.sources.tables import (RAW_SCHEMA, pack_ids, read_day_partitioned, unpack_ids, with_trip_date,
+                                       write_day_partitioned)
 
 
 def _on(days: Iterable[dt.date | None]) -> Column:
@@ -68,9 +69,8 @@ def correct_stored_trips(spark: SparkSession, source: DataFrame, target_path: st
     """
     with exclusive(spark, target_path):
         table = read_day_partitioned(spark, target_path, with_date=True)
-        current = source.select(*TRIP_COLUMNS).distinct()
-        equal = [table[c].eqNullSafe(current[c]) for c in TRIP_COLUMNS]
-        stale = table.where(F.col(KEY).isNotNull()).join(current, equal, "left_anti")
+        keyed, current = pack_ids(table.where(F.col(KEY).isNotNull())), pack_ids(source.select(*TRIP_COLUMNS))
+        stale = unpack_ids(keyed.join(current, [keyed[c].eqNullSafe(current[c]) for c in TRIP_COLUMNS], "left_anti"))
         stale.write.mode("overwrite").parquet(f"{work_dir}/stale")
         stale = spark.read.schema(RAW_SCHEMA).parquet(f"{work_dir}/stale")
 

@@ -82,3 +82,14 @@ def test_summary_after_a_load_counts_old_and_new_trips(spark, work):
     source = trips_df(spark, [trip("a", "2023-02-02 10:00", total=99.0), trip("b", "2023-02-02 10:30", total=5.5), trip("c", "2023-04-02 10:00")])
     got = refresh_after_ingest(spark, source, raw, dt.date(2023, 2, 1), f"{work}/run").collect()
     assert [(r["trip_date"].day, r["total_trips"], r["total_revenue"]) for r in got] == [(2, 2, 15.5)]
+
+
+def test_correction_compares_whole_rows_after_one_shuffle_of_the_source(spark, work):
+    target = f"{work}/raw"
+    digest = "ab" * 20  # a made-up key in the form of a digest
+    old = [trip(digest, "2023-01-02 10:00", fare=5.0), trip("gone", "2023-01-02 11:00"), trip("same", "2023-01-03 10:00", tips=None)]
+    copy_to_day_partitioned(trips_df(spark, old), target)
+    source = trips_df(spark, [trip(digest, "2023-01-04 10:00", fare=6.0), *[trip("same", "2023-01-03 10:00", tips=None)] * 3])
+    upkeep.correct_stored_trips(spark, source, target, f"{work}/c")
+    got = read_day_partitioned(spark, target).select("unique_key", "fare", "tips").collect()
+    assert sorted(map(tuple, got)) == [(digest, 6.0, 1.0), ("same", 10.0, None)]
