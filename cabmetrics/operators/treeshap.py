@@ -40,6 +40,8 @@ from pyspark.sql import types as T
 from cabmetrics.operators.iforest import average_path
 from cabmetrics.session import ship_package
 
+LEAVES_AT_ONCE = 256  # tabulated together; all at once would take many times the table's memory
+
 
 @dataclass
 class LeafTables:
@@ -139,10 +141,12 @@ def build_tables(nodes: pd.DataFrame, feature_cols: Sequence[str]) -> LeafTables
         feats = [np.flatnonzero(leaves[k]["on_path"]) for k in members]
         z = np.stack([leaves[k]["z"][f] for k, f in zip(members, feats)])
         h = np.array([leaves[k]["h"] for k in members])
-        phi = _pattern_table(int(d), z, h)                    # [m, 2**d, d]
-        for row, (k, f) in enumerate(zip(members, feats)):
-            local = sum(((g >> int(fk)) & 1) << j for j, fk in enumerate(f))   # [G]
-            table[k][:, f] = phi[row][local]
+        for s in range(0, len(members), LEAVES_AT_ONCE):
+            part = slice(s, s + LEAVES_AT_ONCE)
+            phi = _pattern_table(int(d), z[part], h[part])    # [m, 2**d, d]
+            for row, (k, f) in enumerate(zip(members[part], feats[part])):
+                local = sum(((g >> int(fk)) & 1) << j for j, fk in enumerate(f))   # [G]
+                table[k][:, f] = phi[row][local]
     base = sum(lf["h"] * lf["weight"] for lf in leaves) / n_trees
     return LeafTables(levels, len(nodes), leaf_index, table.reshape(L * G, nf), base, n_trees)
 
@@ -161,8 +165,9 @@ def tables_cached(nodes: pd.DataFrame, feature_cols: Sequence[str]) -> LeafTable
     return _TABLES[key]
 
 
-def explain(tables: LeafTables, X: np.ndarray, chunk: int = 256) -> np.ndarray:
-    """Attributions ``[n, F]`` of the rows of ``X``.
+def explain(tables: LeafTables, X: np.ndarray, chunk: int = 32) -> np.ndarray:
+    """Attributions ``[n, F]`` of the rows of ``X``, ``chunk`` rows at a time: a row
+    takes a third of a megabyte here.
 
     All trees are walked together, one depth at a time: a node's mask marks
     the features whose conditions on the path to it the row breaks.  Each

@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from cabmetrics.operators.iforest import compile_forest, fit_forest, path_lengths, score
@@ -43,3 +46,20 @@ def test_distributed_values_and_importance(spark):
     assert [r["rank"] for r in imp] == list(range(1, 8))
     assert all(a["importance"] >= b["importance"] for a, b in zip(imp, imp[1:]))
     assert all(r["importance"] >= 0 for r in imp)
+
+
+def test_explaining_takes_little_memory_beside_the_tables():
+    rng, rows = np.random.default_rng(1), []
+    for tree in range(40):
+        for node in range(1, 128):  # full trees of 64 leaves
+            inner = node < 64
+            rows.append((tree, node, node.bit_length() - 1, "abcdefg"[rng.integers(7)] if inner else None, rng.normal() if inner else None, 256 >> (node.bit_length() - 1)))
+    nodes = pd.DataFrame(rows, columns=["tree_id", "node_id", "depth", "feature", "threshold", "n_samples"])
+    tracemalloc.start()
+    try:
+        tables = build_tables(nodes, list("abcdefg"))
+        explain(tables, rng.normal(size=(300, 7)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * tables.table.nbytes
