@@ -1,3 +1,4 @@
+import os
 import threading
 import time
 
@@ -186,3 +187,11 @@ def test_busy_keys_are_thinned_before_the_shuffle_with_the_same_rows(spark, monk
     thinned = merge.first_rows(rows, known, "window_start")
     assert "Union" in thinned._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, plain.collect())) == sorted(map(str, thinned.collect()))
+
+
+def test_backfill_stages_its_batches_once_with_short_ids(spark, work):
+    res = ingest.backfill(spark, source_rows(spark), f"{work}/raw", f"{work}/run", "2023-01-01", "2023-03-01")
+    assert os.listdir(f"{work}/run") == ["dedup_batches"]
+    staged = spark.read.parquet(f"{work}/run/dedup_batches")
+    assert dict(staged.dtypes)["unique_key"] == dict(staged.dtypes)["taxi_id"] == "binary"
+    assert staged.where("is_new").count() == res.inserted.count() == read_day_partitioned(spark, f"{work}/raw").count()
