@@ -195,3 +195,12 @@ def test_backfill_stages_its_batches_once_with_short_ids(spark, work):
     staged = spark.read.parquet(f"{work}/run/dedup_batches")
     assert dict(staged.dtypes)["unique_key"] == dict(staged.dtypes)["taxi_id"] == "binary"
     assert staged.where("is_new").count() == res.inserted.count() == read_day_partitioned(spark, f"{work}/raw").count()
+
+
+def test_window_counts_do_not_change_when_the_table_grows(spark, work):
+    src, target = source_rows(spark), f"{work}/raw"
+    counts = ingest.backfill(spark, src, target, f"{work}/r1", "2023-01-01", "2023-03-01").counts
+    before = sorted(map(tuple, counts.collect()))
+    ingest.backfill(spark, src, target, f"{work}/r2", "2023-01-01", "2023-03-01")
+    assert sorted(map(tuple, counts.collect())) == before
+    assert "Join" not in counts._jdf.queryExecution().executedPlan().toString()
