@@ -204,3 +204,8 @@ def test_window_counts_do_not_change_when_the_table_grows(spark, work):
     ingest.backfill(spark, src, target, f"{work}/r2", "2023-01-01", "2023-03-01")
     assert sorted(map(tuple, counts.collect())) == before
     assert "Join" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parallel_loads_stage_short_ids(spark, work):
+    ingest.parallel_backfill(spark, source_rows(spark), f"{work}/raw", ["2023-01-01", "2023-02-01", "2023-03-01"], work)
+    assert dict(spark.read.parquet(f"{work}/window-2023-02-01").dtypes)["taxi_id"] == "binary"
