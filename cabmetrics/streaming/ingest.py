@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
-from cabmetrics.operators.dedup import dedup_by_key
 from cabmetrics.operators.filters import as_date, positive_filter, start_range
-from cabmetrics.operators.merge import append_rows, new_rows, stage_new_rows
+from cabmetrics.operators.merge import append_rows, new_rows, stage_batches, staged_rows
 from cabmetrics.schema import KEY, TRIP_COLUMNS, TRIP_SCHEMA
 from cabmetrics.session import exclusive, path_exists
-from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned
+from cabmetrics.sources.tables import ensure_day_partitioned, read_day_partitioned, with_stored
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEMA,
@@ -67,7 +66,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_pat
     with exclusive(spark, target_path):
         target = read_day_partitioned(spark, target_path)
         if path_exists(spark, f"{record}/_SUCCESS"):
-            staged = spark.read.parquet(staged_path)
+            staged = staged_rows(spark, staged_path)
             missing = new_rows(staged, target)
             if _equal_unkeyed(target, staged) > spark.read.parquet(record).first()["unkeyed"]:
                 missing = missing.where(F.col(KEY).isNotNull())
@@ -75,8 +74,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_pat
             staged = spark.read.parquet(f"{staged_path}-missing")
             n = staged.count()
         else:
-            kept = dedup_by_key(positive_filter(start_range(batch.select(*TRIP_COLUMNS), lo, hi)))
-            staged, n = stage_new_rows(spark, target_path, kept, staged_path, stored=stored)
+            fit = positive_filter(start_range(batch.select(*TRIP_COLUMNS), lo, hi))
+            staged = stage_batches(spark, fit, staged_path, with_stored(target, stored))
+            n = staged.count()
             spark.createDataFrame([(_equal_unkeyed(target, staged),)], "unkeyed bigint") \
                 .write.mode("overwrite").parquet(record)
         append_rows(staged, target_path, n)

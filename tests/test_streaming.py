@@ -137,3 +137,14 @@ def test_batch_stored_in_part_is_completed_by_its_replay(spark, work, monkeypatc
     stream_ingest.apply_batch(spark, batch, *args)
     keys = sorted(str(r[0]) for r in read_day_partitioned(spark, target).select("unique_key").collect())
     assert keys == ["None", "a", "b", "old"]
+
+
+def test_streamed_load_stages_only_new_rows_with_short_ids(spark, work):
+    from helpers import trip, trips_df
+
+    trips_df(spark, [trip(k, "2023-01-02 10:00") for k in ("a", "b", "b")]).write.parquet(f"{work}/files")
+    old = trips_df(spark, [trip("a", "2023-01-01 10:00")])
+    start_stream_ingest(spark, read_stream(spark, f"{work}/files", TRIP_SCHEMA), f"{work}/raw", f"{work}/ck", stored=old).awaitTermination()
+    staged = spark.read.parquet(f"{work}/ck/batches/inserted/batch=0")
+    assert staged.count() == 1 and dict(staged.dtypes)["unique_key"] == "binary"
+    assert [r["unique_key"] for r in read_day_partitioned(spark, f"{work}/raw").collect()] == ["b"]
