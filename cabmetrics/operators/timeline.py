@@ -37,12 +37,8 @@ def _width(level: Column) -> Column:
     return F.call_function("shiftleft", F.lit(HOUR), 2 * level)
 
 
-def overlapping_pairs(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Pairs of a key's rows whose times from ``start`` to ``end`` overlap, each pair once.
-
-    Times are microseconds.  Returns ``key`` and the other columns of both rows with
-    the prefixes ``first_`` and ``second_``: first comes the earlier start, then the
-    smaller ``name``.  Rows with the same ``name`` form no pair.
+def _neighbours(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame, list[str], Column]:
+    """Both sides of the pairs that ``overlapping_pairs`` describes, the columns they share and when they pair.
 
     Of two overlapping rows, one holds the start of the other.  A row is filed under
     the few buckets it touches, whose width fits its length, and each start looks
@@ -64,5 +60,32 @@ def overlapping_pairs(rows: DataFrame, key: str, name: str) -> DataFrame:
     second = second.select(*where, *[F.col(c).alias(f"second_{c}") for c in others])
     a, b = F.col(f"first_{name}"), F.col(f"second_{name}")
     start, later = F.col("first_start"), F.col("second_start")
-    return first.join(second, where).where(
-        (later < F.col("first_end")) & ((start < later) | ((start == later) & (a < b))) & (a != b)).drop("_level", "_bucket")
+    return first, second, where, (later < F.col("first_end")) & ((start < later) | ((start == later) & (a < b))) & (a != b)
+
+
+def overlapping_pairs(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Pairs of a key's rows whose times from ``start`` to ``end`` overlap, each pair once.
+
+    Times are microseconds.  Returns ``key`` and the other columns of both rows with
+    the prefixes ``first_`` and ``second_``: first comes the earlier start, then the
+    smaller ``name``.  Rows with the same ``name`` form no pair.
+    """
+    first, second, where, paired = _neighbours(rows, key, name)
+    return first.join(second, where).where(paired).drop("_level", "_bucket")
+
+
+def overlapping_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The distinct rows that are part of any of the ``overlapping_pairs``.
+
+    Pairs are not listed: a busy key has far more of them than rows.
+    """
+    first, second, where, paired = _neighbours(rows, key, name)
+
+    def found(side: DataFrame, other: DataFrame, prefix: str) -> DataFrame:
+        for c in where:
+            other = other.withColumnRenamed(c, f"_other_{c}")
+        same = [F.col(c) == F.col(f"_other_{c}") for c in where]
+        return side.join(other, [*same, paired], "left_semi").select(
+            *[F.col(c if c == key else f"{prefix}_{c}").alias(c) for c in rows.columns])
+
+    return found(first, second, "first").unionByName(found(second, first, "second")).distinct()

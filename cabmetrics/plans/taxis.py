@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.operators.timeline import HOUR, overlapping_pairs, running_max
+from cabmetrics.operators.timeline import HOUR, overlapping_pairs, overlapping_rows, running_max
 from cabmetrics.plans.audits import fare_versus_route
 from cabmetrics.plans.marts import grid_parts, grid_sum, merged_parts
 from cabmetrics.schema import END, KEY, START
@@ -84,9 +84,7 @@ def suspect_taxis(staged: DataFrame, flagged: DataFrame, inflated: float = 2.0)
     ``flagged`` has ``taxi_id`` and ``is_anomaly`` of each scored trip.
     """
     spans = _spans(staged).groupBy("taxi_id", "key", "start", "end").agg(F.count(F.lit(1)).alias("copies"))
-    pairs = overlapping_pairs(spans, "taxi_id", "key")
-    side = lambda name: pairs.select("taxi_id", *[F.col(f"{name}_{c}").alias(c) for c in ("key", "start", "end", "copies")])
-    involved = side("first").unionByName(side("second")).distinct()
+    involved = overlapping_rows(spans, "taxi_id", "key")
     count = lambda name, x: {"trips": F.lit(0), "flagged_trips": F.lit(0), "overlapping_trips": F.lit(0), "inflated_trips": F.lit(0)} | {name: x}
     part = lambda df, name, x: df.select("taxi_id", *[c.cast("long").alias(n) for n, c in count(name, x).items()])
     signs = (part(staged, "trips", F.lit(1))

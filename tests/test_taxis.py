@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cabmetrics.operators.timeline import overlapping_pairs, overlapping_rows
 from cabmetrics.operators.timeline import running_max
 from cabmetrics.plans import taxis
 from cabmetrics.plans.marts import stage_trips
@@ -126,3 +127,15 @@ def test_signs_of_fraud_are_counted_per_taxi(spark):
 def test_no_trips(spark):
     none = staged(spark, [trip("a", at(0), taxi=None)]).where(F.lit(False))
     assert taxis.taxi_shifts(none).count() == taxis.overlapping_trips(none).count() == taxis.empty_runs(none).count() == 0
+
+
+def test_rows_in_a_pair_are_found_without_listing_pairs(spark):
+    rows = spark.createDataFrame([("t", f"k{i % 37}", i * 7 * 60_000_000, (i * 7 + (i * i) % 23) * 60_000_000) for i in range(120)]
+                                 + [("u", "a", 0, 10), ("u", "a", 5, 20), ("u", "b", 20, 30)], "taxi string, key string, start long, end long")
+    pairs = overlapping_pairs(rows, "taxi", "key")
+    sides = [pairs.select("taxi", *[F.col(f"{s}_{c}").alias(c) for c in ("key", "start", "end")]) for s in ("first", "second")]
+    found = overlapping_rows(rows, "taxi", "key")
+    want = sorted(map(tuple, sides[0].union(sides[1]).distinct().collect()))
+    assert 0 < len(want) < 120 and sorted(map(tuple, found.collect())) == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2 and "Join Inner" not in plan
