@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from cabmetrics.operators.dedup import dedup_by_key, row_order
 from cabmetrics.schema import KEY, TRIP_COLUMNS
 from cabmetrics.session import delete_own_path, exclusive
-from cabmetrics.sources.tables import (ensure_day_partitioned, pack_ids, read_day_partitioned, unpack_ids,
-                                       with_stored, write_day_partitioned)
+from cabmetrics.sources.tables import (COMPACT, ensure_day_partitioned, pack_ids, read_day_partitioned,
+                                       unpack_ids, with_stored, write_day_partitioned)
 
 # Keys are counted in so many slots; a slot is busy from so many rows on.
 KEY_SLOTS = 4096
@@ -87,7 +87,7 @@ def first_rows(rows: DataFrame, stored: DataFrame | None = None, group_col: str
 def stage_batches(spark: SparkSession, rows: DataFrame, staging_path: str, stored: DataFrame | None = None,
                   group_col: str | None = None) -> DataFrame:
     """The ``first_rows`` of a load's batches, written once to ``staging_path`` and read back."""
-    first_rows(rows, stored, group_col).write.mode("overwrite").parquet(staging_path)
+    first_rows(rows, stored, group_col).write.mode("overwrite").options(**COMPACT).parquet(staging_path)
     return staged_rows(spark, staging_path)
 
 
@@ -113,9 +113,9 @@ def stage_new_rows(spark: SparkSession, target_path: str, batch: DataFrame, stag
     batch_path = f"{staging_path}-batch"
     batch = pack_ids(batch.select(*staged_cols))
     if not batch_is_stored:
-        batch.write.mode("overwrite").parquet(batch_path)
+        batch.write.mode("overwrite").options(**COMPACT).parquet(batch_path)
         batch = spark.read.parquet(batch_path)
-    new_rows(batch, pack_ids(target.select(key)), key).write.mode("overwrite").parquet(staging_path)
+    new_rows(batch, pack_ids(target.select(key)), key).write.mode("overwrite").options(**COMPACT).parquet(staging_path)
     if not batch_is_stored:
         delete_own_path(spark, batch_path)
     inserted = staged_rows(spark, staging_path)

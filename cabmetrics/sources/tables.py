@@ -25,6 +25,10 @@ RAW_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField(PARTITION_COLUMN,
 ROWS_PER_FILE = 1_000_000
 MIN_ROWS_PER_TASK = 1_000
 
+# Thousands of taxis have long ids that repeat all the time.  Past the usual 1 MB of distinct
+# values, Parquet would write them out for every row.
+COMPACT = {"compression": "zstd", "parquet.dictionary.page.size": str(32 * 1024 * 1024)}
+
 
 def pack_ids(df: DataFrame) -> DataFrame:
     """Ids as bytes, for rows about to be shuffled: they make up most of a row."""
@@ -55,15 +59,18 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str = "append",
     or a few neighbouring days, so files per day stay few, and a day that
     holds a third of the rows is still split across tasks.  There are enough
     tasks to keep files near ``rows_per_file`` rows and, for small writes, to
-    use every core.  ``rows`` is the row count when the caller knows it.
+    use every core.  Within a day, a taxi's trips lie together, so that its id takes
+    little room.  ``rows`` is the row count when the caller knows it.
     Mode ``overwrite`` replaces the days that ``df`` has rows for and no others.
     """
     n = df.count() if rows is None else rows
     spread = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / MIN_ROWS_PER_TASK))
     parts = max(1, math.ceil(n / rows_per_file), spread)
     out = pack_ids(with_trip_date(df.select(*TRIP_COLUMNS)))
-    unpack_ids(out.repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col(KEY))) \
-        .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path)
+    dealt = out.repartitionByRange(parts, F.col(PARTITION_COLUMN), F.col(KEY)) \
+        .sortWithinPartitions(PARTITION_COLUMN, "taxi_id")
+    unpack_ids(dealt).write.mode(mode).options(**COMPACT).option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_day_partitioned(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:

@@ -1,7 +1,9 @@
+import glob
 import os
 import threading
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from cabmetrics.operators.merge import merge_insert_only
 from cabmetrics.operators.quality import ValidationError
 from cabmetrics.plans import ingest
 from cabmetrics.schema import TRIP_COLUMNS
-from cabmetrics.sources.tables import copy_to_day_partitioned, read_day_partitioned
+from cabmetrics.sources.tables import copy_to_day_partitioned, read_day_partitioned, write_day_partitioned
 from helpers import trip, trips_df
 
 
@@ -209,3 +211,14 @@ def test_window_counts_do_not_change_when_the_table_grows(spark, work):
 def test_parallel_loads_stage_short_ids(spark, work):
     ingest.parallel_backfill(spark, source_rows(spark), f"{work}/raw", ["2023-01-01", "2023-02-01", "2023-03-01"], work)
     assert dict(spark.read.parquet(f"{work}/window-2023-02-01").dtypes)["taxi_id"] == "binary"
+
+
+def test_taxi_ids_are_stored_once_per_file_not_once_per_trip(spark, work):
+    ids = {"unique_key": F.sha1(F.col("id").cast("string")), "taxi_id": F.sha2((F.col("id") % 30_000).cast("string"), 512)}
+    trips = spark.range(150_000).crossJoin(trips_df(spark, [trip("k", "2023-01-02 10:00")])).withColumns(ids).select(*TRIP_COLUMNS)
+    merge.stage_batches(spark, trips.coalesce(1), f"{work}/staged")
+    write_day_partitioned(trips, f"{work}/raw")
+    for table in ("staged", "raw"):
+        files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{work}/{table}/**/*.parquet", recursive=True)]
+        sizes = [f.row_group(g).column(TRIP_COLUMNS.index("taxi_id")).total_compressed_size for f in files for g in range(f.num_row_groups)]
+        assert sum(f.num_rows for f in files) == 150_000 and sum(sizes) < 150_000 * 64 * 0.9, (table, sizes)
