@@ -29,6 +29,15 @@ from cabmetrics.sources.tables import (COMPACT, ensure_day_partitioned, pack_ids
 KEY_SLOTS = 4096
 BUSY_ROWS = 100_000
 
+# So many keys fit into each executor's memory.
+BROADCAST_KEYS = 2_000_000
+
+
+def shared_keys(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
+    """The target's keys that the batch has too."""
+    keys = target.select(key).where(F.col(key).isNotNull())
+    return keys.join(batch.select(key).where(F.col(key).isNotNull()), on=key, how="left_semi")
+
 
 def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """Batch rows whose key is NULL or absent from the target.
@@ -38,9 +47,17 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     to the target's scan or both are shuffled is up to Spark, by their real
     size.  The batch must be a stored table with one row per key.
     """
-    keys = target.select(key).where(F.col(key).isNotNull())
-    batch_keys = batch.select(key).where(F.col(key).isNotNull())
-    return batch.join(keys.join(batch_keys, on=key, how="left_semi"), on=key, how="left_anti")
+    return batch.join(shared_keys(batch, target, key), on=key, how="left_anti")
+
+
+def rows_without(batch: DataFrame, known: DataFrame, key: str = KEY) -> DataFrame:
+    """Batch rows whose key is NULL or not among the stored keys ``known``.
+
+    Unless the keys are very many, they are sent to the rows, which are wide and
+    then need no shuffle.
+    """
+    few = known.count() <= BROADCAST_KEYS
+    return batch.join(F.broadcast(known) if few else known, on=key, how="left_anti")
 
 
 def _busy_slots(rows: DataFrame, slot: Column) -> list[int]:
@@ -105,7 +122,8 @@ def stage_new_rows(spark: SparkSession, target_path: str, batch: DataFrame, stag
 
     The batch itself is written first, beside ``staging_path``, so that its
     deduplication runs once and its size is known to the join, unless
-    ``batch_is_stored`` says that it is read from a table already.
+    ``batch_is_stored`` says that it is read from a table already.  So are, for a
+    while, the keys that the target has already.
     """
     ensure_day_partitioned(spark, target_path)
     target = with_stored(read_day_partitioned(spark, target_path), stored)
@@ -115,7 +133,10 @@ def stage_new_rows(spark: SparkSession, target_path: str, batch: DataFrame, stag
     if not batch_is_stored:
         batch.write.mode("overwrite").options(**COMPACT).parquet(batch_path)
         batch = spark.read.parquet(batch_path)
-    new_rows(batch, pack_ids(target.select(key)), key).write.mode("overwrite").options(**COMPACT).parquet(staging_path)
+    known_path = f"{staging_path}-known"
+    shared_keys(batch, pack_ids(target.select(key)), key).write.mode("overwrite").parquet(known_path)
+    rows_without(batch, spark.read.parquet(known_path), key).write.mode("overwrite").options(**COMPACT).parquet(staging_path)
+    delete_own_path(spark, known_path)
     if not batch_is_stored:
         delete_own_path(spark, batch_path)
     inserted = staged_rows(spark, staging_path)

@@ -222,3 +222,21 @@ def test_taxi_ids_are_stored_once_per_file_not_once_per_trip(spark, work):
         files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{work}/{table}/**/*.parquet", recursive=True)]
         sizes = [f.row_group(g).column(TRIP_COLUMNS.index("taxi_id")).total_compressed_size for f in files for g in range(f.num_row_groups)]
         assert sum(f.num_rows for f in files) == 150_000 and sum(sizes) < 150_000 * 64 * 0.9, (table, sizes)
+
+
+def test_merge_sends_known_keys_to_the_rows_and_not_the_rows_to_the_keys(spark, work, monkeypatch):
+    source_rows(spark).write.parquet(f"{work}/batch")
+    batch = spark.read.parquet(f"{work}/batch")
+    known = batch.where("unique_key IN ('k1', 'k2')").select("unique_key")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for keys larger than the usual limit
+    try:
+        sent = merge.rows_without(batch, known)
+        assert "hashpartitioning" not in sent._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(merge, "BROADCAST_KEYS", 1)
+        shuffled = merge.rows_without(batch, known)
+        assert "hashpartitioning" in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, sent.collect())) == sorted(map(str, shuffled.collect()))
+        assert sent.count() == batch.count() - 4 and sent.where("unique_key IS NULL").count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
